@@ -8,6 +8,7 @@ import pytest
 from tests.support.odd_tables import empty_tables, odd_tables, single_row_tables
 from tests.support.tables import write_tables
 from tonegrove.session import build_session
+from tonegrove.sources.workspace import Workspace
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,14 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def out_dir(tmp_path):
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def output(spark, out_dir):
+    """Open a table that a job has written to `out_dir`."""
+    return lambda name: Workspace(spark, out_dir, out_dir).table(name)

@@ -14,6 +14,11 @@ class RangeScaler:
     lo: np.ndarray
     hi: np.ndarray
 
+    @property
+    def saw_differences(self) -> bool:
+        """Whether it was fitted on at least two different vectors."""
+        return bool((self.lo < self.hi).any())
+
 
 @dataclass(frozen=True, eq=False)
 class ClusterModel:

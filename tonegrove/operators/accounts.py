@@ -53,13 +53,17 @@ def first_valid_forms(forms: DataFrame) -> DataFrame:
 
 
 def judge_signups(signups: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each sign-up's `status`: a broken form rule, 'email_taken' or 'accepted'."""
+    """Each sign-up's `status`: a broken form rule, 'email_taken' or 'accepted'.
+
+    An accepted one `is_new` unless an earlier run has already stored its listener.
+    """
     forms = check_forms(signups)
-    winners = without_listener(first_valid_forms(forms), documents)
+    new = without_listener(first_valid_forms(forms), documents).selectExpr("seq", "true AS is_new")
+    stored = documents.where("signup_seq IS NOT NULL").selectExpr("signup_seq", "false")
     # Joining back by the unique seq keeps a much-tried email from crowding one task.
-    judged = forms.join(winners.selectExpr("seq", "'accepted' AS verdict"), "seq", "left")
-    status = F.coalesce("status", "verdict", F.lit("email_taken"))
-    return judged.withColumn("status", status).drop("verdict")
+    judged = forms.join(new.union(stored), "seq", "left")
+    verdict = F.expr("IF(is_new IS NULL, 'email_taken', 'accepted')")
+    return judged.withColumn("status", F.coalesce("status", verdict))
 
 
 def new_documents(forms: DataFrame) -> DataFrame:
@@ -76,8 +80,8 @@ def new_documents(forms: DataFrame) -> DataFrame:
 
 
 def with_new_listeners(documents: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents plus one for each accepted sign-up, told apart by `is_new`."""
-    created = new_documents(judged.where("status = 'accepted'")).withColumn("is_new", F.lit(True))
+    """The documents plus one for each newly accepted sign-up, told apart by `is_new`."""
+    created = new_documents(judged.where("is_new")).withColumn("is_new", F.lit(True))
     stored = documents.withColumn("is_new", F.lit(False))
     return stored.unionByName(created, allowMissingColumns=True)
 

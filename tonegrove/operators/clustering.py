@@ -122,8 +122,9 @@ def fit_reproducible(
 def fit_seeded(catalog: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> ClusterModel:
     """Fit a scaler and MLlib's k-means, whose start is better but depends on the partitioning."""
     scaler = fit_scaler(catalog)
-    if not len(scaler.lo):
-        return ClusterModel(scaler, np.empty(0))
+    if k < 2 or not scaler.saw_differences:
+        # MLlib fails on fewer than two centers, and with so few the start does not matter.
+        return fit_reproducible(catalog, min(k, 1))
     features = scale(catalog, scaler).select(to_ml_vector("scaled").alias("features"))
     fitted = KMeans(k=k, seed=seed, maxIter=MAX_UPDATES, tol=TOLERANCE).fit(features)
     return ClusterModel(scaler, np.array(fitted.clusterCenters()))

@@ -25,7 +25,7 @@ FIGURES = (
 
 
 def cluster_with(family: type[Estimator], scaled: DataFrame, k: int, seed: int) -> DataFrame:
-    """Fit one MLlib family on at least two tracks and add their `cluster_id`."""
+    """Fit one MLlib family on tracks that are not all equal and add their `cluster_id`."""
     features = scaled.withColumn("features", to_ml_vector("scaled"))
     model = family(k=k, seed=seed, maxIter=MAX_UPDATES, predictionCol="cluster_id").fit(features)
     return model.transform(features).select(*scaled.columns, "cluster_id")

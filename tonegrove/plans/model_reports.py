@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegrove.defaults import LIST_LENGTH, N_CLUSTERS, SEED
+from tonegrove.models import RangeScaler
 from tonegrove.operators import clustering, evaluation
 from tonegrove.operators.model_families import FAMILIES, FIGURES, cluster_with, judge_clustering
 from tonegrove.operators.neighbours import APPROXIMATE_REACH, similar_tracks
@@ -46,9 +47,10 @@ def track_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("track_id", "cluster_id", "next_cluster_id", "silhouette")
 
 
-def _self_scaled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def _self_scaled_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RangeScaler]:
     catalog = inputs.training_catalog(Workspace(spark, data_dir))
-    return clustering.scale(catalog, clustering.fit_scaler(catalog)).select("track_id", "scaled")
+    scaler = clustering.fit_scaler(catalog)
+    return clustering.scale(catalog, scaler).select("track_id", "scaled"), scaler
 
 
 def _mark_best(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -65,7 +67,7 @@ def tune_k(
     All fits are reproducible ones and advance together, sharing each pass over the catalog.
     """
     ks = sorted(set(ks))
-    scaled = _self_scaled_catalog(spark, data_dir)
+    scaled, _ = _self_scaled_catalog(spark, data_dir)
     lowest = clustering.lowest_id_vectors(scaled, ks[-1])
     fits = clustering.refine_centers(scaled, [lowest[:k] for k in ks])
 
@@ -94,12 +96,12 @@ def compare_model_families(
     """Fit k-means, bisecting k-means and a Gaussian mixture, and choose one for recommending.
 
     The best family keeps the most of every track's ten nearest neighbours in the track's own
-    cluster, beyond what its cluster sizes would achieve by chance. A catalog of fewer than two
-    tracks gives no rows.
+    cluster, beyond what its cluster sizes would achieve by chance. A catalog without two
+    different vectors gives no rows.
     """
     schema = f"family string, {FIGURES}"
-    scaled = _self_scaled_catalog(spark, data_dir)
-    if len(scaled.take(2)) < 2:
+    scaled, scaler = _self_scaled_catalog(spark, data_dir)
+    if not scaler.saw_differences:
         return _mark_best(spark, [], schema)
 
     def fit(family: str) -> DataFrame:
