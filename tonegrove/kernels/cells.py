@@ -7,10 +7,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tonegrove.kernels.centers import PRODUCT_ERROR, squared_distances, squared_norms
+from tonegrove.kernels.centers import squared_distances, squared_norms
 
 # Distances worked out at a time; few enough to stay in the processor's cache.
-DISTANCES_AT_ONCE = 1 << 17
+DISTANCES_AT_ONCE = 1 << 18
+
+# A generous bound on the relative error of a 32-bit product of vectors of up to 100 values.
+SCREEN_ERROR = 1e-4
 
 # Widens a search radius beyond any rounding error in the distance to a cell.
 RADIUS_MARGIN = 1 + 1e-9
@@ -74,58 +77,67 @@ def cells_within(
     return rows[order], cells[order].astype(np.int32)
 
 
-def _screen(
-    queries: np.ndarray, points: np.ndarray, barred: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Runs of queries, their squared distances to all points (NaN if barred) and error bounds."""
-    origin = points[len(points) // 2]
-    queries, points = queries - origin, points - origin
-    query_norms, point_norms = squared_norms(queries), squared_norms(points)
-    left = np.column_stack([queries, query_norms, np.ones(len(queries))])
-    right = np.vstack([-2 * points.T, np.ones(len(points)), point_norms])
-    errors = PRODUCT_ERROR * (query_norms + point_norms.max())
-    barred = barred[barred[:, 0].argsort()]
-    step = max(1, DISTANCES_AT_ONCE // len(points))
-    for start in range(0, len(queries), step):
-        run = slice(start, start + step)
-        rough = left[run] @ right
-        pairs = barred[slice(*barred[:, 0].searchsorted([run.start, run.stop]))]
-        rough[pairs[:, 0] - start, pairs[:, 1]] = np.nan
-        yield run, rough, errors[run]
-
-
-def _nth_smallest(rough: np.ndarray, n: int) -> np.ndarray:
-    if rough.shape[1] < n:
-        return np.full(len(rough), np.inf)
-    return np.fmin(np.partition(rough, n - 1, axis=1)[:, n - 1], np.inf)
+class _Screen:
+    """Quick squared distances from queries to points by a 32-bit matrix product, with error bounds.
+
+    Distances are in multiples of `unit`. `barred` lists pairs of query and point, by position,
+    that must not match; they get NaN.
+    """
+
+    def __init__(self, queries: np.ndarray, points: np.ndarray, barred: np.ndarray) -> None:
+        origin = points[len(points) // 2]
+        queries, points = queries - origin, points - origin
+        extent = max(np.abs(queries).max(), np.abs(points).max(), 1e-100)
+        queries, points, self.unit = queries / extent, points / extent, extent**2
+        self._norms = squared_norms(queries)
+        self._left = np.column_stack([queries, self._norms, np.ones(len(queries))]).astype("f4")
+        right = [-2 * points.T, np.ones(len(points)), squared_norms(points)]
+        self._right = np.ascontiguousarray(np.vstack(right), "f4")
+        self._barred = barred[barred[:, 0].argsort()]
+
+    def runs(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some queries at a time, with their distances to all points."""
+        step = max(1, DISTANCES_AT_ONCE // self._right.shape[1])
+        for start in range(0, len(self._left), step):
+            rough = self._left[start : start + step] @ self._right
+            pairs = self._barred[slice(*self._barred[:, 0].searchsorted([start, start + step]))]
+            rough[pairs[:, 0] - start, pairs[:, 1]] = np.nan
+            yield slice(start, start + step), rough
+
+    def widened(self, run: slice, distances: np.ndarray) -> np.ndarray:
+        """One distance per query, plus the most by which a quick and a true one can differ."""
+        return distances + SCREEN_ERROR * (np.abs(distances) + self._norms[run] + 1e-30)
+
+    def enclosing(self, run: slice, rough: np.ndarray, n: int) -> np.ndarray:
+        """Per query, a distance that truly holds `n` points; infinite if there are too few."""
+        if rough.shape[1] < n:
+            return np.full(len(rough), np.inf)
+        return self.widened(run, np.fmin(np.partition(rough, n - 1)[:, n - 1], np.inf))
 
 
 def enclosing_radii(
     queries: np.ndarray, points: np.ndarray, barred: np.ndarray, n: int
 ) -> np.ndarray:
-    """Per query, a squared radius that holds `n` of the points; infinite if there are too few.
-
-    `barred` lists the pairs of query and point, by position, that must not be matched.
-    """
-    runs = _screen(queries, points, barred)
-    return np.concatenate([_nth_smallest(rough, n) + error for _, rough, error in runs])
+    """Per query, a squared radius that holds `n` of the points; infinite if there are too few."""
+    screen = _Screen(queries, points, barred)
+    return np.concatenate([screen.enclosing(*run, n) for run in screen.runs()]) * screen.unit
 
 
 def closest_points(
     queries: np.ndarray, sq_radii: np.ndarray, points: np.ndarray, barred: np.ndarray, n: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
     """Query, point and exact squared distance of each query's `n` closest points in its radius.
 
-    Equally distant points are taken in the order given.
+    Only pairs that pass the screen are measured. Equally distant points keep their given order.
     """
-    found = []
-    for run, rough, error in _screen(queries, points, barred):
-        near = rough <= (sq_radii[run] + error)[:, None]
-        if np.count_nonzero(near) > 4 * n * len(near):
-            near &= rough <= (_nth_smallest(rough, n) + 2 * error)[:, None]
-        found.append(np.flatnonzero(near) + run.start * len(points))
-    rows, columns = np.divmod(np.concatenate(found), len(points))
-    distances = squared_distances(queries[rows], points[columns])
-    order = np.lexsort((distances, rows))
-    kept = order[np.arange(len(rows)) - rows.searchsorted(rows) < n]
-    return rows[kept], columns[kept], distances[kept]
+    screen, found = _Screen(queries, points, barred), []
+    for run, rough in screen.runs():
+        limits = np.fmin(sq_radii[run] / screen.unit, np.inf)
+        near = rough <= screen.widened(run, limits).astype("f4")[:, None]
+        if np.count_nonzero(near) > 3 * n * len(near):
+            near &= rough <= screen.widened(run, screen.enclosing(run, rough, n))[:, None]
+        rows, columns = np.divmod(np.flatnonzero(near) + run.start * len(points), len(points))
+        distances = squared_distances(queries[rows], points[columns])
+        kept = np.lexsort((distances, rows))[np.arange(len(rows)) - rows.searchsorted(rows) < n]
+        found.append((rows[kept], columns[kept], distances[kept]))
+    return tuple(map(np.concatenate, zip(*found)))

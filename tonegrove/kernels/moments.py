@@ -35,11 +35,11 @@ def solve_projection(moments: Moments, n_components: int) -> Projection:
     divisors = np.where(deviations > 0, deviations, 1.0)
     variances, axes = np.linalg.eigh(scatter / n / np.outer(divisors, divisors))
     kept = min(n_components, n, len(means))
-    components = axes.T[::-1][:kept]
+    components, variances = axes.T[::-1][:kept], variances[::-1][:kept].clip(0)
     sizes = np.abs(components)
     largest = (sizes >= sizes.max(axis=1, keepdims=True) - LOADING_TIE).argmax(axis=1)
     signs = np.sign(components[np.arange(kept), largest])
-    return Projection(means, deviations, components * signs[:, None], variances[::-1][:kept].clip(0))
+    return Projection(means, deviations, components * signs[:, None], variances)
 
 
 def project_block(vectors: np.ndarray, projection: Projection) -> np.ndarray:

@@ -133,8 +133,9 @@ def unregistered(actions: DataFrame, changes: DataFrame, documents: DataFrame) -
     logs = actions.selectExpr("email", "seq", "kind", "false AS is_change").unionByName(
         changes.selectExpr("email", "seq", "string(NULL) AS kind", "true AS is_change")
     )
-    totals = (
-        logs.where(signed_in("email"))
+    known = documents.select("email").distinct()
+    return (
+        join_lookup(logs.where(signed_in("email")), known, ["email"], "left_anti")
         .distinct()
         .groupBy("email")
         .agg(
@@ -145,4 +146,3 @@ def unregistered(actions: DataFrame, changes: DataFrame, documents: DataFrame) -
             F.expr("max(seq) AS last_seq"),
         )
     )
-    return without_listener(totals, documents)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tonegrove.defaults import CATALOG_WIDTH
 from tonegrove.functions.identifiers import track_number
 from tonegrove.functions.vectors import all_finite, is_usable
+from tonegrove.models import ClusterModel
+from tonegrove.operators.clustering import apply_model
 from tonegrove.operators.shapes import with_computed
 from tonegrove.skew import first_per_group, join_lookup
 
@@ -25,6 +27,17 @@ def build_catalog(documents: DataFrame, width: int = CATALOG_WIDTH) -> DataFrame
     return first_per_group(usable, ["track_id"], ["doc_id"])
 
 
+def build_clustered_catalog(documents: DataFrame, model: ClusterModel) -> DataFrame:
+    """The catalog with `scaled`, `cluster_id` and `sq_distance` in place of `audio_features`.
+
+    Documents are assigned before the oldest is picked, so a job that only needs the clusters
+    shuffles no vectors.
+    """
+    usable = usable_documents(documents.select("track_id", "doc_id", "audio_features"))
+    assigned = apply_model(usable, model).drop("audio_features")
+    return first_per_group(assigned, ["track_id"], ["doc_id"])
+
+
 def document_fault(width: int = CATALOG_WIDTH) -> Column:
     """The first reason why a document is not usable, or null."""
     return (

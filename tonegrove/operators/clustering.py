@@ -96,8 +96,9 @@ def refine_centers(
     with VectorBlocks(rows, vector) as blocks:
         for _ in range(max_updates):
             current = [fitted[index] for index in moving]
-            sums = current and blocks.summarize(partial(member_sums, center_sets=current), _add_sums)
-            if not sums:
+            count_members = partial(member_sums, center_sets=current)
+            sums = blocks.summarize(count_members, _add_sums) if moving else None
+            if sums is None:
                 break
             for index, before, totals in zip(list(moving), current, sums):
                 fitted[index] = moved_centers(before, totals)

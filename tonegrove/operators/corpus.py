@@ -46,7 +46,8 @@ def reconcile(tracks: DataFrame, documents: DataFrame) -> DataFrame:
     """Per track id, padded or not: its files, its documents and which of them it lacks."""
     files = tracks.selectExpr("track_id", "true AS is_file")
     stored = documents.where("track_id IS NOT NULL").selectExpr("track_id", "false AS is_file")
-    status = "CASE WHEN n_docs = 0 THEN 'no_features' WHEN n_files = 0 THEN 'no_audio' ELSE 'both' END"
+    status = """
+        CASE WHEN n_docs = 0 THEN 'no_features' WHEN n_files = 0 THEN 'no_audio' ELSE 'both' END"""
     return (
         files.unionByName(stored)
         .groupBy(without_leading_zeros("track_id").alias("track_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonegrove.defaults import LIST_LENGTH
 from tonegrove.operators.libraries import usable_actions
 from tonegrove.operators.recommend import as_lists, cluster_lists, named_tracks, with_clusters
-from tonegrove.runtime import small_frame
+from tonegrove.runtime import shuffle_partitions, small_frame
 from tonegrove.skew import join_lookup, number_rows, top_per_group
 
 # An audience sketch has 2 ** 12 registers: exact for small audiences, else within about 1.6%.
@@ -83,12 +83,13 @@ def chart_weights(pairs: DataFrame, prior: float = PRIOR_TRACKS) -> DataFrame:
     """
     heard = pairs.where("in_history").selectExpr("email", _BOTH_CHARTS)
     totals = heard.groupBy("chart").count().collect()
+    chart_totals = small_frame(pairs.sparkSession, totals, "chart int, total bigint")
     overall = dict(totals).get(OVERALL_CHART, 1)
     own_share = F.expr(f"IF(chart = {OVERALL_CHART}, 0, n_heard / total)")
     return (
         heard.groupBy("email", "chart")
         .agg(F.count("*").alias("n_heard"))
-        .join(F.broadcast(small_frame(pairs.sparkSession, totals, "chart int, total long")), "chart")
+        .join(F.broadcast(chart_totals), "chart")
         .select("email", "chart", "n_heard", (own_share + prior / overall).alias("weight"))
     )
 
@@ -105,7 +106,7 @@ def recommend_from_charts(
     positions = f"explode(sequence(start, least(start + {POSITIONS_PER_ROW - 1}, {last}))) AS pos"
     wanted = (
         weights.selectExpr("*", f"explode(sequence(0L, {last}, {POSITIONS_PER_ROW})) AS start")
-        .repartition("email", "start")
+        .repartition(shuffle_partitions(weights.sparkSession), "email", "start")
         .selectExpr("email", "weight", "chart", positions)
     )
     scored = join_lookup(wanted, charts, ["chart", "pos"]).selectExpr(

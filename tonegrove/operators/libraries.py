@@ -40,9 +40,10 @@ def new_entries(entries: DataFrame, actions: DataFrame, documents: DataFrame) ->
 
     An addition always appends and a play only if its song is absent at that point, which means
     that it is not stored and that the play is the first action on it. So no library has to be
-    replayed step by step. Actions whose seq is already on an entry are not applied again.
+    replayed step by step. An addition whose seq is already on an entry is not applied again.
     """
-    events = entries.selectExpr("email", "song", "seq", "'held' AS kind").unionByName(
+    applied = "IF(origin = 'add', seq, NULL) AS seq"
+    events = entries.selectExpr("email", "song", applied, "'held' AS kind").unionByName(
         actions.select("email", "song", "seq", "kind")
     )
     held = F.expr("bool_or(kind = 'held') AS held")

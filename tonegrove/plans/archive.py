@@ -87,7 +87,7 @@ def reduce_per_batch(
 def batch_fit_drift(
     spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Find batches whose own scaler departs from the archive's, so that their vectors stand apart."""
+    """Find batches whose own scaler departs from the archive's, making them incomparable."""
     rows = usable_archive(Workspace(spark, data_dir)).drop("track_id")
     batches, overall = together(
         spark,

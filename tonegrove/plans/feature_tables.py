@@ -54,7 +54,7 @@ def build_feature_table(
     `build_feature_table_global`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    store, copy = workspace.table("feature_docs"), _csv_copy(workspace)
+    store, copy = workspace.appendable("feature_docs"), _csv_copy(workspace)
     files, first_batch = inputs.audio_to_decode(workspace, audio_root), 0
     if store.exists():
         files = skip_done(files, store.read().select("path"))

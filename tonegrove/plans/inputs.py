@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tonegrove.models import ClusterModel
-from tonegrove.operators.catalog import build_catalog
-from tonegrove.operators.clustering import apply_model, scale
+from tonegrove.operators.catalog import build_catalog, build_clustered_catalog
+from tonegrove.operators.clustering import scale
 from tonegrove.operators.corpus import audio_tracks
 from tonegrove.operators.libraries import stored_entries
 from tonegrove.runtime import materialize, spread
@@ -51,7 +51,7 @@ def scaled_catalog(workspace: Workspace, model: ClusterModel | None = None) -> D
 
 def clustered_catalog(workspace: Workspace, model: ClusterModel | None = None) -> DataFrame:
     """The catalog with `scaled`, `cluster_id` and `sq_distance` under the saved model."""
-    return apply_model(catalog(workspace), model or saved_model(workspace)).drop("audio_features")
+    return build_clustered_catalog(workspace.read("feature_docs"), model or saved_model(workspace))
 
 
 def served_catalog(workspace: Workspace) -> DataFrame:

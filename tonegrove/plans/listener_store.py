@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tonegrove.functions.accounts import signed_in
 from tonegrove.operators import accounts, libraries
 from tonegrove.operators.messages import play_records
-from tonegrove.operators.shapes import fingerprint
 from tonegrove.plans import inputs
 from tonegrove.runtime import materialize, together
 from tonegrove.sources.documents import Collection
@@ -136,15 +135,18 @@ def record_plays(
     """Publish each signed-in play, and add its song to the listener's library if it is absent.
 
     Writes `libraries` and `delivery_report`. Messages go to `sink`, by default the folder
-    `activity_topic`, which does not take the same log twice.
+    `activity_topic`. A folder is only sent the plays that it does not hold yet.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     sink = sink or Topic(f"{workspace.out_dir}/activity_topic")
 
     def publish() -> None:
         plays = libraries.usable_actions(workspace.read("library_actions"), "play")
-        records = materialize(play_records(plays.distinct()))
-        sink.publish(records, fingerprint(records.select("seq")))
+        records = play_records(plays.distinct())
+        if sink.is_folder:
+            records = records.join(sink.read(spark).select("seq"), "seq", "left_anti")
+        records = materialize(records)
+        sink.publish(records)
         workspace.report("delivery_report", records.selectExpr("count(*) AS n_delivered"))
 
     entries, _ = together(spark, lambda: _apply_actions(workspace, "play"), publish)

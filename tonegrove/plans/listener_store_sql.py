@@ -69,7 +69,8 @@ FROM everyone"""
 
 CURRENT_GENRES = f"""
 WITH {LISTENERS},
-latest AS (SELECT email, max(seq) AS seq, arg_max(genres, seq) AS sent FROM genre_changes GROUP BY 1)
+latest AS (
+    SELECT email, max(seq) AS seq, arg_max(genres, seq) AS sent FROM genre_changes GROUP BY 1)
 SELECT email, coalesce(sent, genres) AS genres, seq FROM people LEFT JOIN latest USING (email)"""
 
 LIBRARIES_AFTER_ADDITIONS = f"""

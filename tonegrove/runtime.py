@@ -42,6 +42,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan out over all cores by a unique `key`, unless it has enough splits already."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

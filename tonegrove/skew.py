@@ -8,13 +8,13 @@ not, so every join or window on a key that can be hot goes through this module.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
-from tonegrove.runtime import materialize
+from tonegrove.runtime import materialize, shuffle_partitions
 
 # The largest measured table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
@@ -78,13 +78,15 @@ def join_lookup(
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
     # Both sides hash the key as the facts' type: equal numbers of two widths hash differently.
     typed = [f"CAST(`{key}` AS {facts.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed)})"
     frequent = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = _among(key_hash, frequent)
-    row_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
+    # The partition id parts exact copies too, and is the same when a lost task is run again.
+    row_hash = F.hash(*facts.columns, F.spark_partition_id())
+    row_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", row_salt)
@@ -93,7 +95,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     )
 
 
-def _among(expression: str, numbers: Sequence[int]) -> Column:
+def _among(expression: str, numbers: Collection[int]) -> Column:
     listed = ", ".join(f"{number}L" for number in numbers)
     return F.expr(f"{expression} IN ({listed})") if numbers else F.lit(False)
 
@@ -133,16 +135,20 @@ def number_rows(
     Keys must not be null, and `order` must be unique within a group.
     """
     rows = materialize(rows)
-    placed = rows.withColumns(
-        {"_group": F.xxhash64(F.lit(0), *keys), "_order": _unnamed_struct(order)}
+    fields = [F.col(column) if isinstance(column, str) else column for column in order]
+    place = F.struct(
+        F.xxhash64(F.lit(0), *keys).alias("group"),
+        *(field.alias(f"order_{index}") for index, field in enumerate(fields)),
     )
-    sliced = placed.withColumn("_slice", _slice_number(placed, rows.count()))
-    group, piece = ["_group", *keys], ["_group", *keys, "_slice"]
+    placed = rows.withColumn("_place", place)
+    cuts, cut_groups = _cut_points(placed, rows.count())
+    is_cut = _among("_place.group", set(cut_groups))
+    sliced = _with_slices(placed, cuts, len(cut_groups), is_cut)
 
-    # Only groups that hold a cut point have slices, which leaves at most two rows per cut.
-    sizes = sliced.where("_slice >= 0").groupBy(*piece).count()
-    earlier = F.sum("count").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("count")
-    offsets = sizes.select(*keys, "_slice", earlier.alias("_offset"))
+    # Only groups that hold a cut point need offsets, which makes at most two rows per cut.
+    sizes = sliced.where(is_cut).groupBy("_place.group", *keys, "_slice").count()
+    so_far = F.sum("count").over(Window.partitionBy("group", *keys).orderBy("_slice"))
+    offsets = sizes.select(*keys, "_slice", (so_far - F.col("count")).alias("_offset"))
 
     within = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     number = F.coalesce("_offset", F.lit(0)) + within - 1
@@ -150,30 +156,28 @@ def number_rows(
     return numbered.select(*rows.columns, number.alias(name))
 
 
-def _unnamed_struct(columns: Sequence[str | Column]) -> Column:
-    fields = [F.col(column) if isinstance(column, str) else column for column in columns]
-    return F.struct(*[field.alias(f"_{index}") for index, field in enumerate(fields)])
-
-
-def _slice_number(placed: DataFrame, n_rows: int) -> Column:
-    """The number of cut points at or before a row, or -1 in a group that holds none."""
+def _cut_points(placed: DataFrame, n_rows: int) -> tuple[Column, list[int]]:
+    """Evenly spaced places from a bounded sample, as a sorted array, and the group of each."""
     cores = placed.sparkSession.sparkContext.defaultParallelism
-    n_slices = min(max(cores, math.ceil(n_rows / SLICE_ROWS)), MAX_SLICES)
-    places = placed.selectExpr("struct(_group, _order) AS place")
-    drawn = places.sample(min(1.0, n_slices * DRAWS_PER_SLICE / max(n_rows, 1)), seed=0)
-    cuts_json, n_cuts, cut_groups = (
-        drawn.selectExpr("sort_array(collect_list(place)) AS drawn")
-        .selectExpr(f"filter(drawn, (place, i) -> (i + 1) % {DRAWS_PER_SLICE} = 0) AS cuts")
-        .selectExpr("to_json(cuts)", "size(cuts)", "array_distinct(cuts._group)")
+    n_slices = min(max(2 * cores, math.ceil(n_rows / SLICE_ROWS)), MAX_SLICES)
+    cuts_json, cut_groups = (
+        placed.sample(min(1.0, n_slices * DRAWS_PER_SLICE / max(n_rows, 1)), seed=0)
+        .selectExpr("sort_array(collect_list(_place)) AS drawn")
+        .selectExpr(f"filter(drawn, (place, i) -> i % {DRAWS_PER_SLICE} = 0) AS cuts")
+        .selectExpr("to_json(cuts)", "cuts.group")
         .first()
     )
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema["place"].dataType))
-    place = F.struct("_group", "_order")
+    return F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType)), cut_groups
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + step) <= place
-        return F.when(reached, passed + step).otherwise(passed)
 
-    halving_steps = [1 << bit for bit in range(n_cuts.bit_length(), -1, -1)]
-    searched = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-    return F.coalesce(F.when(_among("_group", cut_groups), searched), F.lit(-1))
+def _with_slices(placed: DataFrame, cuts: Column, n_cuts: int, is_cut: Column) -> DataFrame:
+    """Add `_slice`: the number of cut points up to a row, or 0 in a group that holds none.
+
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    sliced = placed.withColumns({"_slice": F.lit(0), "_cuts": cuts, "_is_cut": is_cut})
+    for bit in reversed(range(n_cuts.bit_length())):
+        ahead = f"_slice + {1 << bit}"
+        reached = f"_is_cut AND try_element_at(_cuts, {ahead}) <= _place"
+        sliced = sliced.withColumn("_slice", F.expr(f"IF({reached}, {ahead}, _slice)"))
+    return sliced.drop("_cuts", "_is_cut")

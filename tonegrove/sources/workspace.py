@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tonegrove.runtime import fresh_folder, small_frame, together
 from tonegrove.sources.schemas import KEYS, SCHEMAS
-from tonegrove.sources.tables import Table
+from tonegrove.sources.tables import Table, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +70,11 @@ class Workspace:
             table.replace(start or self.read(name))
         return table
 
+    def appendable(self, name: str) -> Table:
+        """An output table to append to. In place, it takes over an imported input of that name."""
+        imported = self.in_place and path_exists(self.spark, f"{self.data_dir}/{name}.parquet")
+        return self.continued(name) if imported else self.table(name)
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its progress and state."""
         return f"{self.out_dir}/checkpoints/{job}"

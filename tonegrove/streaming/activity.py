@@ -70,7 +70,7 @@ def decode_activity(
     checkpoint: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Read the activity topic into `decoded_plays`, and its bad records into `rejected_messages`."""
+    """Read the activity topic into `decoded_plays`, and bad records into `rejected_messages`."""
     workspace, job = Workspace(spark, data_dir, out_dir), "decode_activity"
     plays, rejects = workspace.table("decoded_plays"), workspace.table(f"rejected_messages/{job}")
 

@@ -5,5 +5,5 @@ from tonegrove.plans.inputs_sql import CLUSTERED
 SIZED_CLUSTER_LISTS = f"""
 WITH {CLUSTERED}
 SELECT cluster_id, rank, track_id, n_tracks
-FROM lists JOIN (SELECT cluster_id, count(*) AS n_tracks FROM clustered GROUP BY 1) USING (cluster_id)
-"""
+FROM lists
+JOIN (SELECT cluster_id, count(*) AS n_tracks FROM clustered GROUP BY 1) USING (cluster_id)"""

@@ -21,6 +21,7 @@ Transform = Callable[[DataFrame], DataFrame]
 # A replay is cut into at least this many micro-batches, of at most this many files.
 MIN_REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
+MAX_ROWS_PER_FILE = 100_000
 
 # A keyed table is rewritten as one part after this many micro-batches.
 MAX_PARTS = 48
@@ -46,13 +47,19 @@ def replay(workspace: Workspace, name: str, redact: Transform | None = None) ->
     if len(files) < MIN_REPLAY_BATCHES or Table(spark, landing).exists():
         for file in files:
             rows = spark.read.schema(schema).parquet(unquote(file))
-            split = {"maxRecordsPerFile": str(math.ceil(rows.count() / MIN_REPLAY_BATCHES))}
+            per_file = min(math.ceil(rows.count() / MIN_REPLAY_BATCHES), MAX_ROWS_PER_FILE)
+            split = {"maxRecordsPerFile": str(per_file)}
             tag = hashlib.sha256(file.encode()).hexdigest()[:16]
             Table(spark, landing, options=split).append(redact(rows) if redact else rows, tag)
         path, files = landing, Table(spark, landing, schema).read().inputFiles()
         reader = reader.option("recursiveFileLookup", "true")
-    per_batch = min(max(len(files) // MIN_REPLAY_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
+    return reader.option("maxFilesPerTrigger", _files_per_batch(len(files))).parquet(path)
+
+
+def _files_per_batch(n_files: int) -> int:
+    even_share = math.ceil(n_files / MIN_REPLAY_BATCHES)
+    leaving_a_last_batch = (n_files - 1) // (MIN_REPLAY_BATCHES - 1)
+    return max(min(even_share, leaving_a_last_batch, MAX_FILES_PER_BATCH), 1)
 
 
 def play_stream(workspace: Workspace, topic: Topic | None) -> DataFrame:
