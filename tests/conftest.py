@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,24 @@ import pytest
 from tests.support.odd_tables import empty_tables, odd_tables, single_row_tables
 from tests.support.tables import write_tables
 from tonegrove.session import build_session
+from tonegrove.sources.tables import Table
 from tonegrove.sources.workspace import Workspace
 
+# Python called row by row, joins of all pairs, and sorts of a whole table in one task.
+UNSCALABLE = re.compile(
+    r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|Sort .*\n.*Exchange SinglePartition"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so large memory pages and the optimizing compiler only cost time.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with a skipped hour inside the logs, to expose any use of the zone.
@@ -57,6 +68,25 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def scalable_plans(spark, monkeypatch):
+    """Fail if a plan that is collected, materialized or written has a step that cannot scale."""
+
+    def guard(owner: type, action: str, position: int) -> None:
+        original = getattr(owner, action)
+
+        def guarded(*args):
+            plan = args[position]._jdf.queryExecution().executedPlan().toString()
+            assert not UNSCALABLE.search(plan), plan
+            return original(*args)
+
+        monkeypatch.setattr(owner, action, guarded)
+
+    guard(type(spark.range(0)), "collect", 0)
+    guard(type(spark.range(0)), "checkpoint", 0)
+    guard(Table, "_write", 1)
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

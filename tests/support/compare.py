@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = dict(VARCHAR="string", INTEGER="int", BLOB="binary", TIMESTAMP="timestamp_ntz")
 
 
 def _spark_type(name: str) -> str:

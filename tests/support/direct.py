@@ -114,7 +114,8 @@ def scores(vectors, fitted_on=None) -> np.ndarray:
 def catalog(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
     """Track ids, ascending, and their vectors."""
     rows = sql_rows(data_dir, f"WITH {CATALOG} SELECT track_id, v FROM catalog ORDER BY 1")
-    return np.array([row[0] for row in rows], int), np.array([row[1] for row in rows]).reshape(-1, 10)
+    vectors = np.array([vector for _, vector in rows]).reshape(-1, 10)
+    return np.array([track for track, _ in rows], int), vectors
 
 
 def saved_scaled(data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +134,8 @@ def unit_scaled(vectors: np.ndarray) -> np.ndarray:
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The squared distances between all pairs of rows."""
-    return np.array([((right - row) ** 2).sum(axis=1) for row in left]).reshape(len(left), len(right))
+    by_row = [((right - row) ** 2).sum(axis=1) for row in left]
+    return np.array(by_row).reshape(len(left), len(right))
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:

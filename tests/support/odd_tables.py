@@ -22,8 +22,8 @@ ODD_TEXTS = ['a, "b"', " padded ", "two\nlines", "cr\rlf\r\n", "back\\slash\\",
 
 ODD_SONGS = [
     *(None, "", " ", "Song", "Song 3.0", "Song 3.mp3", "Song5", "7", "Song #4", "Song ٣"),
-    *("Song 007 live", "x +7", "Song -7", "  Song   8 ", "Song\t9", "Song\xa010", "曲　11"),
-    *("Song​12", "Song\x8513", "Song 14\n", "\nSong 15", "Song +-1", "Song 0"),
+    *("Song 007 live", "x +7", "Song -7", "  Song   8 ", "Song\t9", "Song\xa010", "曲\u300011"),
+    *("Song\u200b12", "Song\x8513", "Song 14\n", "\nSong 15", "Song +-1", "Song 0"),
     *("2.mp3", "000002.mp3\n", "000002.MP3", "000002.mp3 ", "-2.mp3", "000002xmp3", "3.mp3 4"),
     *(f"Song {'9' * 18}", f"Song {'9' * 19}", f"{'0' * 19}.mp3", "Song 5 " + "long " * 3000),
 ]
@@ -49,7 +49,9 @@ def _audio_files(noise: np.random.Generator) -> list[tuple]:
 
     copied, left = wave(sound(3000)), sound(2000)
     rates = [8000, 11025, 22050, 44100, 48000]
-    files = {f"corpus/{n % 3}/{n:06d}.mp3": wave(sound(900 + 131 * n), rates[n % 5]) for n in range(30)}
+    files = {
+        f"corpus/{n % 3}/{n:06d}.mp3": wave(sound(900 + 131 * n), rates[n % 5]) for n in range(30)
+    }
     files |= {f"copies/{n}/000002.mp3": copied for n in range(18)}
     files |= {
         "31.mp3": wave(sound(2501, 2), 44100, before=chunk(b"LIST", b"odd")),
@@ -110,7 +112,8 @@ def _feature_csv_lines(noise: np.random.Generator) -> list[tuple]:
     ids = ["000002", "2", '"3"', "777", "", '""', " 4", '"a, b"', 'a"b', "9" * 19, *["6"] * 20]
     records = [f"{track},{vector()}" for track in ids] + [f"8,{text}" for text in ODD_VECTOR_TEXTS]
     header = "_id,track_id,audio features"
-    export = [header, "", " ", ",,", f"a1,9,{vector()},extra", *(f"a1,{r}" for r in records), header]
+    export = [header, "", " ", ",,", f"a1,9,{vector()},extra"]
+    export += [*(f"a1,{record}" for record in records), header]
     batch = ["", "9", f"10,{vector()},a1", f"11,{vector()},", f"12,{vector()},a1,x", *records]
     files = {"export/a.csv": export, "batch/a.csv": batch, "exported/a.csv": export}
     lines = [(name, line) for name, content in files.items() for line in content]
@@ -158,12 +161,13 @@ def odd_tables() -> dict[str, list[tuple]]:
     seqs = iter(draw.sample(range(-1000, 10**12), 3000))
     addresses = ["a@b.c@d", "a b@c.d", "@a@b.c", "a@b.", "a@b", "a\n@b\n.c", "a@.c", *ODD_EMAILS]
     passwords = [None, "", "1234567", "🎵" * 7, "🎵" * 8, " " * 8, *["made-up-secret"] * 5]
+    names = [None, "", *ODD_TEXTS]
     tries = addresses * 3 + NEWCOMERS * 4 + MEMBERS[:3] + NEWCOMERS[:1] * 40
     requested = ["3", "000003", "+3", " 4 ", "-4", "\t4", "4.0", "", "x", "9" * 18, "9" * 19, "999"]
     requested += [str(n) for n in range(40)] + ["6"] * 25
     logs = {
         "signups": [
-            (next(seqs), moment(), draw.choice([None, "", *ODD_TEXTS]), to, "?", draw.choice(passwords))
+            (next(seqs), moment(), draw.choice(names), to, "?", draw.choice(passwords))
             for to in tries
         ],
         "genre_changes": [(next(seqs), moment(), email(), genres()) for _ in range(120)],

@@ -111,15 +111,16 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_measures_match_the_direct_computation(spark, data_dirs, job):
+def test_measures_match_the_direct_computation(spark, data_dirs, scalable_plans, job):
     in_each(data_dirs, lambda at: assert_rows(job(spark, at), EXPECTED[job](at), 1e-7))
 
 
 def test_every_file_without_a_clip_is_quarantined(spark, data_dirs):
     def check(data_dir):
         sizes = dict(sql_rows(data_dir, "SELECT path, octet_length(content) FROM audio_files"))
+        reasons = {None: "unreadable", 0: "empty"}
         expected = [
-            (path, direct.stem(path), {None: "unreadable", 0: "empty"}.get(sizes[path], "undecodable"))
+            (path, direct.stem(path), reasons.get(sizes[path], "undecodable"))
             for path, clip in direct.clips(data_dir).items()
             if not clip
         ]
@@ -135,7 +136,11 @@ def test_missing_tracks_are_extracted_from_their_lowest_decodable_path(spark, da
         done = f"SELECT track_id FROM feature_docs WHERE {usable('audio_features', 10)}"
         lowest = {direct.stem(path): path for path in reversed(direct.frames(data_dir))}
         wanted = {lowest[track] for track in lowest.keys() - {t for t, in sql_rows(data_dir, done)}}
-        expected = [(t, dim, path, x) for path, dim, t, x in feature_rows(data_dir) if path in wanted]
+        expected = [
+            (track, dim, path, value)
+            for path, dim, track, value in feature_rows(data_dir)
+            if path in wanted
+        ]
         assert_rows(extraction.extract_missing_features(spark, data_dir), expected, 1e-7)
 
     in_each(data_dirs, check)

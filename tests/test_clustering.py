@@ -107,7 +107,8 @@ def test_seeded_training_reports_the_scores_of_the_clusters_it_returns(spark, da
         rows = sorted(training.train_catalog(spark, data_dir).collect())
         assert [row.track_id for row in rows] == list(direct.catalog(data_dir)[0])
         if rows:
-            points, labels = single_precision_points(data_dir), np.array([r.cluster_id for r in rows])
+            points = single_precision_points(data_dir)
+            labels = np.array([row.cluster_id for row in rows])
             error, settled = direct.fit_to_own_means(points, labels)
             assert settled >= 0.95
             assert error - 1e-9 <= rows[0].wssse <= 1.02 * error + 1e-9
@@ -145,7 +146,8 @@ def test_every_track_gets_the_lowest_ids_of_its_cluster(spark, data_dirs, tmp_pa
             for rank, track in enumerate(ids[labels == label][:10], 1)
         ]
         assert_rows(rows, expected)
-        assert not rows or direct.fit_to_own_means(single_precision_points(data_dir), labels)[1] >= 0.95
+        if rows:
+            assert direct.fit_to_own_means(single_precision_points(data_dir), labels)[1] >= 0.95
         answer = track_recommendations.recommend_for_track(spark, out_dir)
         assert_rows(answer, [row for row in expected if row[0] == 3])
         assert track_recommendations.recommend_for_track(spark, out_dir, track_id=-1).isEmpty()

@@ -90,7 +90,8 @@ def test_landing_files_are_extracted_once_however_old(spark, odd_dir, tmp_path,
 
 def test_export_files_read_like_the_table(spark, odd_dir, tmp_path, out_dir, output):
     folder = csv_folder(tmp_path, odd_dir, "export")
-    lines = sorted(feature_store.read_features_csv(spark, "unused", out_dir, csv_dir=folder).collect())
+    parsed = feature_store.read_features_csv(spark, "unused", out_dir, csv_dir=folder)
+    lines = sorted(parsed.collect())
     expected = sorted(sql_rows(odd_dir, feature_store_sql.EXPORT_LINES))
     assert_rows(*([(n, *row[1:]) for n, row in enumerate(rows)] for rows in (lines, expected)))
     rejected = output("rejected_lines").read()
@@ -121,7 +122,7 @@ def test_merging_survives_a_stop_and_changes_nothing_the_second_time(spark, odd_
     assert merged.where("outcome = 'inserted'").isEmpty()
 
 
-def test_a_second_export_replaces_the_first_and_is_standard_csv(spark, sample_dir, odd_dir, out_dir):
+def test_an_export_replaces_the_last_and_is_standard_csv(spark, sample_dir, odd_dir, out_dir):
     feature_store.export_documents_csv(spark, sample_dir, out_dir)
     exported = feature_store.export_documents_csv(spark, odd_dir, out_dir)
     assert_matches_sql(exported, odd_dir, feature_store_sql.EXPORTED_DOCUMENTS, 0.0)

@@ -62,8 +62,9 @@ def test_only_whole_finite_vectors_are_usable(spark):
 
 
 def test_strict_parsing_names_the_bad_text(spark):
+    parsed = applied(spark, lambda text: feature_text.parse_feature_text(text, True), ["[1,x]"])
     with pytest.raises(Exception, match=r"Not a vector: \[1,x\]"):
-        applied(spark, lambda text: feature_text.parse_feature_text(text, True), ["[1,x]"]).collect()
+        parsed.collect()
 
 
 def test_a_larger_sample_is_a_superset_and_another_seed_differs(spark):

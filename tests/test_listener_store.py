@@ -41,7 +41,7 @@ def one_by_one(data_dir):
 
 def assert_store_is_replayed(output, data_dir):
     people = one_by_one(data_dir)
-    entries = [(email, *at) for email, person in people.items() for at in enumerate(person["music"])]
+    entries = [(email, *at) for email in people for at in enumerate(people[email]["music"])]
     assert_rows(output("libraries").read().select("email", "pos", "song"), entries)
     documents = output("listeners").read().where("name IS DISTINCT FROM 'Later copy'")
     fields = [(email, p["genres"], p["recommendations"]) for email, p in people.items()]
@@ -98,7 +98,8 @@ def test_registering_keeps_stored_documents_and_inserts_once(spark, odd_dir, out
     first, second = (listener_store.register_listeners(spark, out_dir, out_dir) for _ in range(2))
     assert second.where("is_new").isEmpty()
     documents = output("listeners").read()
-    assert_matches_sql(documents.where("signup_seq IS NULL").select(*DOCUMENT), odd_dir, "FROM listeners")
+    imported = documents.where("signup_seq IS NULL").select(*DOCUMENT)
+    assert_matches_sql(imported, odd_dir, "FROM listeners")
     created = documents.where("signup_seq IS NOT NULL").select("email", "music", "genres")
     assert_rows(created, [(row.email, [], []) for row in first.where("is_new").collect()])
 

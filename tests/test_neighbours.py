@@ -95,7 +95,7 @@ def test_exact_jobs_are_exact_across_many_tiles(spark, sample_dir, odd_dir, tiny
 
 def test_ties_on_a_grid_go_to_the_lowest_id(spark, tiny_cells):
     points = np.random.default_rng(0).integers(0, 5, (400, 3)).astype(float)
-    tracks = spark.createDataFrame(enumerate(points.tolist()), "track_id long, scaled array<double>")
+    tracks = spark.createDataFrame(enumerate(points.tolist()), ["track_id", "scaled"])
     pairs = direct.distances(points, points) + np.diag([np.inf] * len(points))
     expected = [
         (seed, rank, track, row[track])
@@ -119,7 +119,8 @@ def test_segments_fit_tastes_at_least_as_well_as_the_saved_clusters(spark, data_
     def check(data_dir):
         tastes = taste_queries(data_dir)
         rows = listener_recommendations.listener_segments(spark, data_dir).collect()
-        assert_rows([row[:2] for row in rows], [(e, len(owned)) for e, (_, owned) in tastes.items()])
+        sizes = [(email, len(owned)) for email, (_, owned) in tastes.items()]
+        assert_rows([row[:2] for row in rows], sizes)
         if rows:
             points = np.array([tastes[row.email][0] for row in rows])
             error, settled = direct.fit_to_own_means(points, np.array([r.segment_id for r in rows]))

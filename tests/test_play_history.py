@@ -73,22 +73,28 @@ def test_the_model_gives_whole_lists_and_beats_the_most_heard_tracks(
     in_each(folders, check)
 
 
-def test_scoring_only_the_heads_of_charts_loses_nothing(
+def test_reading_only_the_heads_of_charts_loses_nothing(
     spark, odd_dir, out_dir, output, monkeypatch, no_broadcasts
 ):
     monkeypatch.setattr(history, "POSITIONS_PER_ROW", 7)
     rows = sorted(play_history.learn_from_play_history(spark, odd_dir, out_dir).collect())
-    charts = output("track_charts").read().where("chart >= 0").collect()
-    weights = {row[:2]: row.weight for row in output("listener_weights").read().collect()}
-    for email, heard in histories_and_targets(odd_dir)[1].items():
-        fallback = weights[email, history.OVERALL_CHART]
-        scores = {
-            entry.track_id: entry.n_histories * weights.get((email, entry.chart), fallback)
-            for entry in charts
-            if entry.track_id not in heard
-        }
-        best = sorted(scores, key=lambda track: (-scores[track], track))[:10]
-        assert [row.track_id for row in rows if row.email == email] == best
+    catalog, histories, _ = histories_and_targets(odd_dir)
+    favourite = {row.email: row.chart for row in output("favourite_sounds").read().collect()}
+    overall = Counter(track for heard in histories.values() for track in heard)
+    votes = Counter((favourite[email], track) for email in histories for track in histories[email])
+    for email, heard in histories.items():
+        ranked = sorted((-votes[favourite[email], t], -overall[t], t) for t in catalog - heard)
+        assert [row.track_id for row in rows if row.email == email] == [t for *_, t in ranked[:10]]
+
+
+def test_a_lone_fan_is_served_from_the_overall_chart(spark):
+    pairs = [("a", 1, 0), ("b", 2, 1), ("b", 3, 1), ("c", 3, 1)]
+    heard = spark.createDataFrame(pairs, "email string, track_id bigint, cluster_id int")
+    fans = history.favourite_clusters(heard)
+    charts = history.build_charts(heard, fans, spark.range(5).toDF("track_id"))
+    lists = {"a": [3, 2, 0], "b": [1, 0, 4], "c": [2, 1, 0]}
+    expected = [(email, *entry) for email in lists for entry in enumerate(lists[email], 1)]
+    assert_rows(history.recommend_to_fans(fans, charts, heard, 3), expected)
 
 
 def test_later_plays_do_not_reach_the_model(spark, odd_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""Principal components and the feature tables built on them, against singular value decomposition."""
+"""Principal components and the feature tables built on them, against a plain SVD."""
 
 from itertools import batched
 
@@ -71,7 +71,7 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_result_matches_the_direct_computation(spark, data_dirs, job):
+def test_result_matches_the_direct_computation(spark, data_dirs, scalable_plans, job):
     in_each(data_dirs, lambda at: assert_rows(job(spark, at), EXPECTED[job](at), 1e-7))
 
 
@@ -129,12 +129,20 @@ def test_a_stopped_batch_build_loses_and_doubles_nothing(spark, sample_dir, out_
 
 def test_new_files_form_further_batches(spark, odd_dir, tmp_path, out_dir):
     early = [file for file in odd_tables()["audio_files"] if file[0].startswith("corpus/")]
-    feature_tables.build_feature_table(spark, write_tables(tmp_path, {"audio_files": early}), out_dir)
+    early_dir = write_tables(tmp_path, {"audio_files": early})
+    feature_tables.build_feature_table(spark, early_dir, out_dir)
     scores = feature_tables.build_feature_table(spark, odd_dir, out_dir)
     expected = [(path, int(not path.startswith("corpus/"))) for path in direct.frames(odd_dir)]
     assert_rows(scores.where("dim = 0").select("path", "batch_id"), expected)
 
 
+def test_a_build_in_place_keeps_the_imported_documents(spark, odd_dir, out_dir, output):
+    tables = odd_tables()
+    feature_tables.build_feature_table(spark, write_tables(out_dir, tables), out_dir)
+    expected = len(tables["feature_docs"]) + len(direct.frames(odd_dir))
+    assert output("feature_docs").read().count() == expected
+
+
 def test_a_global_rerun_replaces_and_its_projection_reloads(spark, odd_dir, out_dir, output):
     for _ in range(2):
         scores = feature_tables.build_feature_table_global(spark, odd_dir, out_dir)
@@ -144,7 +152,7 @@ def test_a_global_rerun_replaces_and_its_projection_reloads(spark, odd_dir, out_
     assert_rows(feature_tables.project_new_audio(spark, out_dir, use_saved=True), scores, 0.0)
 
 
-def test_a_restart_reuses_finished_stages_until_the_corpus_changes(spark, tmp_path, out_dir, output):
+def test_finished_stages_are_reused_until_the_corpus_changes(spark, tmp_path, out_dir, output):
     def versions():
         return len(output("feature_docs").tags()), len(output("saved_model").tags())
 

@@ -102,7 +102,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_result_matches_its_sql(spark, data_dirs, job):
+def test_result_matches_its_sql(spark, data_dirs, scalable_plans, job):
     # The feature store jobs only move values about, so they must keep every digit.
     tolerance = 0.0 if job.__module__ == feature_store.__name__ else 1e-9
     check_against_sql(spark, data_dirs, job, STATEMENTS[job], tolerance)

@@ -26,7 +26,8 @@ def uncoalesced(spark):
 
 
 def largest_share_of_hot_key(rows):
-    tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.key == 7]
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    tasks = [row.task for row in placed if row.key == 7]
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 

@@ -2,7 +2,7 @@
 
 import pickle
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -43,7 +43,7 @@ def folder_without(folder, name, tables):
 
 
 @pytest.mark.parametrize("job", STOPS, ids=lambda job: job.__name__)
-def test_a_restart_with_more_rows_loses_and_doubles_nothing(spark, tmp_path, out_dir, monkeypatch, job):
+def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, out_dir, monkeypatch, job):
     monkeypatch.setattr(runner, "MAX_PARTS", 2)
     streamed, table, after = STOPS[job]
     data_dir, rows = folder_without(tmp_path, streamed, odd_tables()), odd_tables()[streamed]
@@ -63,19 +63,33 @@ def test_a_single_file_is_replayed_in_several_micro_batches_and_only_once(
     assert len(output("decoded_plays").tags()) == 3
     raw = """SELECT DISTINCT * FROM play_messages
              WHERE TRY(decode(msg_key)) IS NULL OR TRY(decode(msg_value)) IS NULL"""
-    assert_matches_sql(output("rejected_messages/decode_activity").read().drop("status"), odd_dir, raw)
+    rejected = output("rejected_messages/decode_activity").read()
+    assert_matches_sql(rejected.drop("status"), odd_dir, raw)
 
 
 def test_only_changed_emails_are_emitted(spark, tmp_path, out_dir, output):
     batches = [[(5, b"a"), (6, b"b")], [(5, b"a"), (1, b"b"), (7, b"c")], [(9, b"a"), (2, b"c")]]
+    topic = Topic(f"{tmp_path}/play_messages.parquet")
     for batch in batches:
         deliver(tmp_path, "play_messages", [(offset, 0, START, key, b"x") for offset, key in batch])
-        activity.latest_play(spark, "unused", out_dir, topic=Topic(f"{tmp_path}/play_messages.parquet"))
+        activity.latest_play(spark, "unused", out_dir, topic=topic)
     table = output("latest_plays")
     emitted = [{row.email for row in table.read_part(tag).collect()} for tag in table.tags()]
     assert emitted == [{"a", "b"}, {"c"}, {"a"}]
 
 
+@pytest.mark.parametrize("remember, offsets", [("1 hour", [0, 1, 2]), ("0 seconds", [0, 1, 1, 2])])
+def test_bounded_state_forgets_old_copies_but_drops_no_late_record(
+    spark, tmp_path, out_dir, remember, offsets
+):
+    for batch in ([1, 1], [2], [1, 0]):
+        rows = [(offset, 0, START + timedelta(days=offset), b"a", b"x") for offset in batch]
+        deliver(tmp_path, "play_messages", rows)
+        topic = Topic(f"{tmp_path}/play_messages.parquet")
+        records = activity.decode_activity(spark, "unused", out_dir, topic=topic, remember=remember)
+    assert sorted(row.msg_offset for row in records.collect()) == offsets
+
+
 def test_a_list_is_refilled_when_an_older_document_moves_a_track_away(spark, tmp_path, out_dir):
     [(_, _, _, centers)] = empty_tables()["saved_model"]
     home, away = ([6 * x - 3 for x in center] for center in centers[:2])
@@ -92,7 +106,8 @@ def test_playing_the_last_recommendation_leaves_an_empty_list(spark, tmp_path, o
     tables["feature_docs"] = [(str(n), str(n), [0.0] * 10) for n in (1, 2)]
     tables["listeners"] = [(to, to, "", "", ["Song 1"], [], ["old"]) for to in (SHARED, "idle")]
     tables["play_messages"] = [(1, 0, START, SHARED.encode(), b"000002.mp3")]
-    assert listeners.stream_recommendations(spark, write_tables(tmp_path, tables), out_dir).isEmpty()
+    data_dir = write_tables(tmp_path, tables)
+    assert listeners.stream_recommendations(spark, data_dir, out_dir).isEmpty()
     lists = output("listeners").read().select("email", "recommendations")
     assert_rows(lists, [(SHARED, []), ("idle", ["old"])])
     entries = [(SHARED, 0, "Song 1"), (SHARED, 1, "000002.mp3"), ("idle", 0, "Song 1")]
@@ -106,7 +121,7 @@ def test_a_source_error_stops_the_job(spark, odd_dir, tmp_path):
     assert not spark.streams.active
 
 
-def test_a_failed_delivery_is_reported_and_a_consumer_gets_every_play(spark, odd_dir, out_dir, output):
+def test_a_failed_delivery_is_reported_and_made_again(spark, odd_dir, out_dir, output):
     topic = Topic(f"{out_dir}/plays", "json")
     with stopped_at("plays", write=2):
         activity.publish_activity(spark, odd_dir, out_dir, sink=topic)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonegrove.defaults import LIST_LENGTH
@@ -20,14 +20,9 @@ SKETCH_BITS = 12
 # The chart that ranks all tracks, beside the charts of the single clusters.
 OVERALL_CHART = -1
 
-# A listener's own history is blended with this many tracks' worth of everyone's.
-PRIOR_TRACKS = 10.0
-
 # Chart positions that one row expands into, so that a huge history spreads over many tasks.
 POSITIONS_PER_ROW = 4096
 
-_BOTH_CHARTS = f"explode(array(cluster_id, {OVERALL_CHART})) AS chart"
-
 
 def track_plays(actions: DataFrame) -> DataFrame:
     """The signed-in plays whose song names a track, with its `track_id`."""
@@ -65,62 +60,76 @@ def with_popularity(clustered: DataFrame, pairs: DataFrame) -> DataFrame:
     return counted.selectExpr("cluster_id", "track_id", "coalesce(count, 0) AS n_histories")
 
 
-def build_charts(pairs: DataFrame, clustered: DataFrame) -> DataFrame:
-    """Every catalog track by falling popularity, once in its cluster's chart and once overall.
-
-    The columns are `chart`, `track_id`, `n_histories` and `pos` from 0.
-    """
-    entered = with_popularity(clustered, pairs).selectExpr(_BOTH_CHARTS, "track_id", "n_histories")
-    return number_rows(entered, ["chart"], [-F.col("n_histories"), "track_id"])
+def favourite_clusters(history: DataFrame) -> DataFrame:
+    """Per email of a clustered `history`: `n_heard` tracks, and as `chart` their main cluster."""
+    return (
+        history.groupBy("email", "cluster_id")
+        .count()
+        .groupBy("email")
+        .agg(
+            F.expr("min(struct(-count, cluster_id)).cluster_id AS chart"),
+            F.expr("sum(count) AS n_heard"),
+        )
+    )
 
 
-def chart_weights(pairs: DataFrame, prior: float = PRIOR_TRACKS) -> DataFrame:
-    """Per email and chart of clustered `pairs`: `n_heard` tracks of it, and its `weight`.
+def build_charts(history: DataFrame, fans: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Tracks by falling popularity: `chart`, `track_id`, `n_histories` and `pos` from 0.
 
-    A listener is taken to pick a kind of sound, about as often as they did before, and then a
-    track of that kind by its popularity. A track's chance is then its `n_histories` times the
-    weight of its cluster's chart, or of the overall chart for kinds that they have not heard.
+    A cluster's chart has whatever its `fans` have heard, of any cluster. The overall chart counts
+    everyone and has the whole catalog. Overall popularity also breaks ties in the other charts.
     """
-    heard = pairs.where("in_history").selectExpr("email", _BOTH_CHARTS)
-    totals = heard.groupBy("chart").count().collect()
-    chart_totals = small_frame(pairs.sparkSession, totals, "chart int, total bigint")
-    overall = dict(totals).get(OVERALL_CHART, 1)
-    own_share = F.expr(f"IF(chart = {OVERALL_CHART}, 0, n_heard / total)")
-    return (
-        heard.groupBy("email", "chart")
-        .agg(F.count("*").alias("n_heard"))
-        .join(F.broadcast(chart_totals), "chart")
-        .select("email", "chart", "n_heard", (own_share + prior / overall).alias("weight"))
+    votes = join_lookup(history.select("email", "track_id"), fans.drop("n_heard"), ["email"])
+    both_charts = f"explode(array(chart, {OVERALL_CHART})) AS chart"
+    counted = (
+        votes.selectExpr(both_charts, "track_id", "1 AS vote")
+        .union(catalog.selectExpr(str(OVERALL_CHART), "track_id", "0"))
+        .groupBy("chart", "track_id")
+        .agg(F.sum("vote").alias("n_histories"))
+        .withColumn("overall", F.max("n_histories").over(Window.partitionBy("track_id")))
     )
+    order = [-F.col("n_histories"), -F.col("overall"), "track_id"]
+    return number_rows(counted, ["chart"], order).drop("overall")
 
 
-def recommend_from_charts(
-    weights: DataFrame, charts: DataFrame, pairs: DataFrame, n: int = LIST_LENGTH
+def recommend_to_fans(
+    fans: DataFrame, charts: DataFrame, history: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each email's `n` likeliest tracks outside its history: `email`, `rank` and `track_id`.
+    """Each email's first `n` unheard tracks of its chart, and then of the overall one."""
+    # A chart holds the whole history of each of its fans, so its length tells if it suffices.
+    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
+    too_short = f"length < n_heard + {n}"
+    needed = F.expr(f"explode(IF({too_short}, array(chart, {OVERALL_CHART}), array(chart)))")
+    readers = fans.join(F.broadcast(lengths), "chart").withColumn("chart", needed)
+    return _first_unheard(readers.drop("length"), charts, history, n)
 
-    The result is exact although few tracks are scored: within a chart the order is the same for
-    everyone, so only its first `n + n_heard` positions can matter to a listener.
-    """
+
+def recommend_most_heard(
+    fans: DataFrame, charts: DataFrame, history: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
+    """Each email's first `n` unheard tracks of the overall chart: the result to beat."""
+    return _first_unheard(fans.withColumn("chart", F.lit(OVERALL_CHART)), charts, history, n)
+
+
+def _first_unheard(readers: DataFrame, charts: DataFrame, history: DataFrame, n: int) -> DataFrame:
+    """Look only at a chart's first `n + n_heard` positions, which must hold `n` unheard tracks."""
     last = f"n_heard + {n - 1}"
     positions = f"explode(sequence(start, least(start + {POSITIONS_PER_ROW - 1}, {last}))) AS pos"
     wanted = (
-        weights.selectExpr("*", f"explode(sequence(0L, {last}, {POSITIONS_PER_ROW})) AS start")
-        .repartition(shuffle_partitions(weights.sparkSession), "email", "start")
-        .selectExpr("email", "weight", "chart", positions)
-    )
-    scored = join_lookup(wanted, charts, ["chart", "pos"]).selectExpr(
-        "email", "track_id", "weight * n_histories AS score", "false AS in_history"
+        readers.selectExpr("*", f"explode(sequence(0L, {last}, {POSITIONS_PER_ROW})) AS start")
+        .repartition(shuffle_partitions(readers.sparkSession), "email", "start")
+        .selectExpr("email", "chart", positions)
     )
-    history = pairs.where("in_history").select("email", "track_id", "in_history")
+    overall_last = f"IF(chart = {OVERALL_CHART}, {2**62}, 0) + pos AS place"
+    offered = join_lookup(wanted, charts.drop("n_histories"), ["chart", "pos"])
     unheard = (
-        scored.unionByName(history, allowMissingColumns=True)
+        offered.selectExpr("email", "track_id", overall_last)
+        .union(history.selectExpr("email", "track_id", "-1"))
         .groupBy("email", "track_id")
-        .agg(F.expr("max(score) AS score"), F.expr("bool_or(in_history) AS heard"))
-        .where("NOT heard")
+        .agg(F.min("place").alias("place"))
+        .where("place >= 0")
     )
-    best = top_per_group(unheard, ["email"], [-F.col("score"), "track_id"], n)
-    return best.select("email", "rank", "track_id")
+    return top_per_group(unheard, ["email"], ["place"], n).select("email", "rank", "track_id")
 
 
 def _by_method(tables: Mapping[str, DataFrame]) -> DataFrame:

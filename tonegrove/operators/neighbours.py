@@ -2,8 +2,8 @@
 
 Vector space is cut into cells of about equally many tracks, and the cell is the shuffle key. A
 first pass meets each query with its own cell only, which yields a radius that is sure to hold
-enough tracks. A second pass meets it with just the cells that this radius touches. Radii shrink as the
-catalog grows, so a query visits an ever smaller share of it.
+enough tracks. A second pass meets it with just the cells that this radius touches. Radii shrink as
+the catalog grows, so a query visits an ever smaller share of it.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ from tonegrove.sources.workspace import Workspace
 CUTOFF = "2024-04-15"
 
 # The kinds of sound that personal recommendations tell apart. They only need to be roughly right.
-SOUND_KINDS = 16
+SOUND_KINDS = 20
 SOUND_KIND_UPDATES = 8
 
 
@@ -69,9 +69,9 @@ def learn_from_play_history(
     n: int = LIST_LENGTH,
     k: int = SOUND_KINDS,
 ) -> DataFrame:
-    """Recommend popular tracks of the kinds of sound that each listener returns to.
+    """Recommend what is popular among the listeners who share one's favourite kind of sound.
 
-    The model is written as `sound_model`, `track_charts` and `listener_weights`, and applied as
+    The model is written as `sound_model`, `favourite_sounds` and `track_charts`, and applied as
     read back. Also writes `history_recommendations`, and `history_evaluation` with the targets
     found by the model and by recommending the most heard tracks to everyone.
     """
@@ -85,17 +85,14 @@ def learn_from_play_history(
 
     clustered, pairs = together(spark, sound_kinds, lambda: _played_pairs(workspace, cutoff))
     pairs = materialize(with_clusters(pairs, clustered))
-    charts, weights = together(
-        spark,
-        lambda: workspace.save("track_charts", history.build_charts(pairs, clustered)),
-        lambda: workspace.save("listener_weights", history.chart_weights(pairs)),
-    )
-    overall_only = weights.where(F.col("chart") == history.OVERALL_CHART)
-    recommended = history.recommend_from_charts(weights, charts, pairs, n)
+    heard = pairs.where("in_history")
+    fans = workspace.save("favourite_sounds", history.favourite_clusters(heard))
+    charts = workspace.save("track_charts", history.build_charts(heard, fans, clustered))
+    recommended = history.recommend_to_fans(fans, charts, heard, n)
     personal, most_heard = together(
         spark,
         lambda: workspace.save("history_recommendations", recommended),
-        lambda: materialize(history.recommend_from_charts(overall_only, charts, pairs, n)),
+        lambda: materialize(history.recommend_most_heard(fans, charts, heard, n)),
     )
     found = history.count_targets({"model": personal, "most_heard": most_heard}, pairs)
     workspace.report("history_evaluation", found)

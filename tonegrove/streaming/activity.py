@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegrove.defaults import LIST_LENGTH
@@ -13,7 +13,7 @@ from tonegrove.plans import inputs
 from tonegrove.runtime import materialize, small_frame, together
 from tonegrove.sources.topics import Topic
 from tonegrove.sources.workspace import Workspace
-from tonegrove.streaming.runner import play_stream, replay, run_stream, upsert
+from tonegrove.streaming.runner import first_deliveries, play_stream, replay, run_stream, upsert
 
 # What identifies a record, however often it is delivered.
 RECORD_ID = ["msg_partition", "msg_offset"]
@@ -27,6 +27,11 @@ DELIVERY = "micro_batch string, n_delivered bigint, n_failed bigint, error strin
 HOUR_START = "make_timestamp_ntz(year(sent_at), month(sent_at), day(sent_at), hour(sent_at), 0, 0)"
 
 
+def _decoded_once(workspace: Workspace, topic: Topic | None, remember: str | None) -> DataFrame:
+    records = first_deliveries(play_stream(workspace, topic), RECORD_ID, remember)
+    return messages.decode_records(records)
+
+
 def publish_activity(
     spark: SparkSession,
     data_dir: str,
@@ -36,6 +41,7 @@ def publish_activity(
     sink: Topic | None = None,
     checkpoint: str | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Publish each signed-in play of `library_actions` once, keyed by email.
 
@@ -56,7 +62,7 @@ def publish_activity(
         deliveries.append(small_frame(spark, [(tag, n_records, 0, None)], DELIVERY), tag)
 
     plays = usable_actions(source or replay(workspace, "library_actions"), "play")
-    records = messages.play_records(plays).dropDuplicates(["seq"])
+    records = first_deliveries(messages.play_records(plays), ["seq"], remember)
     run_stream(records, deliver, checkpoint or workspace.checkpoint("publish_activity"), every)
     return sink.read(spark).select("seq", "msg_key", "msg_value")
 
@@ -69,6 +75,7 @@ def decode_activity(
     topic: Topic | None = None,
     checkpoint: str | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Read the activity topic into `decoded_plays`, and bad records into `rejected_messages`."""
     workspace, job = Workspace(spark, data_dir, out_dir), "decode_activity"
@@ -81,7 +88,7 @@ def decode_activity(
             lambda: rejects.append(messages.invalid_records(decoded), tag),
         )
 
-    decoded = messages.decode_records(play_stream(workspace, topic).dropDuplicates(RECORD_ID))
+    decoded = _decoded_once(workspace, topic, remember)
     run_stream(decoded, store, checkpoint or workspace.checkpoint(job), every)
     accepted = plays.read().withColumn("status", F.lit("ok"))
     records = accepted.unionByName(rejects.read(), allowMissingColumns=True)
@@ -127,6 +134,7 @@ def publish_play_recommendations(
     sink: Topic | None = None,
     checkpoint: str | None = None,
     every: str | None = None,
+    remember: str | None = None,
     n: int = LIST_LENGTH,
 ) -> DataFrame:
     """Answer each play of a catalog track with a message that lists the tracks of its cluster.
@@ -150,7 +158,7 @@ def publish_play_recommendations(
             lambda: rejects.append(messages.invalid_records(decoded), tag),
         )
 
-    decoded = messages.decode_records(play_stream(workspace, topic).dropDuplicates(RECORD_ID))
+    decoded = _decoded_once(workspace, topic, remember)
     run_stream(decoded, answer, checkpoint or workspace.checkpoint(job), every)
     return messages.read_answers(sink.read(spark))
 
@@ -163,6 +171,7 @@ def stream_play_counts(
     topic: Topic | None = None,
     checkpoint: str | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Count plays and distinct listeners per hour and sound cluster, in `play_counts`.
 
@@ -178,23 +187,30 @@ def stream_play_counts(
         placed = recommend.with_clusters(plays, clustered, "left").fillna(NO_CLUSTER, "cluster_id")
         heard = placed.groupBy(*cell, "email").agg(F.count("*").alias("n_plays"))
         hours = plays.select("hour_start").distinct()
-        known = audience.read_matching(hours, before=tag).withColumn("known", F.lit(True))
-        heard = materialize(heard.join(known, [*cell, "email"], "left"))
+        # The plain bound lets Parquet skip all the hours before this micro-batch's first.
+        recent = F.col("hour_start") >= _earliest_hour(plays)
+        known = audience.read_matching(hours, before=tag).where(recent)
+        marked = heard.join(known.withColumn("known", F.lit(True)), [*cell, "email"], "left")
+        heard = materialize(marked)
         totals = (
             heard.selectExpr(*cell, "n_plays", "IF(known, 0L, 1L) AS n_emails")
-            .unionByName(counts.read_matching(hours, before=tag))
+            .unionByName(counts.read_matching(hours, before=tag).where(recent))
             .groupBy(*cell)
             .agg(F.sum("n_plays").alias("n_plays"), F.sum("n_emails").alias("n_emails"))
         )
         together(
             spark,
             lambda: upsert(counts, totals, tag),
-            lambda: audience.append(heard.where("known IS NULL"), tag),
+            lambda: upsert(audience, heard.where("known IS NULL"), tag),
         )
 
-    plays = messages.valid_plays(messages.decode_records(play_stream(workspace, topic)))
-    plays = plays.dropDuplicates(RECORD_ID).select(
+    plays = messages.valid_plays(_decoded_once(workspace, topic, remember)).select(
         F.expr(HOUR_START).alias("hour_start"), "email", parse_song_id("song").alias("track_id")
     )
     run_stream(plays, count, checkpoint or workspace.checkpoint("stream_play_counts"), every)
     return counts.read()
+
+
+def _earliest_hour(plays: DataFrame) -> Column:
+    earliest = plays.selectExpr("string(min(hour_start))").first()[0]
+    return F.lit(earliest).cast("timestamp_ntz")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonegrove.runtime import materialize, small_frame
 from tonegrove.sources.schemas import SCHEMAS
@@ -16,6 +19,8 @@ from tonegrove.sources.tables import Table
 from tonegrove.sources.topics import Topic
 from tonegrove.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 # A replay is cut into at least this many micro-batches, of at most this many files.
@@ -23,7 +28,7 @@ MIN_REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 MAX_ROWS_PER_FILE = 100_000
 
-# A keyed table is rewritten as one part after this many micro-batches.
+# A table that a stream reads is rewritten as one part after this many micro-batches.
 MAX_PARTS = 48
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -67,8 +72,23 @@ def play_stream(workspace: Workspace, topic: Topic | None) -> DataFrame:
     return topic.read_stream(workspace.spark) if topic else replay(workspace, "play_messages")
 
 
+def first_deliveries(stream: DataFrame, key: list[str], remember: str | None) -> DataFrame:
+    """Each `key` once. No row is ever dropped for being late.
+
+    By default keys are kept for good. A span such as '7 days' in `remember` bounds the state: a
+    copy is then recognised for at least that long after the first delivery was processed.
+    """
+    if not remember:
+        return stream.dropDuplicates(key)
+    timed = stream.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remember)
+    return timed.dropDuplicatesWithinWatermark(key).drop("_seen_at")
+
+
 def upsert(table: Table, rows: DataFrame, tag: str) -> None:
-    """Write only the changed rows of a keyed table, and compact it from time to time."""
+    """Write only the new and changed rows of a table that every micro-batch reads.
+
+    The table is compacted from time to time, so that those reads stay cheap.
+    """
     table.compact(MAX_PARTS)
     table.append(rows, tag)
 
@@ -110,6 +130,7 @@ def run_stream(
         rows = materialize(prepare(batch) if prepare else batch)
         # A stream's own session has adaptive execution off. A union moves the rows to ours.
         handle(small_frame(spark, [], rows.schema).union(rows), f"{query_id}-{batch_id}")
+        log.info("%s: stored micro-batch %d", checkpoint, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
@@ -117,5 +138,8 @@ def run_stream(
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        log.exception("%s: the stream has stopped and will resume from this checkpoint", checkpoint)
+        raise
     finally:
         query.stop()
