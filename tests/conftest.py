@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.odd_tables import empty_tables, odd_tables, single_row_tables
 from tests.support.tables import write_tables
+from tonegrove import skew
 from tonegrove.session import build_session
 from tonegrove.sources.tables import Table
 from tonegrove.sources.workspace import Workspace
@@ -61,8 +62,9 @@ def data_dirs(sample_dir, odd_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def nothing_small(spark, monkeypatch):
     """Make jobs take the paths that they take when no table is small."""
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -156,7 +156,7 @@ def test_done_tracks_are_never_decoded_even_after_a_stop(
         return decode_wave(content, seconds)
 
     if not broadcasts:
-        request.getfixturevalue("no_broadcasts")
+        request.getfixturevalue("nothing_small")
     files = {"a/1.mp3": b"done", "a/01.mp3": wave(NOISE), "b/01.mp3": wave(NOISE), "2.mp3": b"?"}
     data_dir = corpus(tmp_path, files, [("a", "1", [0.0] * 10), ("b", "01", [0.0])])
     settings = {"analysis": Analysis(decoder=refusing)}

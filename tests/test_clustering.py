@@ -41,7 +41,7 @@ def test_ties_and_close_calls_far_from_the_origin_are_decided_exactly():
 
 def test_scores_of_a_small_example_by_hand(spark):
     rows = vector_frame(spark, [[0.0], [1.0], [10.0], [11.0]]).toDF("track_id", "scaled")
-    scores = evaluation.clustering_scores(clustering.assign(rows, np.array([[0.5], [10.5]])), 1)
+    scores = evaluation.clustering_scores(clustering.assign(rows, np.array([[0.5], [10.5]])))
     assert_rows(scores, [(4, 2, 0.989950, 1.0)], 1e-6)
 
 

@@ -79,7 +79,7 @@ def test_approximate_searches_find_most_true_neighbours(spark, data_dirs, large_
 
 
 @pytest.mark.parametrize("job", SEARCHES, ids=lambda job: job.__name__)
-def test_full_reach_is_exact_across_many_tiles(spark, odd_dir, tiny_cells, no_broadcasts, job):
+def test_full_reach_is_exact_across_many_tiles(spark, odd_dir, tiny_cells, nothing_small, job):
     assert recall_of(job(spark, odd_dir, reach=1.0), SEARCHES[job](odd_dir), odd_dir) == 1
 
 

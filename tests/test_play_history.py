@@ -74,7 +74,7 @@ def test_the_model_gives_whole_lists_and_beats_the_most_heard_tracks(
 
 
 def test_reading_only_the_heads_of_charts_loses_nothing(
-    spark, odd_dir, out_dir, output, monkeypatch, no_broadcasts
+    spark, odd_dir, out_dir, output, monkeypatch, nothing_small
 ):
     monkeypatch.setattr(history, "POSITIONS_PER_ROW", 7)
     rows = sorted(play_history.learn_from_play_history(spark, odd_dir, out_dir).collect())

@@ -13,7 +13,8 @@ N_ROWS = 30_000
 
 
 @pytest.fixture
-def facts(spark):
+def facts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
     key = "CASE WHEN id % 3 = 0 THEN 7 ELSE int(id % 1000) END AS key"
     return spark.range(N_ROWS).selectExpr(key, "md5(string(id)) AS name", "id")
 
@@ -31,8 +32,9 @@ def largest_share_of_hot_key(rows):
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 
-@pytest.mark.parametrize("keys", [[], ["key"]])
+@pytest.mark.parametrize("keys", [[], ["key"], ["vector"]])
 def test_numbering_matches_a_plain_window(facts, monkeypatch, keys):
+    facts = facts.withColumn("vector", F.expr("array(key / 7, 0.5D)"))
     monkeypatch.setattr(skew, "SLICE_ROWS", 500)
     order = [-F.length(F.col("id")), "name"]
     plain = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
@@ -46,14 +48,14 @@ def test_numbering_spreads_a_hot_key_that_arrives_in_one_partition(facts, monkey
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_matches_a_plain_one(spark, facts, no_broadcasts, how):
+def test_a_salted_join_matches_a_plain_one(spark, facts, nothing_small, how):
     facts = facts.withColumn("key", F.nullif("key", F.lit(8)))
     lookup = spark.range(500).selectExpr("id AS key", "-id AS value")
     expected = facts.join(lookup, "key", how)
     assert_rows(skew.join_lookup(facts, lookup, ["key"], how), expected)
 
 
-def test_a_lookup_beyond_the_size_limit_is_salted(spark, facts, no_broadcasts, uncoalesced):
+def test_a_lookup_beyond_the_size_limit_is_salted(spark, facts, nothing_small, uncoalesced):
     lookup = spark.range(1000).selectExpr("int(id) AS key", "-id AS value")
     assert largest_share_of_hot_key(skew.join_lookup(facts, lookup, ["key"])) < 0.5
 
@@ -86,5 +88,5 @@ def test_top_rows_never_bring_a_whole_group_together(facts, n):
         "consume_play_stream",
     ],
 )
-def test_jobs_give_the_same_rows_when_no_lookup_is_small(spark, odd_dir, no_broadcasts, name):
+def test_jobs_give_the_same_rows_when_no_lookup_is_small(spark, odd_dir, nothing_small, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[JOBS[name]])

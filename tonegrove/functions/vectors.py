@@ -80,11 +80,6 @@ def mean_vector(vector: str, width: int) -> Column:
     return _vector(f"avg(`{vector}`[{dim}])" for dim in range(width))
 
 
-def total_variance(vector: str, width: int) -> Column:
-    """Aggregate: the mean squared distance of a group's vectors from their mean."""
-    return F.expr(" + ".join(f"var_pop(`{vector}`[{dim}])" for dim in range(width)) or "0D")
-
-
 def to_ml_vector(vector: str) -> Column:
     """An array as the dense vector type that MLlib expects."""
     return array_to_vector(F.col(vector))

@@ -52,7 +52,7 @@ def first_valid_forms(forms: DataFrame) -> DataFrame:
     return first_per_group(forms.where("status IS NULL"), ["email"], ["seq"]).drop("status")
 
 
-def judge_signups(signups: DataFrame, documents: DataFrame) -> DataFrame:
+def signup_verdicts(signups: DataFrame, documents: DataFrame) -> DataFrame:
     """Each sign-up's `status`: a broken form rule, 'email_taken' or 'accepted'.
 
     An accepted one `is_new` unless an earlier run has already stored its listener.

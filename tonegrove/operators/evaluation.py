@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonegrove.defaults import CATALOG_WIDTH, LIST_LENGTH
-from tonegrove.functions.vectors import literal_vector, mean_vector, total_variance
+from tonegrove.defaults import LIST_LENGTH
+from tonegrove.functions.vectors import literal_vector
 from tonegrove.kernels.arrays import to_matrix
 from tonegrove.kernels.centers import silhouettes
 from tonegrove.models import RangeScaler
@@ -30,11 +30,14 @@ class ClusterShapes(NamedTuple):
     spreads: np.ndarray
 
 
-def cluster_shapes(clustered: DataFrame, width: int = CATALOG_WIDTH) -> ClusterShapes:
-    """Summarise the clusters in one aggregate."""
-    measures = F.count("*"), mean_vector("scaled", width), total_variance("scaled", width)
-    rows = sorted(clustered.groupBy("cluster_id").agg(*measures).collect())
-    return ClusterShapes(*(np.array([row[field] for row in rows]) for field in range(4)))
+def cluster_shapes(clustered: DataFrame) -> ClusterShapes:
+    """Summarise the clusters in one aggregate, which has a row per cluster and dimension."""
+    values = clustered.selectExpr("cluster_id", "posexplode(scaled) AS (dim, x)")
+    cells = values.groupBy("cluster_id", "dim").agg(F.count("x"), F.avg("x"), F.var_pop("x"))
+    rows = sorted(cells.collect())
+    width = rows[-1].dim + 1 if rows else 1
+    ids, _, sizes, means, variances = np.array(rows).reshape(-1, width, 5).transpose(2, 0, 1)
+    return ClusterShapes(ids[:, 0].astype(np.int32), sizes[:, 0], means, variances.sum(axis=1))
 
 
 def with_silhouettes(clustered: DataFrame, shapes: ClusterShapes) -> DataFrame:
@@ -46,16 +49,16 @@ def with_silhouettes(clustered: DataFrame, shapes: ClusterShapes) -> DataFrame:
     def fit_of(vectors: pa.Array, cluster_ids: pa.Array) -> pa.Array:
         own = ids.searchsorted(cluster_ids.to_numpy())
         next_best, scores = silhouettes(to_matrix(vectors), own, sizes, means, spreads)
-        columns = [ids[next_best].astype(np.int32), scores]
+        columns = [ids[next_best], scores]
         return pa.StructArray.from_arrays(columns, ["next_cluster_id", "silhouette"])
 
     fit = fit_of("scaled", "cluster_id") if len(ids) > 1 else F.lit(None).cast(result)
     return clustered.withColumn("_fit", fit).select(*clustered.columns, "_fit.*")
 
 
-def clustering_scores(clustered: DataFrame, width: int = CATALOG_WIDTH) -> DataFrame:
+def clustering_scores(clustered: DataFrame) -> DataFrame:
     """One row: `n_tracks`, non-empty `n_clusters`, mean `silhouette` and squared error `wssse`."""
-    shapes = cluster_shapes(clustered, width)
+    shapes = cluster_shapes(clustered)
     return with_silhouettes(clustered, shapes).selectExpr(
         "count(*) AS n_tracks",
         f"{len(shapes.ids)} AS n_clusters",

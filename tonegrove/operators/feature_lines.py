@@ -19,7 +19,7 @@ from tonegrove.operators.shapes import with_computed
 EXPORT_HEADER = "_id,track_id,audio features"
 
 
-def _judge(lines: DataFrame, layout: str, track_id: Column, vector: Column) -> DataFrame:
+def _with_status(lines: DataFrame, layout: str, track_id: Column, vector: Column) -> DataFrame:
     fields = F.struct(track_id.alias("track_id"), vector.alias("vector"))
     complete = F.expr("parsed.track_id IS NOT NULL AND parsed.vector IS NOT NULL")
     status = (
@@ -44,7 +44,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     records = lines.where(~F.col("line").isin("", EXPORT_HEADER))
     track_id = track_number(csv_field("line", THREE_FIELDS, 2))
     vector = parse_feature_text(csv_field("line", THREE_FIELDS, 3)).cast("array<float>")
-    return _judge(records, THREE_FIELDS, track_id, vector)
+    return _with_status(records, THREE_FIELDS, track_id, vector)
 
 
 def parse_batch_lines(lines: DataFrame, for_catalog: bool = False) -> DataFrame:
@@ -55,7 +55,7 @@ def parse_batch_lines(lines: DataFrame, for_catalog: bool = False) -> DataFrame:
     """
     track_id = F.nullif(csv_field("line", TWO_OR_THREE_FIELDS, 1), F.lit(""))
     vector = parse_feature_text(csv_field("line", TWO_OR_THREE_FIELDS, 2))
-    judged = _judge(lines, TWO_OR_THREE_FIELDS, track_id, vector)
+    judged = _with_status(lines, TWO_OR_THREE_FIELDS, track_id, vector)
     if not for_catalog:
         return judged
     unusable = F.when(F.col("status") == "ok", document_fault())

@@ -31,7 +31,7 @@ def cluster_with(family: type[Estimator], scaled: DataFrame, k: int, seed: int)
     return model.transform(features).select(*scaled.columns, "cluster_id")
 
 
-def judge_clustering(clustered: DataFrame, neighbours: DataFrame) -> tuple:
+def rate_clustering(clustered: DataFrame, neighbours: DataFrame) -> tuple:
     """The `FIGURES` of a clustering, given each track's nearest `neighbours`.
 
     A recommendation comes from the seed's cluster, so a clustering serves well if it keeps

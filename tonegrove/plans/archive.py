@@ -48,7 +48,7 @@ def pca_reduce(
 def pca_components(
     spark: SparkSession, data_dir: str, *, n_components: int = CATALOG_WIDTH
 ) -> DataFrame:
-    """Show each component's loadings and the variance it keeps, to judge if enough are kept."""
+    """Show each component's loadings and the variance it keeps, to tell if enough are kept."""
     rows = usable_archive(Workspace(spark, data_dir))
     fitted = reduction.fit_projection(rows, n_components=n_components)
     kept = fitted.variances.cumsum()

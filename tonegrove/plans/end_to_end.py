@@ -11,11 +11,10 @@ from tonegrove.defaults import LIST_LENGTH, N_CLUSTERS
 from tonegrove.functions.identifiers import track_number
 from tonegrove.kernels.sound import Analysis
 from tonegrove.operators import clustering, recommend
-from tonegrove.operators.evaluation import clustering_scores
 from tonegrove.operators.shapes import fingerprint
 from tonegrove.plans import inputs
 from tonegrove.plans.feature_tables import write_global_features
-from tonegrove.plans.training import save_model
+from tonegrove.plans.training import report_scores, store_fit
 from tonegrove.runtime import materialize, together
 from tonegrove.skew import first_per_group
 from tonegrove.sources.workspace import Workspace
@@ -42,21 +41,29 @@ def audio_to_recommendations(
     features_tag = _corpus_tag(files, analysis)
     clusters_tag = f"{features_tag}-k{k}"
 
-    store, catalog = workspace.table("feature_docs"), workspace.table("clustered_catalog")
+    store, clusters = workspace.table("feature_docs"), workspace.table("clustered_catalog")
     if store.is_at(features_tag):
         documents = store.read()
     else:
         documents = write_global_features(workspace, files, analysis, features_tag)
-    if not catalog.is_at(clusters_tag):
-        catalog.replace(_cluster(workspace, documents, k), clusters_tag)
+    if clusters.is_at(clusters_tag):
+        clustered = clusters.read()
+    else:
+        catalog = materialize(_catalog(documents))
+        model = clustering.fit_reproducible(catalog, k)
+        clustered = store_fit(workspace, model, catalog, clusters_tag)
 
-    clustered = catalog.read()
-    listed = materialize(recommend.top_tracks(clustered, n, "path"))
+    listed = recommend.top_tracks(clustered, n, "path")
     owned = recommend.named_tracks(inputs.library_entries(workspace)).select("email", "track_id")
     seeded = recommend.seeded_lists(owned, clustered, recommend.as_lists(listed))
     recommended = recommend.with_list_details(recommend.unowned(seeded), listed)
-    columns = ["email", "track_id", "cluster_id", "path"]
-    return workspace.save("listener_recommendations", recommended.select(*columns))
+    recommended = recommended.select("email", "track_id", "cluster_id", "path")
+    written, _ = together(
+        spark,
+        lambda: workspace.save("listener_recommendations", recommended),
+        lambda: report_scores(workspace, clustered),
+    )
+    return written
 
 
 def _corpus_tag(files: DataFrame, analysis: Analysis) -> str:
@@ -65,18 +72,8 @@ def _corpus_tag(files: DataFrame, analysis: Analysis) -> str:
     return f"{fingerprint(files.select('path', 'size_bytes', 'modified_at'))}-{settings[:8]}"
 
 
-def _cluster(workspace: Workspace, documents: DataFrame, k: int) -> DataFrame:
-    """Fit on each track number's lowest path, write the model and its scores, assign the tracks."""
+def _catalog(documents: DataFrame) -> DataFrame:
+    """The document of each track number's lowest path."""
     number = track_number("track_id").alias("track_id")
     numbered = documents.select(number, "doc_id", "path", "audio_features")
-    numbered = numbered.where("track_id IS NOT NULL")
-    catalog = materialize(first_per_group(numbered, ["track_id"], ["path"]))
-    model = clustering.fit_reproducible(catalog, k)
-    clustered = materialize(clustering.apply_model(catalog, model).drop("audio_features"))
-    width = len(model.scaler.lo)
-    together(
-        workspace.spark,
-        lambda: save_model(workspace, model),
-        lambda: workspace.report("clustering_scores", clustering_scores(clustered, width)),
-    )
-    return clustered
+    return first_per_group(numbered.where("track_id IS NOT NULL"), ["track_id"], ["path"])

@@ -18,7 +18,7 @@ from tonegrove.operators.accounts import current_listeners
 from tonegrove.operators.libraries import describe_songs
 from tonegrove.operators.neighbours import APPROXIMATE_REACH, nearest_tracks
 from tonegrove.plans import inputs
-from tonegrove.plans.training import publish_fit, save_model
+from tonegrove.plans.training import report_scores, save_model, store_fit
 from tonegrove.runtime import materialize, together
 from tonegrove.sources.workspace import Workspace
 
@@ -81,15 +81,14 @@ def train_and_recommend_listeners(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     catalog = materialize(inputs.catalog(workspace))
-    model = clustering.fit_reproducible(catalog, k)
-    clustered = materialize(clustering.apply_model(catalog, model).drop("audio_features"))
+    clustered = store_fit(workspace, clustering.fit_reproducible(catalog, k), catalog)
     entries = inputs.library_entries(workspace)
     recommended = recommend.recommend_from_libraries(entries, clustered, style, n)
     playable = recommended.withColumn("file_name", track_filename("track_id"))
     written, _ = together(
         spark,
         lambda: workspace.save("listener_recommendations", playable),
-        lambda: publish_fit(workspace, model, clustered),
+        lambda: report_scores(workspace, clustered),
     )
     return written
 

@@ -60,16 +60,16 @@ def unregistered_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every sign-up by its fields, its email, its password and whether the email is taken."""
+    """Check every sign-up by its fields, its email, its password and whether the email is taken."""
     read = Workspace(spark, data_dir).read
-    judged = accounts.judge_signups(read("signups"), read("listeners"))
+    judged = accounts.signup_verdicts(read("signups"), read("listeners"))
     return judged.select("seq", "email", "status")
 
 
 def _register(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """The documents including new listeners, and the rejected sign-ups."""
     documents = workspace.read("listeners")
-    judged = materialize(accounts.judge_signups(workspace.read("signups"), documents))
+    judged = materialize(accounts.signup_verdicts(workspace.read("signups"), documents))
     return accounts.with_new_listeners(documents, judged), judged.where("status <> 'accepted'")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tonegrove.defaults import LIST_LENGTH, N_CLUSTERS, SEED
 from tonegrove.models import RangeScaler
 from tonegrove.operators import clustering, evaluation
-from tonegrove.operators.model_families import FAMILIES, FIGURES, cluster_with, judge_clustering
+from tonegrove.operators.model_families import FAMILIES, FIGURES, cluster_with, rate_clustering
 from tonegrove.operators.neighbours import APPROXIMATE_REACH, similar_tracks
 from tonegrove.plans import inputs
 from tonegrove.runtime import materialize, small_frame, together
@@ -112,5 +112,5 @@ def compare_model_families(
         lambda: materialize(similar_tracks(scaled, scaled, LIST_LENGTH, APPROXIMATE_REACH)),
         *(partial(fit, family) for family in FAMILIES),
     )
-    figures = together(spark, *(partial(judge_clustering, fit, neighbours) for fit in fits))
+    figures = together(spark, *(partial(rate_clustering, fit, neighbours) for fit in fits))
     return _mark_best(spark, [(name, *row) for name, row in zip(FAMILIES, figures)], schema)

@@ -13,7 +13,7 @@ from tonegrove.operators.evaluation import recall_by_probes
 from tonegrove.operators.neighbours import APPROXIMATE_REACH, similar_tracks
 from tonegrove.operators.shapes import by_dimension
 from tonegrove.plans import inputs
-from tonegrove.plans.training import fit_single_precision, publish_fit
+from tonegrove.plans.training import report_scores, store_seeded_fit
 from tonegrove.runtime import materialize, together
 from tonegrove.sources.workspace import Workspace
 
@@ -68,12 +68,12 @@ def train_and_recommend_tracks(
     from which `recommend_for_track` answers.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    model, clustered = fit_single_precision(inputs.catalog(workspace), k, seed)
+    clustered = store_seeded_fit(workspace, inputs.catalog(workspace), k, seed)
     recommended = recommend.recommend_for_every_track(clustered, n)
     written, _ = together(
         spark,
         lambda: workspace.save("track_recommendations", recommended),
-        lambda: publish_fit(workspace, model, clustered),
+        lambda: report_scores(workspace, clustered),
     )
     return written
 

@@ -34,23 +34,24 @@ def save_model(workspace: Workspace, model: ClusterModel, name: str = "saved_mod
     workspace.save(name, cluster_model_table(workspace.spark, model))
 
 
-def publish_fit(workspace: Workspace, model: ClusterModel, clustered: DataFrame) -> Row:
-    """Write `saved_model`, `clustered_catalog` and `clustering_scores`; return the scores."""
-    [scores], *_ = together(
-        workspace.spark,
-        lambda: workspace.report("clustering_scores", clustering_scores(clustered)),
-        lambda: save_model(workspace, model),
-        lambda: workspace.save("clustered_catalog", clustered),
-    )
-    return scores
+def store_fit(
+    workspace: Workspace, model: ClusterModel, catalog: DataFrame, tag: str | None = None
+) -> DataFrame:
+    """Write `saved_model` and then `clustered_catalog`, which is returned as read back."""
+    save_model(workspace, model)
+    return workspace.table("clustered_catalog").replace(clustering.apply_model(catalog, model), tag)
+
+
+def report_scores(workspace: Workspace, clustered: DataFrame) -> Row:
+    """Report silhouette and squared error as `clustering_scores`, and return them."""
+    return workspace.report("clustering_scores", clustering_scores(clustered))[0]
 
 
-def fit_single_precision(catalog: DataFrame, k: int, seed: int) -> tuple[ClusterModel, DataFrame]:
-    """Fit seeded k-means on the vectors as 32-bit floats; also return the clustered catalog."""
+def store_seeded_fit(workspace: Workspace, catalog: DataFrame, k: int, seed: int) -> DataFrame:
+    """`store_fit` for seeded k-means on the catalog's vectors as 32-bit floats."""
     narrowed = single_precision("audio_features", CATALOG_WIDTH)
     catalog = materialize(catalog.withColumn("audio_features", narrowed))
-    model = clustering.fit_seeded(catalog, k, seed)
-    return model, materialize(clustering.apply_model(catalog, model).drop("audio_features"))
+    return store_fit(workspace, clustering.fit_seeded(catalog, k, seed), catalog)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,10 +83,10 @@ def train_catalog(
     def set_aside() -> None:
         workspace.save("rejected_documents", audit_documents(exported).where("status <> 'ok'"))
 
-    (model, clustered), _ = together(
-        spark, lambda: fit_single_precision(build_catalog(exported), k, seed), set_aside
+    clustered, _ = together(
+        spark, lambda: store_seeded_fit(workspace, build_catalog(exported), k, seed), set_aside
     )
-    scores = publish_fit(workspace, model, clustered)
+    scores = report_scores(workspace, clustered)
     figures = [F.lit(scores[name]).cast("double").alias(name) for name in ("wssse", "silhouette")]
     return clustered.select("track_id", "cluster_id", "sq_distance", *figures)
 

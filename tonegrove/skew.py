@@ -8,13 +8,14 @@ not, so every join or window on a key that can be hot goes through this module.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
-from tonegrove.runtime import materialize, shuffle_partitions
+from tonegrove.runtime import materialize, shuffle_partitions, small_frame
 
 # The largest measured table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
@@ -26,6 +27,9 @@ MAX_SALTS = 1024
 # Spark cuts each group down before the shuffle only for limits up to this one.
 MAP_SIDE_LIMIT = 1000
 
+# A table of at most this many rows has no group that is worth slicing.
+FEW_ROWS = 50_000
+
 # `number_rows` aims at slices of this many rows, and draws this many rows to place each cut.
 SLICE_ROWS = 2_000_000
 MAX_SLICES = 20_000
@@ -135,20 +139,21 @@ def number_rows(
     Keys must not be null, and `order` must be unique within a group.
     """
     rows = materialize(rows)
+    n_rows = rows.count()
+    if keys and n_rows <= FEW_ROWS:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+        return rows.withColumn(name, number.cast("bigint"))
+
     fields = [F.col(column) if isinstance(column, str) else column for column in order]
     place = F.struct(
         F.xxhash64(F.lit(0), *keys).alias("group"),
         *(field.alias(f"order_{index}") for index, field in enumerate(fields)),
     )
     placed = rows.withColumn("_place", place)
-    cuts, cut_groups = _cut_points(placed, rows.count())
+    cuts, cut_groups = _cut_points(placed, n_rows)
     is_cut = _among("_place.group", set(cut_groups))
     sliced = _with_slices(placed, cuts, len(cut_groups), is_cut)
-
-    # Only groups that hold a cut point need offsets, which makes at most two rows per cut.
-    sizes = sliced.where(is_cut).groupBy("_place.group", *keys, "_slice").count()
-    so_far = F.sum("count").over(Window.partitionBy("group", *keys).orderBy("_slice"))
-    offsets = sizes.select(*keys, "_slice", (so_far - F.col("count")).alias("_offset"))
+    offsets = _slice_offsets(sliced.where(is_cut), keys)
 
     within = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     number = F.coalesce("_offset", F.lit(0)) + within - 1
@@ -181,3 +186,13 @@ def _with_slices(placed: DataFrame, cuts: Column, n_cuts: int, is_cut: Column) -
         reached = f"_is_cut AND try_element_at(_cuts, {ahead}) <= _place"
         sliced = sliced.withColumn("_slice", F.expr(f"IF({reached}, {ahead}, _slice)"))
     return sliced.drop("_cuts", "_is_cut")
+
+
+def _slice_offsets(cut_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per slice of a cut group, the group's rows before it: at most two rows per cut point."""
+    sizes = cut_rows.groupBy(*keys, "_slice").agg(F.count("*").alias("_offset"))
+    passed, offsets = Counter(), []
+    for *group, piece, size in sorted(sizes.collect(), key=lambda row: row["_slice"]):
+        offsets.append((*group, piece, passed[repr(group)]))
+        passed[repr(group)] += size
+    return small_frame(cut_rows.sparkSession, offsets, sizes.schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegrove.runtime import fresh_folder, small_frame
-from tonegrove.sources.tables import qualified_path
+from tonegrove.sources.tables import ANY_FILE_AGE, qualified_path
 
 ENTRY = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 
@@ -28,9 +28,9 @@ BYTES_PER_TASK = 512 << 20
 FILES_PER_BATCH = 16
 ENTRIES_PER_BATCH = 10_000
 
-# A watched tree yields every new file, however old its time stamp is.
+# How a tree is watched for new files.
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-WATCHING = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
+WATCHING = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": 10_000}
 
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:

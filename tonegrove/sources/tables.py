@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from tonegrove.runtime import small_frame
 from tonegrove.skew import first_per_group, join_lookup
 
+# By default a stream of files ignores those that are a week older than the newest one.
+ANY_FILE_AGE = "36500d"
+
 _PART_NAME = re.compile(r"(\d+)\.(full|add)\.([\w-]+)")
 
 

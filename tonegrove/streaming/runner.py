@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
+import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tonegrove.runtime import materialize, small_frame
 from tonegrove.sources.schemas import SCHEMAS
-from tonegrove.sources.tables import Table
+from tonegrove.sources.tables import ANY_FILE_AGE, Table
 from tonegrove.sources.topics import Topic
 from tonegrove.sources.workspace import Workspace
 
@@ -48,16 +49,17 @@ def replay(workspace: Workspace, name: str, redact: Transform | None = None) ->
     spark, schema = workspace.spark, SCHEMAS[name]
     path, landing = f"{workspace.data_dir}/{name}.parquet", f"{workspace.out_dir}/landing/{name}"
     files = spark.read.schema(schema).parquet(path).inputFiles()
-    reader = spark.readStream.schema(schema)
-    if len(files) < MIN_REPLAY_BATCHES or Table(spark, landing).exists():
+    if 0 < len(files) < MIN_REPLAY_BATCHES or Table(spark, landing).exists():
         for file in files:
             rows = spark.read.schema(schema).parquet(unquote(file))
             per_file = min(math.ceil(rows.count() / MIN_REPLAY_BATCHES), MAX_ROWS_PER_FILE)
             split = {"maxRecordsPerFile": str(per_file)}
             tag = hashlib.sha256(file.encode()).hexdigest()[:16]
             Table(spark, landing, options=split).append(redact(rows) if redact else rows, tag)
-        path, files = landing, Table(spark, landing, schema).read().inputFiles()
-        reader = reader.option("recursiveFileLookup", "true")
+        copy = Table(spark, landing, schema)
+        finished_parts = ",".join(map(posixpath.basename, copy.folders()))
+        path, files = f"{landing}/{{{finished_parts}}}", copy.read().inputFiles()
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", _files_per_batch(len(files))).parquet(path)
 
 
