@@ -88,7 +88,9 @@ def test_logs_applied_twice_change_nothing_more(spark, odd_dir, out_dir, output)
     assert_matches_sql(libraries, odd_dir, listener_store_sql.LIBRARIES_AFTER_PLAYS)
     published = Topic(f"{out_dir}/activity_topic").read(spark)
     assert_matches_sql(published.select("seq", "msg_key", "msg_value"), odd_dir, PUBLISHED_PLAYS)
-    assert output("delivery_report").read().first().n_delivered == published.count()
+    reports = output("delivery_report")
+    delivered = [reports.read_part(run).first().n_delivered for run in reports.tags()]
+    assert delivered == [published.count(), 0]
     later = output("listeners").read().where("name = 'Later copy'").select(*DOCUMENT)
     assert_matches_sql(later, odd_dir, "FROM listeners WHERE name = 'Later copy'")
 

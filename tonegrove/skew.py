@@ -140,6 +140,8 @@ def number_rows(
     """
     rows = materialize(rows)
     n_rows = rows.count()
+    if n_rows == 0:
+        return rows.withColumn(name, F.lit(0).cast("bigint"))
     if keys and n_rows <= FEW_ROWS:
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
         return rows.withColumn(name, number.cast("bigint"))
