@@ -66,7 +66,7 @@ def new_entries(entries: DataFrame, actions: DataFrame, documents: DataFrame) ->
         .groupBy("email")
         .agg(F.max("length").alias("length"))
     )
-    known = join_lookup(plays.unionByName(additions), lengths, ["email"])
+    known = join_lookup(plays.unionByName(additions), lengths, ["email"], source=actions)
     numbered = number_rows(known, ["email"], ["seq", "song"])
     return numbered.selectExpr("email", "length + pos AS pos", "song", "origin", "seq")
 

@@ -64,13 +64,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, whose keys may be hot, to a `lookup` that has few rows per key.
 
     A small lookup is broadcast, so the facts are not shuffled at all. Otherwise the rows of the
     frequent keys are salted and only those keys' lookup rows are repeated. `how` is inner, left,
-    left_semi or left_anti.
+    left_semi or left_anti. Finding the frequent keys takes a pass over the facts; if those are
+    costly, name the cheaper `source` that they derive from.
     """
     keys = list(keys)
     if _planner_broadcasts(lookup):
@@ -78,16 +83,13 @@ def join_lookup(
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how)
-
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
     # Both sides hash the key as the facts' type: equal numbers of two widths hash differently.
     typed = [f"CAST(`{key}` AS {facts.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed)})"
-    frequent = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = _among(key_hash, frequent)
+    hashes = (source or facts).selectExpr(f"{key_hash} AS key")
+    is_hot = _among(key_hash, hashes.freqItems(["key"], HOT_SHARE).first()[0])
     # The partition id parts exact copies too, and is the same when a lost task is run again.
     row_hash = F.hash(*facts.columns, F.spark_partition_id())
     row_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
