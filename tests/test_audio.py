@@ -1,5 +1,6 @@
 """Decoding and measuring audio, against a frame-by-frame computation and known signals."""
 
+import sys
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from tests.support.compare import assert_rows, in_each, sql_rows
 from tests.support.failures import stopped_at
 from tests.support.odd_tables import START
 from tests.support.tables import chunk, wave, write_tables
-from tonegrove.kernels.decoders import decode_wave
+from tonegrove.kernels.decoders import decode_compressed, decode_wave
 from tonegrove.kernels.sound import Analysis
 from tonegrove.plans import extraction
 from tonegrove.plans.inputs_sql import usable
@@ -69,6 +70,12 @@ def test_the_data_chunk_may_come_first_and_end_within_a_sample():
     assert list(clip_of(swapped).samples) == list(NOISE[:10])
 
 
+def test_the_compressed_decoder_names_the_package_that_it_lacks(monkeypatch):
+    monkeypatch.setitem(sys.modules, "soundfile", None)
+    with pytest.raises(ImportError, match="needs the soundfile package"):
+        decode_compressed(wave(NOISE), 30)
+
+
 def test_senseless_sizes_are_refused():
     for sizes in ({"duration": 0}, {"frame_length": 255}, {"n_mels": 5}):
         with pytest.raises(ValueError):

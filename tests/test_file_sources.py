@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -134,6 +135,13 @@ def test_an_export_replaces_the_last_and_is_standard_csv(spark, sample_dir, odd_
     assert_rows([record[:2] for record in records], ids)
 
 
+def test_an_export_keeps_every_mix_of_special_characters(spark, tmp_path):
+    ids = map("".join, product('",\\\n\r\t \0#\ufeff', repeat=3))
+    documents = [(str(n), track_id, [0.1]) for n, track_id in enumerate(ids)]
+    data_dir = write_tables(tmp_path, {"feature_docs": documents})
+    assert_rows(feature_store.export_documents_csv(spark, data_dir), documents, 0.0)
+
+
 def test_a_dump_leaves_out_null_fields_and_takes_options(spark, odd_dir, out_dir):
     snapshot_listener_documents(spark, odd_dir, out_dir)
     [file] = Path(out_dir, "listener_dump").glob("*/*.json")

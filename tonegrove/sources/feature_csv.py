@@ -16,6 +16,7 @@ BATCH_COLUMNS = "track_id string, audio_features string"
 # RFC 4180 quoting, with every character of a field kept as it is.
 LOSSLESS_CSV = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
