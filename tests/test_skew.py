@@ -41,6 +41,13 @@ def test_numbering_matches_a_plain_window(facts, monkeypatch, keys):
     assert_rows(skew.number_rows(facts, keys, order), facts.withColumn("pos", plain))
 
 
+def test_numbering_copes_with_the_most_slices_there_can_be(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SLICE_ROWS", 1)
+    rows = spark.range(skew.MAX_SLICES * skew.DRAWS_PER_SLICE).selectExpr("id", "id % 3 AS key")
+    numbered = skew.number_rows(rows, ["key"], ["id"])
+    assert numbered.where("pos = id DIV 3").count() == rows.count()
+
+
 def test_numbering_spreads_a_hot_key_that_arrives_in_one_partition(facts, monkeypatch, uncoalesced):
     monkeypatch.setattr(skew, "SLICE_ROWS", 200)
     numbered = skew.number_rows(facts.repartition(8, "key"), ["key"], ["id"])

@@ -156,7 +156,8 @@ def number_rows(
     placed = rows.withColumn("_place", place)
     cuts, cut_groups = _cut_points(placed, n_rows)
     is_cut = _among("_place.group", set(cut_groups))
-    sliced = _with_slices(placed, cuts, len(cut_groups), is_cut)
+    piece = F.when(is_cut, _cuts_passed(cuts, len(cut_groups))).otherwise(0)
+    sliced = placed.withColumn("_slice", piece)
     offsets = _slice_offsets(sliced.where(is_cut), keys)
 
     within = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
@@ -170,7 +171,7 @@ def _cut_points(placed: DataFrame, n_rows: int) -> tuple[Column, list[int]]:
     cores = placed.sparkSession.sparkContext.defaultParallelism
     n_slices = min(max(2 * cores, math.ceil(n_rows / SLICE_ROWS)), MAX_SLICES)
     cuts_json, cut_groups = (
-        placed.sample(min(1.0, n_slices * DRAWS_PER_SLICE / max(n_rows, 1)), seed=0)
+        placed.sample(min(1.0, n_slices * DRAWS_PER_SLICE / n_rows), seed=0)
         .selectExpr("sort_array(collect_list(_place)) AS drawn")
         .selectExpr(f"filter(drawn, (place, i) -> i % {DRAWS_PER_SLICE} = 0) AS cuts")
         .selectExpr("to_json(cuts)", "cuts.group")
@@ -179,17 +180,18 @@ def _cut_points(placed: DataFrame, n_rows: int) -> tuple[Column, list[int]]:
     return F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType)), cut_groups
 
 
-def _with_slices(placed: DataFrame, cuts: Column, n_cuts: int, is_cut: Column) -> DataFrame:
-    """Add `_slice`: the number of cut points up to a row, or 0 in a group that holds none.
+def _cuts_passed(cuts: Column, n_cuts: int) -> Column:
+    """The number of cut points up to a row's `_place`, by binary search.
 
-    This is a binary search with one projection per step, which keeps it in generated code.
+    It is a loop in one expression: with a projection per step, planning time grows exponentially.
     """
-    sliced = placed.withColumns({"_slice": F.lit(0), "_cuts": cuts, "_is_cut": is_cut})
-    for bit in reversed(range(n_cuts.bit_length())):
-        ahead = f"_slice + {1 << bit}"
-        reached = f"_is_cut AND try_element_at(_cuts, {ahead}) <= _place"
-        sliced = sliced.withColumn("_slice", F.expr(f"IF({reached}, {ahead}, _slice)"))
-    return sliced.drop("_cuts", "_is_cut")
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(cuts, passed + step) <= F.col("_place")
+        return F.when(reached, passed + step).otherwise(passed)
+
+    halving_steps = [1 << bit for bit in reversed(range(max(n_cuts.bit_length(), 1)))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
 
 
 def _slice_offsets(cut_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
