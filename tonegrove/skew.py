@@ -77,10 +77,20 @@ def join_lookup(
     left_semi or left_anti. Finding the frequent keys takes a pass over the facts; if those are
     costly, name the cheaper `source` that they derive from.
     """
-    keys = list(keys)
     if _planner_broadcasts(lookup):
-        return facts.join(lookup, keys, how)
-    lookup = materialize(lookup)
+        return facts.join(lookup, list(keys), how)
+    return join_materialized(facts, materialize(lookup), keys, how, source)
+
+
+def join_materialized(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """`join_lookup` for a lookup that is materialized already, and so cheap to measure."""
+    keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
@@ -91,7 +101,7 @@ def join_lookup(
     hashes = (source or facts).selectExpr(f"{key_hash} AS key")
     is_hot = _among(key_hash, hashes.freqItems(["key"], HOT_SHARE).first()[0])
     # The partition id parts exact copies too, and is the same when a lost task is run again.
-    row_hash = F.hash(*facts.columns, F.spark_partition_id())
+    row_hash = F.hash(*_hashable_columns(facts), F.spark_partition_id())
     row_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
@@ -101,6 +111,11 @@ def join_lookup(
     )
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    usable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return [f"`{name.replace('`', '``')}`" for name in usable]
+
+
 def _among(expression: str, numbers: Collection[int]) -> Column:
     listed = ", ".join(f"{number}L" for number in numbers)
     return F.expr(f"{expression} IN ({listed})") if numbers else F.lit(False)
