@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tonegrove.llm.rows import row_key, spare_name
 from tonegrove.llm.scratch import Scratch
 from tonegrove.runtime import materialize
-from tonegrove.skew import join_lookup
+from tonegrove.skew import join_lookup, join_materialized
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -96,7 +96,7 @@ def mix_sources(
 
     leaf, cut = spare_name(), spare_name()
     cuts = cuts.select(F.col("path").alias(leaf), F.struct("full_epochs", "last_draw").alias(cut))
-    planned = join_lookup(documents.withColumn(leaf, path), cuts, [leaf])
+    planned = join_materialized(documents.withColumn(leaf, path), cuts, [leaf])
     full_epochs = F.col(cut)["full_epochs"]
     in_last_epoch = _draw(identity, full_epochs) <= F.col(cut)["last_draw"]
     last_epoch = full_epochs - F.when(in_last_epoch, 0).otherwise(1)

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tonegrove.llm.decontamination import find_contamination
 from tonegrove.llm.html_extraction import extract_main_text
+from tonegrove.llm.jaccard_join import find_near_duplicates
 from tonegrove.llm.language_id import fit_dictionaries, identify_languages
+from tonegrove.llm.line_dedup import remove_duplicate_lines
 from tonegrove.llm.mixing import Level, mix_sources
+from tonegrove.llm.substring_dedup import remove_repeated_passages
 from tonegrove.llm.texts import word_count
 from tonegrove.llm.token_counts import count_tokens
 from tonegrove.llm.vector_search import build_index, quantize, search_index
@@ -74,6 +77,22 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the least id in its group of near duplicates."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that are like an earlier line of the corpus."""
+    return remove_duplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages of fifty words or more that occurred before."""
+    documents = read_table(spark, data_dir, "documents")
+    return remove_repeated_passages(documents.select("doc_id", "text"))
+
+
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many words as the corpus has, drawn to the training mix: one row per document and epoch."""
     return mix_sources(read_table(spark, data_dir, "documents"), training_mix(), word_count("text"))

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonegrove.skew import join_lookup
+from tonegrove.runtime import materialize
+from tonegrove.skew import join_materialized
 
 ROW_KEY = ["row_id", "row_hash"]
 
@@ -36,11 +37,10 @@ def row_key(id_column: str, *contents: str) -> list[Column]:
 
     Null ids come last. Rows that are equal in id and contents have the same key.
     """
-    missing = [F.isnull(column) for column in (id_column, *contents)]
-    return [
-        F.coalesce(F.col(id_column).cast("bigint"), F.lit(_LAST_ID)).alias("row_id"),
-        F.xxhash64(*contents, *missing).alias("row_hash"),
-    ]
+    content = F.xxhash64(*contents, *map(F.isnull, contents))
+    stand_in = _LAST_ID - F.shiftrightunsigned(content, 16)
+    number = F.coalesce(F.col(id_column).cast("bigint"), stand_in)
+    return [number.alias("row_id"), content.alias("row_hash")]
 
 
 def attach(
@@ -53,9 +53,9 @@ def attach(
     """
     names, result = [spare_name() for _ in key], spare_name()
     fields = [column for column in results.columns if column not in ROW_KEY]
-    lookup = results.select(*ROW_KEY, F.struct(*fields)).toDF(*names, result)
+    lookup = materialize(results.select(*ROW_KEY, F.struct(*fields)).toDF(*names, result))
     keyed = rows.withColumns(dict(zip(names, key)))
-    return join_lookup(keyed, lookup, names, how).drop(*names), result
+    return join_materialized(keyed, lookup, names, how).drop(*names), result
 
 
 def drop_repeats(rows: DataFrame, key: list[Column], is_repeated: Column) -> DataFrame:

@@ -76,13 +76,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def doubling_steps(width: int) -> list[int]:
+    """The shifts by which runs of one element are joined into runs of `width`."""
+    return [min(1 << bit, width - (1 << bit)) for bit in range((width - 1).bit_length())]
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """One hash for every run of `width` consecutive hashes, in about log2(width) passes."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
+    """One hash for every run of `width` consecutive hashes."""
+    for step in doubling_steps(width):
         hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
-        covered += step
     return hashes
 
 
