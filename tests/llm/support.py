@@ -52,7 +52,9 @@ def lowest_linked(n_nodes: int, links) -> list[int]:
 
 def similarity_groups(sets: list[frozenset], threshold: str = "0.8") -> list[int]:
     pairs = combinations(range(len(sets)), 2)
-    return lowest_linked(len(sets), (p for p in pairs if similar(sets[p[0]], sets[p[1]], threshold)))
+    return lowest_linked(
+        len(sets), (p for p in pairs if similar(sets[p[0]], sets[p[1]], threshold))
+    )
 
 
 def with_clashes(frame, *names: str):

@@ -56,13 +56,17 @@ def test_odd_documents_and_items_in_one_pass_or_several(spark, pass_bytes):
     rng = random.Random(0)
     long, other = words(rng, 30), words(rng, 12)
     items = [(2, " ".join(long)), (10, " ".join(long[:15])), (3, "Two, words!"), (4, "Été")]
-    items += [(None, " ".join(other)), (5, None), (6, "?!"), (2, " ".join(words(rng, 40))), items[0]]
+    items += [
+        (None, " ".join(other)), (5, None), (6, "?!"), (2, " ".join(words(rng, 40))), items[0]
+    ]
     texts = [None, "", "...", "two", "words", "TWO_words two-words", "été ÉTÉ", "Été"]
     texts += [" ".join(long[3:12]), "; ".join(long[2:20]).upper(), " ".join(other + long[:10])]
     texts += [" ".join(words(rng, 150_000) + long[-10:])]
     rows = [*enumerate(texts), (9, texts[9]), (None, texts[10])]
     documents = with_clashes(spark.createDataFrame(rows, DOCUMENTS).coalesce(1), "n_hit", "item_id")
-    found = find_contamination(documents, spark.createDataFrame(items, ITEMS), pass_bytes=pass_bytes)
+    found = find_contamination(
+        documents, spark.createDataFrame(items, ITEMS), pass_bytes=pass_bytes
+    )
     assert_rows(
         found.select("doc_id", "item_id", "n_words", "n_hit", "item_ids", "contaminated"),
         [(doc_id, "mine", *brute_force(text, items)) for doc_id, text in rows],

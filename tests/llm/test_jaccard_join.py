@@ -43,8 +43,8 @@ def test_barely_similar_sets_share_a_signature_within_any_prefix(n, threshold, s
     union *= np.uint64(720_720 if clumped else 1)
     cut = int((len(union) - n) * split)
     meetings = [
-        (len(np.setdiff1d(ours, theirs)) <= our_limit, len(np.setdiff1d(theirs, ours)) <= their_limit)
-        for our_limit, ours in signatures(union[: cut + n], jaccard)
+        (len(np.setdiff1d(ours, theirs)) <= limit, len(np.setdiff1d(theirs, ours)) <= their_limit)
+        for limit, ours in signatures(union[: cut + n], jaccard)
         for their_limit, theirs in signatures(union[cut:], jaccard)
         if len(np.intersect1d(ours, theirs))
     ]
@@ -54,17 +54,20 @@ def test_barely_similar_sets_share_a_signature_within_any_prefix(n, threshold, s
 def test_hot_groups_chains_borders_and_odd_rows(spark, nothing_small, monkeypatch):
     monkeypatch.setattr(set_groups, "BLOCK_SETS", 16)
     rng = random.Random(0)
-    center, chain, long, border = words(rng, 90), words(rng, 500), words(rng, 40_000), words(rng, 104)
+    center, chain, long, border = (words(rng, n) for n in (90, 500, 40_000, 104))
     texts = [edited(rng, center, rng.randint(1, 4)) for _ in range(400)]
     texts += [center[:70] + words(rng, rng.randint(5, 40)) for _ in range(100)]
     texts += [chain[start : start + 100] for start in range(0, 400, 9)]
     texts += [rng.choices("ab", k=rng.randint(1, 14)) for _ in range(200)]
-    texts += [long, edited(rng, long, 700), border, border[:84], border[21:]] + [["a", "copy"]] * 300
+    texts += [long, edited(rng, long, 700), border, border[:84], border[21:]]
+    texts += [["a", "copy"]] * 300
     texts = [*map(" ".join, texts), None, None, "", " \n", "A\tCOPY ", "É", "é"]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     rows += [*rows[:3], (3, "another text"), (None, "a copy"), (None, "alone"), (None, None)]
-    documents = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "size", "place", "set_id", "id")
+    documents = with_clashes(
+        spark.createDataFrame(rows, DOCUMENTS), "size", "place", "set_id", "id"
+    )
     assert_rows(find_near_duplicates(documents), brute_force(rows))
 
 

@@ -54,7 +54,9 @@ def test_one_language_wins_outright_and_none_leaves_all_undetermined(spark, dict
 
 
 def test_repeated_rows_and_other_columns_stay(spark, dictionaries):
-    documents = with_clashes(spark.createDataFrame([(None, GERMAN)] * 2, DOCUMENTS), "score", "label")
+    documents = with_clashes(
+        spark.createDataFrame([(None, GERMAN)] * 2, DOCUMENTS), "score", "label"
+    )
     found = identify_languages(documents, dictionaries)
     assert found.columns == ["doc_id", "text", "score", "label", "a.b c", "lang_pred", "rejected"]
     assert [(row.label, row.lang_pred) for row in found.collect()] == [("mine", "de")] * 2

@@ -71,7 +71,9 @@ def test_the_query_meets_its_weights(spark, large_dir):
     assert n_words(mix) == pytest.approx(total, rel=0.02)
     assert n_words(long_form) == pytest.approx(total / 4, rel=0.05)
     english = n_words(row for row in general if row.lang == "en")
-    assert english == pytest.approx(2 * n_words(row for row in general if row.lang == "de"), rel=0.05)
+    assert english == pytest.approx(
+        2 * n_words(row for row in general if row.lang == "de"), rel=0.05
+    )
     assert {row.epoch for row in mix} == {0, 1}
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import DOCUMENTS, edited, shingles, similarity_groups, with_clashes, words
+from tests.llm.support import DOCUMENTS, shingles, similarity_groups, with_clashes, words
 from tests.support.compare import assert_rows
 from tonegrove.llm.minhash import Banding
 from tonegrove.llm.queries import deduplicated_passages, read_table
@@ -40,7 +40,9 @@ def test_the_query_matches_brute_force_and_leaves_clean_texts_alone(spark, sampl
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding, rng = Banding.tuned(0.8, 0.999, 64), np.random.default_rng(0)
     unions, offsets = rng.integers(0, 2**64, (5000, 100), np.uint64), np.arange(5001) * 90
-    ours, theirs = (banding.bands(sets.ravel(), offsets) for sets in (unions[:, :90], unions[:, 10:]))
+    ours, theirs = (
+        banding.bands(sets.ravel(), offsets) for sets in (unions[:, :90], unions[:, 10:])
+    )
     assert banding == (14, 4)
     assert (ours == theirs).any(axis=1).mean() >= 0.997
     with pytest.raises(ValueError, match="cannot reach"):

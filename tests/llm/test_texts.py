@@ -30,7 +30,8 @@ def test_shingle_sets_overlap_like_the_shingles_themselves(texts, width):
     values, offsets = shingle_sets(found.hashes(), found.offsets, width)
     hashed = [set(values[start:end]) for start, end in zip(offsets, offsets[1:])]
     plain = [shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_spans_that_overlap_or_touch_become_one():

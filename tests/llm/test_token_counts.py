@@ -48,6 +48,8 @@ def test_cuts_never_change_a_count(spark, name):
 def test_nulls_repeated_rows_clashing_columns_and_empty_tables(spark):
     rows = [(None, None), (1, "é"), (1, "é"), (2, " ")]
     documents = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "n_tokens")
-    counted = count_tokens(documents, vocabulary(VOCABULARY)).select("doc_id", "n_bytes", "n_tokens")
+    counted = count_tokens(documents, vocabulary(VOCABULARY)).select(
+        "doc_id", "n_bytes", "n_tokens"
+    )
     assert_rows(counted, [(None, 0, 0), (1, 2, 1), (1, 2, 1), (2, 1, 1)])
     assert count_tokens(documents.limit(0), vocabulary(VOCABULARY)).isEmpty()

@@ -37,7 +37,7 @@ def test_unseen_urls_are_judged_right(spark, model):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
-        "http://WWW.Example.NET/en/A?x=/1#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "http://W.Example.NET/en/A?x=/1#y": ("w.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "x://net/#/": ("net", "/", "net/", "block"),

@@ -17,7 +17,9 @@ def brute_force(rows, queries, k):
     for query_id, query in queries:
         fitting = [row for row in rows if row[0] != query_id and len(row[1]) == len(query)]
         scored = sorted((-math.sumprod(query, vector), vec_id) for vec_id, vector in fitting)
-        yield from ((query_id, n + 1, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:k]))
+        yield from (
+            (query_id, n + 1, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:k])
+        )
 
 
 def test_the_query_matches_sql(spark, sample_dir):

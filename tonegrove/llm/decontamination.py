@@ -140,7 +140,9 @@ class _Windows:
         found = [np.empty((0, 3), np.int64)]
         for searcher, first_window in self.searchers:
             starts, patterns = searcher.find(numbers)
-            found.append(np.column_stack([starts, starts + searcher.length, patterns + first_window]))
+            found.append(
+                np.column_stack([starts, starts + searcher.length, patterns + first_window])
+            )
         found = np.concatenate(found)
         text_ends = words.offsets[np.searchsorted(words.offsets, found[:, 0], "right")]
         found = found[found[:, 1] <= text_ends]

@@ -47,7 +47,9 @@ def extract_main_text(
     key, page = row_key(id_column, url_column, html_column), F.make_valid_utf8(html_column)
     url = F.make_valid_utf8(url_column)
     outlines = pages.where(url_host(url) != "").select(
-        *key, url_host(url).alias("host"), url_path(url).alias("path"), _outline(page).alias("lines")
+        *key, url_host(url).alias("host"), url_path(url).alias("path"), _outline(page).alias(
+            "lines"
+        )
     )
     paired = _with_neighbours(outlines.dropDuplicates(ROW_KEY))
     shared = paired.select(*ROW_KEY, _shared_lines(max_shared).alias("lines"))
@@ -140,5 +142,7 @@ def _subsequence_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of `ours` and each start of `theirs`."""
     lengths = np.zeros(len(theirs) + 1, np.int32)
     for line in ours:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (theirs == line)))
+        lengths[1:] = np.maximum.accumulate(
+            np.maximum(lengths[1:], lengths[:-1] + (theirs == line))
+        )
     return lengths

@@ -117,7 +117,9 @@ class _Reader:
         inherited = parent.is_furniture and name != "main"
         is_furniture = inherited or _marks_furniture(name, attributes, parent.closeness > 0)
         closeness = max(parent.closeness, _CLOSENESS.get(name, 0))
-        self._stack.append(_Element(name, is_furniture, closeness, parent.is_prose or name in PROSE))
+        self._stack.append(
+            _Element(name, is_furniture, closeness, parent.is_prose or name in PROSE)
+        )
         self._n_open[name] += 1
 
     def close(self, name: str) -> None:

@@ -85,9 +85,9 @@ def keep_one_per_group(
     Of rows that are equal in id and text, one stays. Between texts with one id, a hash decides.
     """
     members = _members(documents, id_column, text_column, Jaccard(threshold), shingle_words)
-    fates = members.selectExpr("place.*", "place = first AS stays").groupBy(*ROW_KEY, "stays").count()
+    fates = members.selectExpr("place.*", "place = first AS stays").groupBy(*ROW_KEY, "stays")
     key = row_key(id_column, text_column)
-    joined, fate = attach(documents, key, fates.where("NOT stays OR count > 1"))
+    joined, fate = attach(documents, key, fates.count().where("NOT stays OR count > 1"))
     kept = joined.where(F.coalesce(F.col(fate)["stays"], F.lit(True)))
     return drop_repeats(kept, key, is_repeated=F.isnotnull(fate)).drop(fate)
 
@@ -132,9 +132,11 @@ def _members(
             suspects = screen(sets, jaccard, screening).select("place.*", "set_id").drop("id")
             joined, found = attach(documents, key, suspects, "inner")
 
-        texts = joined.select(F.col(found)["set_id"], place, text_column).toDF("set_id", "place", "text")
+        texts = joined.select(f"{found}.set_id", place, F.col(text_column).alias("text"))
         sets = texts.dropDuplicates(["set_id"]).withColumn("shingles", _shingles("text", width))
-        sets = scratch.table(sets.withColumn("size", F.size("shingles").cast("bigint")).drop("text"))
+        sets = scratch.table(
+            sets.withColumn("size", F.size("shingles").cast("bigint")).drop("text")
+        )
         with Scratch(spark) as signing:
             postings = scratch.table(_rarest_signatures(sets, jaccard, signing))
 
@@ -154,7 +156,9 @@ def _rarest_signatures(sets: DataFrame, jaccard: Jaccard, scratch: Scratch) -> D
     bands = sets.select("set_id", F.inline(sign("shingles")))
     bands = bands.withColumns({"holder": F.monotonically_increasing_id(), "size": F.size("tokens")})
     bands = scratch.table(bands)
-    runs = runs_by_rarity(bands, scratch).join(bands.select("holder", "set_id", "spoilable"), "holder")
+    runs = runs_by_rarity(bands, scratch).join(
+        bands.select("holder", "set_id", "spoilable"), "holder"
+    )
     return runs.where("position <= spoilable").selectExpr("set_id", "run AS bucket", "n_holders")
 
 

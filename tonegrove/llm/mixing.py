@@ -107,7 +107,7 @@ def mix_sources(
 def allocate(
     leaves: DataFrame, levels: Sequence[Level], budget: int | None, max_epochs: float
 ) -> DataFrame:
-    """Add its `quota` of tokens to each leaf, a row of a `path` and the tokens `available` there."""
+    """Add its `quota` of tokens to each leaf: a `path` and the tokens `available` there."""
     paths = [F.slice("path", 1, depth + 1) for depth in range(len(levels))]
     lightest = F.least(F.lit(1.0), *(each.weight_of(path) for each, path in zip(levels, paths)))
     capacity = F.when(lightest > 0, F.floor(F.col("available") * max_epochs)).otherwise(0)
@@ -120,7 +120,7 @@ def allocate(
             {"weight": level.weight_of(F.col("node")), "parent": F.slice("node", 1, depth)}
         )
         shares = _divide(children.join(shares.toDF("parent", "budget"), "parent"))
-    quotas = shares.select(F.col("node").alias("path"), F.round("share").cast("bigint").alias("quota"))
+    quotas = shares.selectExpr("node AS path", "CAST(round(share) AS bigint) AS quota")
     return leaves.join(quotas, "path", "left").fillna(0, "quota")
 
 
@@ -156,11 +156,12 @@ def _last_draws(sized: DataFrame, plan: DataFrame, scratch: Scratch) -> DataFram
     def left_at(start: str, rows: DataFrame) -> DataFrame:
         """Per leaf and value of `start`: its tokens, and what is `left` of the rest before it."""
         steps = rows.groupBy("path", "rest", *{"slice", start}).agg(F.sum("tokens").alias("tokens"))
-        spent = F.sum("tokens").over(Window.partitionBy("path").orderBy(start).rowsBetween(*_BEFORE))
-        return steps.withColumn("left", F.col("rest") - F.coalesce(spent, F.lit(0)))
+        spent = F.sum("tokens").over(Window.partitionBy("path").orderBy(start)) - F.col("tokens")
+        return steps.withColumn("left", F.col("rest") - spent)
 
     ending = left_at("slice", draws).where("left > 0 AND left <= tokens")
     ending = scratch.table(ending.select("path", "slice", F.col("left").alias("rest")))
     last_slices = left_at("draw", join_lookup(draws.drop("rest"), ending, ["path", "slice"]))
     taken = F.when(F.expr("2 * left >= tokens"), F.col("draw")).otherwise(F.col("slice") - 1)
-    return plan.join(last_slices.groupBy("path").agg(F.max(taken).alias("last_draw")), "path", "left")
+    last_draws = last_slices.groupBy("path").agg(F.max(taken).alias("last_draw"))
+    return plan.join(last_draws, "path", "left")

@@ -44,7 +44,9 @@ def training_mix() -> list[Level]:
     """A quarter long-form text; English twice as much as any other language; sources alike."""
     is_long = F.octet_length("text") >= LONG_FORM_BYTES
     domain = F.when(is_long, "long_form").otherwise("general")
-    return [Level(domain, {"general": 3, "long_form": 1}), Level("lang", {"en": 2}), Level("source")]
+    return [
+        Level(domain, {"general": 3, "long_form": 1}), Level("lang", {"en": 2}), Level("source")
+    ]
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,11 +96,13 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many words as the corpus has, drawn to the training mix: one row per document and epoch."""
+    """The training mix, with as many words as the corpus: one row per document and epoch."""
     return mix_sources(read_table(spark, data_dir, "documents"), training_mix(), word_count("text"))
 
 
-def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_lengths(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's bytes and tokens. The vocabulary's folder defaults to `TOKENIZER_DIR`."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)

@@ -26,7 +26,8 @@ WITH texts AS (
         UNION ALL SELECT false, doc_id, text FROM documents ORDER BY ALL)
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS width, unnest(
-        [array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run
+        [array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]
+    ) AS run
     FROM texts WHERE is_item AND len(words) > 0
 ), runs AS (
     SELECT n, width, unnest(range(1, len(words) - width + 2)) AS start, unnest(

@@ -70,7 +70,9 @@ def _follow_leaders(
         F.max(F.struct("company", "set_id")).alias("leader"), F.count("*").alias("n")
     )
     led = ranked.join(scratch.table(leaders.where("n > 1")), "bucket").groupBy("set_id")
-    led = led.agg(F.max("leader")["set_id"].alias("leader"), F.collect_set("bucket").alias("buckets"))
+    led = led.agg(
+        F.max("leader")["set_id"].alias("leader"), F.collect_set("bucket").alias("buckets")
+    )
 
     contents = sets.select("set_id", "size", "shingles")
     pairs = led.join(contents, "set_id").join(contents.toDF("leader", "its_size", "its"), "leader")
@@ -105,7 +107,9 @@ def _link_the_rest(
     tile = F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high")
     visits = visits.select("set_id", *tile).distinct()
     contents = blocked.join(sets.select("set_id", "shingles"), "set_id")
-    contents = contents.selectExpr("set_id", "label", "block", "entries.bucket AS buckets", "shingles")
+    contents = contents.selectExpr(
+        "set_id", "label", "block", "entries.bucket AS buckets", "shingles"
+    )
 
     def link_tile(members: pa.Table) -> pa.Table:
         return _spanning_links(members, jaccard)

@@ -38,8 +38,8 @@ from tonegrove.llm.texts import (
     window_hashes,
 )
 
-_SKETCH = """anchors array<bigint>,
-    paragraphs array<struct<start: bigint, length: bigint, digest: binary, tokens: array<bigint>>>"""
+_SKETCH = """anchors array<bigint>, paragraphs array<
+    struct<start: bigint, length: bigint, digest: binary, tokens: array<bigint>>>"""
 _CUT = pa.struct({"text": pa.string(), "spans": pa.list_(pa.list_(pa.int64())), "n": pa.int64()})
 
 
@@ -103,14 +103,16 @@ def _later_paragraphs(
     paragraphs = sketches.select(*ROW_KEY, F.inline("paragraphs")).withColumn("place", place)
     distinct = scratch.table(distinct_sets(paragraphs, "tokens"))
     bands = distinct.selectExpr("set_id AS holder", "0 AS size", "tokens")
-    postings = runs_by_rarity(bands, scratch).selectExpr("holder AS set_id", "run AS bucket", "n_holders")
-    postings = scratch.table(postings)
+    runs = runs_by_rarity(bands, scratch)
+    postings = scratch.table(runs.selectExpr("holder AS set_id", "run AS bucket", "n_holders"))
 
     def shingles_of(words: Words, spans: pa.ListArray) -> pa.Array:
         offsets, flat = offsets_of(pc.list_value_length(spans).to_numpy()), spans.flatten()
         starts = flat.field("start").to_numpy() + words.offsets[owners(offsets)]
         lengths = flat.field("length").to_numpy()
-        sets = shingle_sets(words.hashes()[ranges(starts, lengths)], offsets_of(lengths), shingle_words)
+        sets = shingle_sets(
+            words.hashes()[ranges(starts, lengths)], offsets_of(lengths), shingle_words
+        )
         return to_lists(to_lists(*sets), offsets)
 
     @F.arrow_udf("array<array<bigint>>")
@@ -120,9 +122,10 @@ def _later_paragraphs(
     colliding = distinct.join(postings, "set_id", "left_semi").select("set_id", "place.*")
     wanted = _texts_with(texts, colliding, F.struct("set_id", "start", "length"))
     wanted = wanted.withColumn("shingles", shingles("text", "wanted"))
-    sets = wanted.select(*ROW_KEY, F.inline(F.arrays_zip("wanted", "shingles"))).select("*", "wanted.*")
-    sets = sets.select("set_id", place, "shingles", F.size("shingles").cast("bigint").alias("size"))
-    sets = scratch.table(sets.dropDuplicates(["set_id"]))
+    sets = wanted.select(*ROW_KEY, F.inline(F.arrays_zip("wanted", "shingles")))
+    sets = sets.select("*", "wanted.*").select("set_id", place, "shingles")
+    size = F.size("shingles").cast("bigint")
+    sets = scratch.table(sets.dropDuplicates(["set_id"]).withColumn("size", size))
 
     firsts = distinct.join(group_similar(sets, postings, jaccard, scratch), "set_id", "left")
     firsts = firsts.where("n_copies > 1 OR first IS NOT NULL")
@@ -131,7 +134,9 @@ def _later_paragraphs(
     return later.selectExpr(*ROW_KEY, "start", "start + length AS end")
 
 
-def _later_windows(texts: DataFrame, sketches: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+def _later_windows(
+    texts: DataFrame, sketches: DataFrame, width: int, scratch: Scratch
+) -> DataFrame:
     """Spans that cover every window of `width` words which a document with a lower id has."""
     anchors = sketches.select(*ROW_KEY, F.explode("anchors").alias("anchor"))
     colliding = anchors.join(_first_holders(anchors, "anchor", scratch), "anchor", "left_semi")
@@ -152,7 +157,8 @@ def _later_windows(texts: DataFrame, sketches: DataFrame, width: int, scratch: S
     wanted = _texts_with(texts, colliding, F.col("anchor"))
     windows = scratch.table(wanted.select(*ROW_KEY, anchored("text", "wanted").alias("windows")))
     windows = windows.select(*ROW_KEY, F.inline("windows"))
-    later = windows.join(_first_holders(windows, "window", scratch), "window").where("row_id > first")
+    firsts = _first_holders(windows, "window", scratch)
+    later = windows.join(firsts, "window").where("row_id > first")
     # Windows that start less than a window apart overlap, so one span stands for them all.
     spans = later.groupBy(*ROW_KEY, F.expr(f"start DIV {width}"))
     spans = spans.agg(F.min("start").alias("start"), (F.max("start") + width).alias("end"))
@@ -161,7 +167,9 @@ def _later_windows(texts: DataFrame, sketches: DataFrame, width: int, scratch: S
 
 def _first_holders(rows: DataFrame, column: str, scratch: Scratch) -> DataFrame:
     """The values of `column` that several documents have, with the `first` one's id."""
-    holders = rows.groupBy(column).agg(F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+    holders = rows.groupBy(column).agg(
+        F.min("row_id").alias("first"), F.max("row_id").alias("last")
+    )
     return scratch.table(holders.where("first < last").drop("last"))
 
 

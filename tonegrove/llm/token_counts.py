@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tonegrove.llm.texts import BATCH_BYTES, as_bytes, offsets_of, weighted_slices
+from tonegrove.llm.texts import BATCH_BYTES, as_bytes, weighted_slices
 
 # A task remembers the counts of at most this many pieces, each of at most this many characters.
 REMEMBERED_PIECES = 500_000
@@ -159,4 +159,4 @@ class _Counter:
 
     def _encode(self, texts: list[str]) -> np.ndarray:
         batches = weighted_slices(np.array([len(text) for text in texts]), ENCODE_BYTES)
-        return np.array([n for rows in batches for n in self.encoder.lengths(texts[rows])], np.int64)
+        return np.array([n for rows in batches for n in self.encoder.lengths(texts[rows])], int)

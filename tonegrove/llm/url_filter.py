@@ -124,7 +124,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in ranked
     ]

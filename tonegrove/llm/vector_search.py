@@ -63,7 +63,9 @@ def build_index(
         tree = {"dims": key[0].as_py(), "shard": key[1].as_py()}
         pages = bulk_load(members["id"].to_numpy(), _matrix(members), page_entries)
         flat = (page._replace(vectors=page.vectors.ravel())._asdict() for page in pages)
-        return pa.Table.from_pylist([tree | row | {"page": n} for n, row in enumerate(flat)], schema)
+        return pa.Table.from_pylist(
+            [tree | row | {"page": n} for n, row in enumerate(flat)], schema
+        )
 
     dealt = rows.repartitionById(n_shards, "shard")
     return dealt.groupBy("dims", "shard").applyInArrow(build_tree, INDEX_SCHEMA)
