@@ -54,11 +54,11 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: list[tuple]) -> Path:
-    """Add one more file to a table that is a folder."""
+    """Add one more file, all at once, to a table that is a folder."""
     table = Path(folder) / f"{name}.parquet"
     path = table / f"{len(list(table.glob('*'))):03d}.parquet"
-    _write(path, name, rows)
-    return path
+    _write(table / ".arriving", name, rows)
+    return (table / ".arriving").rename(path)
 
 
 def read_rows(folder: str, name: str) -> list[dict]:

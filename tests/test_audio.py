@@ -2,6 +2,7 @@
 
 import sys
 import zlib
+from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
@@ -188,6 +189,29 @@ def test_a_supplied_decoder_reads_another_format(spark, tmp_path, out_dir, outpu
     assert_rows(output("audio_failures").read().drop("detail"), [("2.mp3", "2", "undecodable")])
 
 
+def test_only_compressed_files_go_to_the_callers_decoder(spark, tmp_path, out_dir, output):
+    def decode_made_up(content, seconds):
+        """A format made up for the test: a marker, then raw samples."""
+        return np.frombuffer(content.removeprefix(b"ID3"))[:, None], 22050
+
+    files = {"1.mp3": b"ID3" + NOISE.tobytes(), "2.mp3": wave(NOISE), "3.mp3": b"ID3 cut"}
+    job, data_dir = extraction.extract_compressed_audio_features, corpus(tmp_path, files)
+    values = job(spark, data_dir, out_dir, decoder=decode_made_up)
+    expected = Analysis().features(clip_of(wave(NOISE)))
+    rows = [(track, *value) for track in "12" for value in enumerate(expected)]
+    assert_rows(values.select("track_id", "dim", "value"), rows)
+    assert_rows(output("audio_failures").read().drop("detail"), [("3.mp3", "3", "undecodable")])
+
+
+def test_the_optional_package_is_asked_for_the_first_seconds_only(monkeypatch):
+    package = MagicMock()
+    sound = package.SoundFile.return_value.__enter__.return_value
+    sound.samplerate = 8000
+    monkeypatch.setitem(sys.modules, "soundfile", package)
+    assert decode_compressed(b"content", 1.5) == (sound.read.return_value, 8000)
+    sound.read.assert_called_once_with(12_000, always_2d=True)
+
+
 def test_a_missing_codec_fails_the_job_instead_of_rejecting_every_file(spark, tmp_path):
     def uninstalled(content, seconds):
         raise ImportError("no codec here")

@@ -89,6 +89,25 @@ def test_landing_files_are_extracted_once_however_old(spark, odd_dir, tmp_path,
     assert_rows(output("audio_failures").read().select("path"), [("bad/cut.mp3",)])
 
 
+def test_stream_and_batch_agree_on_hidden_and_empty_files(
+    spark, odd_dir, tmp_path, out_dir, output
+):
+    [content] = [
+        row["content"] for row in read_rows(odd_dir, "audio_files") if row["path"] == "31.mp3"
+    ]
+    root, paths = tmp_path / "music", ["1.mp3", "_2.mp3", ".3.mp3", "_in/4.mp3"]
+    for path in paths:
+        write_file(root / path, content)
+    write_file(root / "5.mp3", b"")
+    streamed = stream_audio_features(spark, "unused", out_dir, audio_root=str(root))
+    assert {row.path for row in streamed.collect()} == set(paths)
+    assert_rows(output("audio_failures").read().select("path", "reason"), [("5.mp3", "empty")])
+    for path in ("1.mp3", "5.mp3"):
+        write_file(root / path, content, written_at=1_000_000)
+    streamed = stream_audio_features(spark, "unused", out_dir, audio_root=str(root))
+    assert_rows(streamed, extraction.extract_audio_features(spark, "unused", audio_root=str(root)))
+
+
 def test_export_files_read_like_the_table(spark, odd_dir, tmp_path, out_dir, output):
     folder = csv_folder(tmp_path, odd_dir, "export")
     parsed = feature_store.read_features_csv(spark, "unused", out_dir, csv_dir=folder)
@@ -107,7 +126,8 @@ def test_batch_files_append_without_rewriting_and_once_per_load(
     for _ in range(2):
         store = feature_store.append_batch_csv(spark, odd_dir, out_dir, **options)
     expected = f"SELECT * EXCLUDE (line_id) FROM ({feature_store_sql.APPENDED_STORE})"
-    assert_matches_sql(store.drop("line_id"), odd_dir, expected)
+    old_id = "IF(line_id IS NULL, doc_id, NULL) AS doc_id"
+    assert_matches_sql(store.selectExpr(old_id, "track_id", "audio_features"), odd_dir, expected)
     assert output("feature_docs").read_part("monday").where("line_id IS NULL").isEmpty()
 
 

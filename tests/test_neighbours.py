@@ -11,7 +11,7 @@ from hypothesis.extra.numpy import arrays
 from tests.support import direct
 from tests.support.compare import assert_matches_sql, assert_rows, in_each, sql_rows
 from tonegrove.kernels.cells import cells_within, grow_tree
-from tonegrove.operators import neighbours
+from tonegrove.operators import cell_index, neighbours
 from tonegrove.plans import listener_recommendations, track_recommendations
 from tonegrove.plans.inputs_sql import LISTENERS, SONG_TRACK
 from tonegrove.plans.track_recommendations_sql import CLOSEST_CLUSTER_MATES, RECALL_BY_PROBES
@@ -19,10 +19,12 @@ from tonegrove.plans.track_recommendations_sql import CLOSEST_CLUSTER_MATES, REC
 
 @pytest.fixture
 def tiny_cells(monkeypatch):
-    """Cut even a small catalog into many cells, shards and lanes."""
-    sizes = {"CELL_TRACKS": 24, "DRAWS_PER_CELL": 4, "TILE_TRACKS": 20, "TILE_QUERIES": 16}
+    """Cut even a small catalog into several levels of cells, and those into shards and lanes."""
+    sizes = {"CELL_TRACKS": 24, "DRAWS_PER_CELL": 4, "CELLS_PER_TREE": 8, "LANE_ROWS": 100}
     for name, size in sizes.items():
-        monkeypatch.setattr(neighbours, name, size)
+        monkeypatch.setattr(cell_index, name, size)
+    monkeypatch.setattr(neighbours, "TILE_TRACKS", 20)
+    monkeypatch.setattr(neighbours, "TILE_QUERIES", 16)
 
 
 def track_queries(data_dir):
@@ -105,6 +107,38 @@ def test_ties_on_a_grid_go_to_the_lowest_id(spark, tiny_cells):
     assert_rows(neighbours.similar_tracks(tracks, tracks, 4), expected)
 
 
+def test_cells_stay_small_although_the_first_sample_is_tiny(spark, monkeypatch):
+    monkeypatch.setattr(cell_index, "CELL_TRACKS", 128)
+    monkeypatch.setattr(cell_index, "CELLS_PER_TREE", 8)
+    vector = "array(rand(1), rand(2), randn(3)) AS scaled"
+    points = spark.range(40_000).selectExpr("id AS track_id", vector, "0 AS zone")
+    index = cell_index.CellIndex.grow(points, 1)
+    sizes = [row[1] for row in index.locate(points).groupBy("cell").count().collect()]
+    assert len(index.levels) == 2 and sum(sizes) == 40_000 and max(sizes) < 3 * 128
+
+
+def test_the_owners_of_a_hit_track_are_spread_over_tiles(spark, monkeypatch):
+    largest, per_tile = [], neighbours._per_tile
+
+    def measured(tiles, *rest):
+        largest.append(
+            max(row[3] for row in tiles.groupBy("cell", "shard", "lane").count().collect())
+        )
+        return per_tile(tiles, *rest)
+
+    monkeypatch.setattr(neighbours, "_per_tile", measured)
+    monkeypatch.setattr(neighbours, "TILE_QUERIES", 1000)
+    monkeypatch.setattr(cell_index, "CELL_TRACKS", 64)
+    tracks = spark.range(3000).selectExpr("id AS track_id", "array(rand(1), rand(20)) AS scaled")
+    queries = spark.range(20_000).selectExpr(
+        "id AS query_id", "array(rand(40), rand(60)) AS scaled"
+    )
+    barred = queries.selectExpr("query_id", "7L AS track_id")
+    found = neighbours.nearest_tracks(queries, tracks, 1, barred).collect()
+    assert len(found) == 20_000 and all(row.track_id != 7 for row in found)
+    assert max(largest) < 1500
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(arrays(float, (40, 3), elements=st.floats(-4, 4, width=16)), st.floats(0, 9))
 def test_a_radius_reaches_the_cell_of_every_point_inside_it(points, sq_radius):

@@ -11,8 +11,8 @@ from tests.support.failures import stopped_at
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 from tonegrove.functions.feature_text import restore_feature_text
-from tonegrove.operators import blocks, reduction
-from tonegrove.plans import archive, feature_tables
+from tonegrove.operators import audio, blocks, reduction
+from tonegrove.plans import archive, feature_tables, resumable
 from tonegrove.plans.end_to_end import audio_to_recommendations
 from tonegrove.plans.inputs_sql import LISTENERS, SONG_TRACK
 from tonegrove.sources.feature_csv import batch_table
@@ -127,6 +127,27 @@ def test_a_stopped_batch_build_loses_and_doubles_nothing(spark, sample_dir, out_
     assert_rows(output("audio_failures").read().select("path"), failed)
 
 
+def test_a_restart_decodes_no_committed_file_and_shuffles_no_audio(
+    spark, sample_dir, out_dir, output, monkeypatch, nothing_small
+):
+    extract, n_files = audio.feature_vectors, []
+
+    def watched(files, analysis):
+        plan = files._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
+        n_files.append(files.count())
+        return extract(files, analysis)
+
+    monkeypatch.setattr(audio, "feature_vectors", watched)
+    monkeypatch.setattr(resumable, "FILES_PER_STEP", 100)
+    monkeypatch.setattr(resumable, "spread", lambda scan, key: scan)
+    with stopped_at("extractions", write=2, after=True):
+        feature_tables.build_feature_table(spark, sample_dir, out_dir, batch_size=73)
+    scores = feature_tables.build_feature_table(spark, sample_dir, out_dir, batch_size=73)
+    assert n_files == [100, 100, len(direct.clips(sample_dir)) - 200]
+    assert_rows(scores, batch_score_rows(extracted(sample_dir), 73), 1e-7)
+
+
 def test_new_files_form_further_batches(spark, odd_dir, tmp_path, out_dir):
     early = [file for file in odd_tables()["audio_files"] if file[0].startswith("corpus/")]
     early_dir = write_tables(tmp_path, {"audio_files": early})

@@ -1,6 +1,7 @@
 """Each job against the SQL statement of its result, on realistic, odd, one-row and empty tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import check_against_sql
 from tonegrove.plans import (
@@ -30,6 +31,8 @@ from tonegrove.streaming import (
     catalog_sql,
     listeners,
     listeners_sql,
+    service,
+    service_sql,
 )
 
 STATEMENTS = {
@@ -44,7 +47,6 @@ STATEMENTS = {
     feature_store.export_documents_csv: feature_store_sql.EXPORTED_DOCUMENTS,
     feature_store.append_features_csv: feature_store_sql.BATCH_RECORDS,
     feature_store.read_features_csv: feature_store_sql.EXPORT_LINES,
-    feature_store.append_batch_csv: feature_store_sql.APPENDED_STORE,
     feature_store.upsert_feature_store: feature_store_sql.MERGED_STORE,
     training.minmax_scale: training_sql.UNIT_SCALED,
     training.kmeans_reproducible: training_sql.REPRODUCIBLE_CLUSTERS,
@@ -71,6 +73,12 @@ STATEMENTS = {
     listener_recommendations.train_and_recommend_listeners: (
         listener_recommendations_sql.RETRAINED_RECOMMENDATIONS
     ),
+    listener_recommendations.answer_listener_requests: (
+        listener_recommendations_sql.ANSWERED_PAGE_REQUESTS
+    ),
+    listener_recommendations.recommend_in_document_store: (
+        listener_recommendations_sql.DOCUMENTS_WITH_RECOMMENDATIONS
+    ),
     listener_recommendations.recommendation_coverage: (
         listener_recommendations_sql.RECOMMENDATION_COVERAGE
     ),
@@ -98,6 +106,7 @@ STATEMENTS = {
     listeners.stream_recommendations: listeners_sql.LIVE_RECOMMENDATIONS,
     listeners.stream_libraries: listeners_sql.SONG_COPIES,
     catalog.stream_catalog_updates: catalog_sql.SIZED_CLUSTER_LISTS,
+    service.run_listener_service: service_sql.SERVED_LISTENER_FIELDS,
 }
 
 
@@ -106,3 +115,16 @@ def test_result_matches_its_sql(spark, data_dirs, scalable_plans, job):
     # The feature store jobs only move values about, so they must keep every digit.
     tolerance = 0.0 if job.__module__ == feature_store.__name__ else 1e-9
     check_against_sql(spark, data_dirs, job, STATEMENTS[job], tolerance)
+
+
+def test_appended_documents_match_their_sql_and_get_the_youngest_ids(
+    spark, data_dirs, scalable_plans
+):
+    def without_new_ids(spark, data_dir):
+        store = feature_store.append_batch_csv(spark, data_dir)
+        rows = sorted(store.select("doc_id", "line_id").collect())
+        is_new = [row.line_id is not None for row in rows]
+        assert is_new == sorted(is_new) and len({row.doc_id for row in rows}) == len(rows)
+        return store.withColumn("doc_id", F.expr("IF(line_id IS NULL, doc_id, NULL)"))
+
+    check_against_sql(spark, data_dirs, without_new_ids, feature_store_sql.APPENDED_STORE, 0.0)

@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
@@ -20,7 +22,7 @@ from tests.support.odd_tables import SHARED, START, empty_tables, odd_tables
 from tests.support.tables import deliver, write_tables
 from tests.test_results_match_sql import STATEMENTS
 from tonegrove.sources.topics import Topic
-from tonegrove.streaming import activity, catalog, listeners, runner
+from tonegrove.streaming import activity, catalog, listeners, runner, service
 
 # Per job: the table that it streams, and the output at which it is stopped. Where a micro-batch
 # has several outputs the job stops without that one; where it has one, it stops right after it.
@@ -33,8 +35,9 @@ STOPS = {
     listeners.stream_signups: ("signups", "invalid_signups", False),
     listeners.consume_play_stream: ("play_messages", "rejected_messages", False),
     listeners.stream_recommendations: ("play_messages", "listeners", False),
-    listeners.stream_libraries: ("library_actions", "library_counts", True),
+    listeners.stream_libraries: ("library_actions", "libraries", True),
     catalog.stream_catalog_updates: ("feature_docs", "cluster_lists", False),
+    service.run_listener_service: ("library_actions", "rejected_messages", False),
 }
 
 
@@ -153,6 +156,22 @@ def test_records_are_mapped_to_and_from_the_kafka_columns(spark, odd_dir, tmp_pa
             for offset, record in enumerate(records):
                 yield *record, 4, offset, datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
 
+    class Subscription(DataSourceStreamReader):
+        def __init__(self, broker):
+            self.broker = broker
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def latestOffset(self):
+            return {"next": len(list(self.broker.read(None)))}
+
+        def partitions(self, start, end):
+            return [InputPartition(slice(start["next"], end["next"]))]
+
+        def read(self, partition):
+            yield from list(self.broker.read(None))[partition.value]
+
     class Kafka(DataSource):
         @classmethod
         def name(cls):
@@ -168,9 +187,16 @@ def test_records_are_mapped_to_and_from_the_kafka_columns(spark, odd_dir, tmp_pa
         def reader(self, schema):
             return Broker(Path(self.options["kafka.bootstrap.servers"], self.options["subscribe"]))
 
+        def streamReader(self, schema):
+            assert self.options["startingOffsets"] == "earliest"
+            assert int(self.options["maxOffsetsPerTrigger"]) > 0
+            return Subscription(self.reader(schema))
+
     spark.dataSource.register(Kafka)
     topic = Topic("plays", "made_up_broker", {"kafka.bootstrap.servers": str(tmp_path)})
     published = activity.publish_activity(spark, odd_dir, sink=topic)
     assert_matches_sql(published, odd_dir, STATEMENTS[activity.publish_activity])
     origins = topic.read(spark).select("msg_partition", "sent_at").distinct()
     assert_rows(origins, [(4, datetime(2024, 3, 10, 2, 30))])
+    served = service.run_listener_service(spark, odd_dir, topic=topic)
+    assert_matches_sql(served, odd_dir, STATEMENTS[service.run_listener_service])

@@ -71,6 +71,28 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(opened, rows):
     assert len(opened("key").folders()) == 1
 
 
+def test_a_lookup_reads_about_as_much_of_a_table_ten_times_as_large(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(file_system.getBytesRead() for file_system in statistics)
+
+    def lookup_cost(n_rows):
+        # Vectored reads bypass the file system's counters.
+        options = {"parquet.hadoop.vectored.io.enabled": "false"}
+        table = Table(spark, f"{tmp_path}/{n_rows}", key=["email"], options=options)
+        rows = spark.range(n_rows).selectExpr("id", "md5(string(id)) AS email", "uuid() AS value")
+        table.replace_sorted(rows)
+        before = bytes_read()
+        assert len(table.read_matching(rows.where("id < 12").select("email")).collect()) == 12
+        return bytes_read() - before
+
+    assert lookup_cost(1_000_000) < 2 * lookup_cost(100_000)
+
+
+def test_a_job_that_only_reads_needs_no_shared_folder():
+    assert not Workspace(None, "anywhere").in_place
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark, rows):
     folder = shared_folder(spark)
     assert Workspace(spark, "anywhere").out_dir.startswith(f"{folder}/")

@@ -23,14 +23,16 @@ from tonegrove.plans import (
     listener_recommendations,
     listener_store,
     model_reports,
+    onboarding,
     play_history,
     track_recommendations,
     training,
 )
 from tonegrove.session import build_session
+from tonegrove.sources.documents import Collection
 from tonegrove.sources.topics import Topic
 from tonegrove.sources.workspace import Workspace
-from tonegrove.streaming import activity, catalog, listeners
+from tonegrove.streaming import activity, catalog, listeners, service
 
 _JOB_MODULES = (
     corpus,
@@ -44,10 +46,12 @@ _JOB_MODULES = (
     listener_recommendations,
     play_history,
     listener_store,
+    onboarding,
     end_to_end,
     activity,
     listeners,
     catalog,
+    service,
 )
 
 # A job is a public function that starts with a session and a data folder.
@@ -76,6 +80,8 @@ def _value(option: inspect.Parameter, text: str) -> Any:
             return DECODERS[text]
         case "Topic":
             return Topic(**json.loads(text)) if text.startswith("{") else Topic(text)
+        case "Collection":
+            return Collection(**json.loads(text))
         case "Analysis":
             sizes = json.loads(text)
             return Analysis(decoder=DECODERS[sizes.pop("decoder", "wave")], **sizes)

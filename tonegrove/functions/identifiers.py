@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import time
 from typing import Literal
 
 from pyspark.sql import Column
@@ -77,9 +79,16 @@ def track_filename(track_id: Column | str, width: int = 6) -> Column:
     return F.format_string(f"%0{max(width, 1)}d{AUDIO_SUFFIX}", track_id)
 
 
-def new_document_id(serial: Column | str) -> Column:
-    """A 24-digit hex id: the current second, so that lower ids are older, then a 64-bit serial."""
-    return F.format_string("%08x%016x", F.unix_seconds(F.current_timestamp()), serial)
+def new_document_id(serial: Column | str, after: str | None = None) -> Column:
+    """A 24-digit hex id: the current second, so that lower ids are older, then a 64-bit serial.
+
+    Whatever the clock says, it is higher as text than the id `after`, which it may have to extend.
+    """
+    start = f"{int(time.time()):08x}"
+    if after and after >= start:
+        can_count_on = re.match("(?!f{8})[0-9a-f]{8}", after)
+        start = f"{int(after[:8], 16) + 1:08x}" if can_count_on else after
+    return F.concat(F.lit(start), F.format_string("%016x", serial))
 
 
 def in_sample(track_id: Column | str, fraction: float, seed: int) -> Column:

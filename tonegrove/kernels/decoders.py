@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import struct
 from collections.abc import Callable
+from functools import wraps
+from importlib.util import find_spec
 
 import numpy as np
 
@@ -48,3 +50,18 @@ def decode_compressed(content: bytes, seconds: float) -> tuple[np.ndarray, int]:
         raise ImportError("decode_compressed needs the soundfile package on executors.") from error
     with soundfile.SoundFile(io.BytesIO(content)) as sound:
         return sound.read(int(seconds * sound.samplerate), always_2d=True), sound.samplerate
+
+
+def installed_decoder() -> Decoder | None:
+    """The decoder for compressed content, if the package that it needs is installed."""
+    return decode_compressed if find_spec("soundfile") else None
+
+
+def by_container(other: Decoder) -> Decoder:
+    """A decoder that reads RIFF/WAVE content itself and hands all other content to `other`."""
+
+    @wraps(other)
+    def decode(content: bytes, seconds: float) -> tuple[np.ndarray, int]:
+        return (decode_wave if content[8:12] == b"WAVE" else other)(content, seconds)
+
+    return decode

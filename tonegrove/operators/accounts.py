@@ -122,6 +122,18 @@ def apply_genre_changes(documents: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.withColumns(changed).select(*documents.columns)
 
 
+def field_values(records: DataFrame) -> DataFrame:
+    """The listeners of a dump as one row per `email`, `field` and `pos`, with its `value`."""
+    fields = """explode(map(
+        'name', array(name), 'birthday', array(birthday), 'music', music, 'genres', genres,
+        'recommendations', recommendations)) AS (field, entries)"""
+    firsts = current_listeners(records.where("music_from IS NULL"))
+    further = records.where("music_from > 0").selectExpr("email", "music_from", "'music'", "music")
+    lists = firsts.selectExpr("email", "0L AS start", fields).union(further)
+    values = lists.selectExpr("email", "field", "start", "posexplode(entries) AS (pos, value)")
+    return values.selectExpr("email", "field", "start + pos AS pos", "value")
+
+
 def profiles(documents: DataFrame, activity: DataFrame) -> DataFrame:
     """Name and birthday of the listeners whose email occurs in `activity`."""
     active = activity.where(signed_in("email")).select("email").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegrove.defaults import CATALOG_WIDTH
-from tonegrove.functions.identifiers import track_number
+from tonegrove.functions.identifiers import new_document_id, track_number
 from tonegrove.functions.vectors import all_finite, is_usable
 from tonegrove.models import ClusterModel
 from tonegrove.operators.clustering import apply_model
@@ -61,16 +61,29 @@ def audit_documents(documents: DataFrame, width: int = CATALOG_WIDTH) -> DataFra
     return audited.withColumn("status", F.coalesce(document_fault(width), verdict))
 
 
+def with_new_ids(documents: DataFrame, serial: Column | str, store: DataFrame) -> DataFrame:
+    """Give documents a `doc_id` from a unique `serial` that is younger than all in `store`."""
+    youngest = store.agg(F.max("doc_id")).first()[0]
+    return documents.withColumn("doc_id", new_document_id(serial, youngest))
+
+
 def merge_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert usable `changes` into the catalog. A track's highest `line_id` wins."""
+    """Upsert usable `changes`, which bring a `doc_id`, into the catalog's documents.
+
+    A track's highest `line_id` wins, and is its `change`. A stored document keeps its id, its
+    origin and its `spelling` of the track id.
+    """
     latest = first_per_group(changes, ["track_id"], [F.desc("line_id")])
-    incoming = latest.selectExpr("track_id", "line_id", "audio_features AS incoming")
-    return catalog.join(incoming, "track_id", "full").selectExpr(
+    return catalog.alias("stored").join(latest.alias("incoming"), "track_id", "full").selectExpr(
         "track_id",
-        """CASE WHEN line_id IS NULL THEN 'kept'
-                WHEN audio_features IS NULL THEN 'inserted'
+        """CASE WHEN incoming.doc_id IS NULL THEN 'kept'
+                WHEN stored.doc_id IS NULL THEN 'inserted'
                 ELSE 'updated' END AS outcome""",
-        "doc_id",
-        "line_id",
-        "coalesce(incoming, audio_features) AS audio_features",
+        "incoming.line_id AS change",
+        "coalesce(stored.doc_id, incoming.doc_id) AS doc_id",
+        "coalesce(incoming.audio_features, stored.audio_features) AS audio_features",
+        "coalesce(incoming.line_id, stored.line_id) AS line_id",
+        "stored.spelling",
+        "stored.path",
+        "stored.batch_id",
     )

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegrove.functions.identifiers import is_audio_path, track_id_from_path, without_leading_zeros
-from tonegrove.runtime import materialize
-from tonegrove.skew import fits_broadcast, join_lookup
 
 
 def audio_tracks(files: DataFrame) -> DataFrame:
@@ -26,22 +24,6 @@ def folder_entries(paths: DataFrame) -> DataFrame:
     )
 
 
-def skip_done(files: DataFrame, done: DataFrame) -> DataFrame:
-    """The files that match no row of `done`, whose one column is `path` or `track_id`.
-
-    The choice is made on paths alone. Whichever of the two sets of paths is small enough is then
-    broadcast, so audio is shuffled only if both are large, and then by its unique path.
-    """
-    flags = done.distinct().withColumn("is_done", F.lit(True))
-    marked = materialize(join_lookup(files.select("path", "track_id"), flags, done.columns, "left"))
-    finished = marked.where("is_done").select("path")
-    if fits_broadcast(finished):
-        return files.join(F.broadcast(finished), "path", "left_anti")
-    pending = marked.where("is_done IS NULL").select("path")
-    wanted = F.broadcast(pending) if fits_broadcast(pending) else pending
-    return files.join(wanted, "path", "left_semi")
-
-
 def reconcile(tracks: DataFrame, documents: DataFrame) -> DataFrame:
     """Per track id, padded or not: its files, its documents and which of them it lacks."""
     files = tracks.selectExpr("track_id", "true AS is_file")

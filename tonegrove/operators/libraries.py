@@ -14,6 +14,9 @@ from tonegrove.functions.identifiers import parse_song_id, song_style
 from tonegrove.operators.accounts import current_listeners
 from tonegrove.skew import join_lookup, number_rows
 
+# The most entries that one record of a dump holds.
+ENTRIES_PER_RECORD = 10_000
+
 
 def stored_entries(documents: DataFrame) -> DataFrame:
     """Each listener's `music` as entries, with its order, repeats and nulls."""
@@ -23,6 +26,22 @@ def stored_entries(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_music(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """The inverse of `stored_entries`: documents whose `music` is the listener's library.
+
+    No library is gathered in one array. A long one goes on in further records of its document,
+    which have only `doc_id`, `email`, `music` and the position `music_from` at which that starts.
+    """
+    start = F.expr(f"pos - pos % {ENTRIES_PER_RECORD} AS music_from")
+    songs = F.sort_array(F.collect_list(F.struct("pos", "song")))["song"].alias("songs")
+    owners = documents.groupBy("email").agg(F.min("doc_id").alias("doc_id"))
+    pieces = entries.groupBy("email", start).agg(songs).join(owners, "email")
+    firsts = documents.join(pieces.where("music_from = 0"), ["email", "doc_id"], "left")
+    firsts = firsts.withColumn("music", F.coalesce("songs", "music")).select(*documents.columns)
+    further = pieces.where("music_from > 0").withColumnRenamed("songs", "music")
+    return firsts.unionByName(further, allowMissingColumns=True)
+
+
 def usable_actions(actions: DataFrame, *kinds: str) -> DataFrame:
     """The signed-in actions of the given kinds that have a song. Repeated rows remain."""
     return actions.where(F.col("kind").isin(*kinds) & signed_in("email")).where("song IS NOT NULL")
@@ -60,14 +79,23 @@ def new_entries(entries: DataFrame, actions: DataFrame, documents: DataFrame) ->
         .where("NOT held")
         .selectExpr("email", "song", "seq", "'add' AS origin")
     )
-    lengths = (
-        documents.selectExpr("email", "0L AS length")
-        .unionByName(entries.selectExpr("email", "pos + 1 AS length"))
-        .groupBy("email")
-        .agg(F.max("length").alias("length"))
-    )
-    known = join_lookup(plays.unionByName(additions), lengths, ["email"], source=actions)
-    numbered = number_rows(known, ["email"], ["seq", "song"])
+    return at_the_end(plays.unionByName(additions), lengths(entries, documents), actions)
+
+
+def lengths(entries: DataFrame, documents: DataFrame | None = None) -> DataFrame:
+    """The `length` of each library; with `documents`, also of the listeners who have none."""
+    ends = entries.selectExpr("email", "pos + 1 AS length")
+    ends = ends if documents is None else ends.union(documents.selectExpr("email", "0L"))
+    return ends.groupBy("email").agg(F.max("length").alias("length"))
+
+
+def at_the_end(added: DataFrame, known: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Give entries their `pos` after the `length` of their library; drop those of unknown emails.
+
+    `source` is a cheaper table that `added` derives from, in which to look for frequent emails.
+    """
+    placed = join_lookup(added, known, ["email"], source=source)
+    numbered = number_rows(placed, ["email"], ["seq", "song"])
     return numbered.selectExpr("email", "length + pos AS pos", "song", "origin", "seq")
 
 
@@ -91,38 +119,36 @@ def describe_songs(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def stored_counts(entries: DataFrame) -> DataFrame:
-    """The starting state for `merge_counts`: how often each listener holds each song."""
-    counted = entries.where("song IS NOT NULL").groupBy("email", "song").count()
-    return counted.selectExpr("email", "song", "count AS n_stored", "0L AS n_added")
+def merge_actions(held: DataFrame, actions: DataFrame) -> DataFrame:
+    """The entries that `actions`, which may be late or repeated, add or correct.
 
-
-def action_counts(actions: DataFrame) -> DataFrame:
-    """Per email and song: its additions, and the lowest seq of each kind of action."""
-    return actions.groupBy("email", "song").agg(
-        F.expr("0L AS n_stored"),
-        F.expr("count_if(kind = 'add') AS n_added"),
-        F.expr("min(IF(kind = 'add', seq, NULL)) AS first_add"),
-        F.expr("min(IF(kind = 'play', seq, NULL)) AS first_play"),
+    `held` are the entries with the actions' songs. A new entry has no `pos` yet. An earlier play
+    takes over the entry of a later one. So does an earlier addition, after which that play would
+    have found its song present. Each song thus gets the copies that seq order would give it.
+    """
+    song = ["email", "song"]
+    applied = held.where("origin = 'add'").select(*song, "seq")
+    additions = actions.where("kind = 'add'").select(*song, "seq").subtract(applied)
+    events = (
+        held.select(*song, "seq", "origin", "pos")
+        .union(additions.selectExpr("*", "'new_add'", "NULL"))
+        .union(actions.where("kind = 'play'").selectExpr(*song, "seq", "'new_play'", "NULL"))
     )
-
-
-def merge_counts(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Combine two sets of counts. Sums and minima give the same result in any order."""
-    return (
-        earlier.unionByName(later)
-        .groupBy("email", "song")
-        .agg(
-            F.expr("sum(n_stored) AS n_stored"),
-            F.expr("sum(n_added) AS n_added"),
-            F.expr("min(first_add) AS first_add"),
-            F.expr("min(first_play) AS first_play"),
-        )
+    firsts = events.groupBy(*song).agg(
+        F.min("seq").alias("seq"),
+        F.min_by("origin", F.struct("seq", F.col("origin").startswith("new"))).alias("origin"),
+        F.min(F.when(F.col("origin") == "play", F.col("pos"))).alias("pos"),
+        F.bool_or(F.isnull("seq")).alias("was_stored"),
     )
-
-
-def copies_held(counts: DataFrame) -> DataFrame:
-    """Each song's `copies` after all counted actions, and the `first_seq` that brought it in."""
-    first_seq = "IF(n_stored = 0, least(first_add, first_play), NULL)"
-    copies = f"n_stored + n_added + IF({first_seq} = first_play, 1, 0) AS copies"
-    return counts.selectExpr("email", "song", copies, f"{first_seq} AS first_seq")
+    is_change = "origin = 'new_play' OR (origin = 'new_add' AND pos IS NOT NULL)"
+    firsts = firsts.where(f"NOT was_stored AND ({is_change})")
+    firsts = firsts.selectExpr(*song, "seq", "replace(origin, 'new_') AS origin", "pos")
+    others = additions.join(firsts, [*song, "seq"], "left_anti")
+    return firsts.union(others.selectExpr("*", "'add'", "NULL"))
+
+
+def copies_held(entries: DataFrame) -> DataFrame:
+    """Each song's `copies` in a library, and the `first_seq` that brought it in, if one did."""
+    first_seq = F.expr("IF(bool_or(seq IS NULL), NULL, min(seq)) AS first_seq")
+    songs = entries.where("song IS NOT NULL").groupBy("email", "song")
+    return songs.agg(F.count("*").alias("copies"), first_seq)

@@ -19,22 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonegrove.kernels.arrays import to_matrix
-from tonegrove.kernels.cells import (
-    CellTree,
-    cells_within,
-    closest_points,
-    enclosing_radii,
-    grow_tree,
-)
+from tonegrove.kernels.cells import closest_points, enclosing_radii
+from tonegrove.operators.cell_index import CellIndex
 from tonegrove.runtime import materialize
 from tonegrove.skew import join_lookup, top_per_group
 
-# The cuts between cells come from a sample of at most MAX_CELLS * DRAWS_PER_CELL vectors.
-CELL_TRACKS = 2048
-DRAWS_PER_CELL = 32
-MAX_CELLS = 32_768
-
-# The most tracks and queries that meet in one task. A fuller cell is split into several tiles.
+# The most tracks, and the most queries and barred pairs, that meet in one task. A fuller cell is
+# split into several tiles.
 TILE_TRACKS = 16_384
 TILE_QUERIES = 16_384
 
@@ -93,10 +84,9 @@ def _contenders(
 
     points = tracks.select("track_id", "scaled", zone)
     points = materialize(_without_spare_copies(points, n, barred))
-    tree = _cell_tree(points, n_zones)
+    index = CellIndex.grow(points, n_zones)
     asking = queries.select("query_id", "scaled", zone)
-    placed = points.unionByName(asking, allowMissingColumns=True)
-    placed = materialize(placed.withColumn("cell", _own_cell(tree)))
+    placed = materialize(index.locate(points.unionByName(asking, allowMissingColumns=True)))
     if barred is not None:
         cells = placed.where("query_id IS NULL").select("track_id", "cell")
         bars = materialize(join_lookup(barred.select("query_id", "track_id"), cells, ["track_id"]))
@@ -107,9 +97,7 @@ def _contenders(
         radii = np.full(len(vectors), np.inf)
         if len(stored):
             radii = enclosing_radii(vectors, to_matrix(stored["scaled"]), pairs, n)
-        rows, cells = cells_within(tree, vectors, asked["zone"].to_numpy(), radii * reach**2)
-        starts = rows.searchsorted(np.arange(len(vectors) + 1)).astype(np.int32)
-        return [asked["query_id"], asked["scaled"], radii, pa.ListArray.from_arrays(starts, cells)]
+        return [asked["query_id"], asked["scaled"], asked["zone"], radii]
 
     def search(asked: pa.Table, stored: pa.Table, pairs: np.ndarray) -> list:
         if not len(stored):
@@ -120,10 +108,10 @@ def _contenders(
         return [asked["query_id"].take(rows), stored["track_id"].take(hits), distances]
 
     # Any subset of a cell gives a safe radius, so one shard of it is enough for the first pass.
-    routes_schema = f"{id_field}, scaled array<double>, sq_radius double, cells array<int>"
-    routes = materialize(_per_tile(_tiles(placed).where("shard = 0"), route, routes_schema))
-    visits = routes.selectExpr("query_id", "scaled", "sq_radius", "explode(cells) AS cell")
-    meeting = placed.where("track_id IS NOT NULL").drop("zone").unionByName(visits, True)
+    routes_schema = f"{id_field}, scaled array<double>, zone int, sq_radius double"
+    routes = _per_tile(_tiles(placed).where("shard = 0"), route, routes_schema)
+    visits = materialize(index.reach(routes.withColumn("sq_reach", F.col("sq_radius") * reach**2)))
+    meeting = placed.where("track_id IS NOT NULL").unionByName(visits, True).drop("zone")
     return _per_tile(_tiles(meeting), search, f"{id_field}, track_id bigint, sq_distance double")
 
 
@@ -141,36 +129,16 @@ def _without_spare_copies(points: DataFrame, n: int, barred: DataFrame | None) -
     return top_per_group(points, ["zone", "scaled"], ["track_id"], needed).drop("rank")
 
 
-def _cell_tree(points: DataFrame, n_zones: int) -> CellTree:
-    n_points = max(points.count(), 1)
-    fraction = min(1.0, DRAWS_PER_CELL / CELL_TRACKS, MAX_CELLS * DRAWS_PER_CELL / n_points)
-    drawn = points.where(F.pmod(F.xxhash64("track_id"), F.lit(2**32)) < fraction * 2**32)
-    sample = drawn.toArrow().sort_by("track_id")
-    vectors = to_matrix(sample["scaled"]) if len(sample) else np.empty((0, 0))
-    zones = sample["zone"].to_numpy()
-    return grow_tree([vectors[zones == zone] for zone in range(n_zones)], DRAWS_PER_CELL)
-
-
-def _own_cell(tree: CellTree) -> Column:
-    @F.arrow_udf("int")
-    def own_cell(vectors: pa.Array, zones: pa.Array) -> pa.Array:
-        no_radius = np.full(len(vectors), -np.inf)
-        _, cells = cells_within(tree, to_matrix(vectors), zones.to_numpy(), no_radius)
-        return pa.array(cells)
-
-    return own_cell("scaled", "zone")
-
-
 def _tiles(rows: DataFrame) -> DataFrame:
     """Split each cell's tracks into shards and its queries into lanes.
 
     A track has no `query_id` and joins every lane, a query has no `track_id` and joins every
-    shard, and a barred pair goes to the one tile where the two meet. The broadcast table has one
-    row per cell, and the sample bounds the number of cells.
+    shard, and a barred pair goes to the one tile where the two meet. Barred pairs count like
+    queries, so the owners of a hit track are spread over lanes too.
     """
     loads = rows.groupBy("cell").agg(
         F.expr(f"int(count_if(query_id IS NULL) DIV {TILE_TRACKS}) + 1 AS shards"),
-        F.expr(f"int(count_if(track_id IS NULL) DIV {TILE_QUERIES}) + 1 AS lanes"),
+        F.expr(f"int(count(query_id) DIV {TILE_QUERIES}) + 1 AS lanes"),
     )
 
     def share(member: str, parts: str) -> Column:
@@ -178,7 +146,8 @@ def _tiles(rows: DataFrame) -> DataFrame:
         return F.expr(f"explode(IF({member} IS NULL, sequence(0, {parts} - 1), {one}))")
 
     return (
-        rows.join(F.broadcast(loads), "cell")
+        join_lookup(rows, loads.where("shards > 1 OR lanes > 1"), ["cell"], "left")
+        .fillna(1, ["shards", "lanes"])
         .withColumn("shard", share("track_id", "shards"))
         .withColumn("lane", share("query_id", "lanes"))
         .drop("shards", "lanes")

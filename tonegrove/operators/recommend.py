@@ -62,8 +62,12 @@ def recommend_for_seeds(seeds: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def recommend_for_every_track(clustered: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """The list of every track as a seed. The seed itself is not left out."""
+    """The list of every track as a seed. The seed itself is not left out.
+
+    Each partition is in the order of the seeds, so a written copy can be searched by page.
+    """
     seeds = clustered.selectExpr("track_id AS seed_id", "cluster_id")
+    seeds = seeds.sortWithinPartitions("seed_id")
     recommended = recommend_for_seeds(seeds, cluster_lists(clustered, n))
     return recommended.select("seed_id", "rank", "cluster_id", "track_id")
 
@@ -126,16 +130,58 @@ def recommend_from_libraries(
     return unowned(seeded_lists(owned, clustered, cluster_lists(clustered, n)))
 
 
-def with_recommended_files(
-    listeners: DataFrame, songs: DataFrame, clustered: DataFrame, lists: DataFrame
-) -> DataFrame:
-    """Set each listener's `recommendations` to file names, given the `songs` that they own.
+def library_summaries(songs: DataFrame, clustered: DataFrame, lists: DataFrame) -> DataFrame:
+    """All that decides an email's recommendations, in one short row however many `songs` it has.
+
+    These are the `cluster_ids` in which it owns tracks, and the `listed_ids` that it owns.
+    """
+    owned = with_clusters(named_tracks(songs).select("email", "track_id"), clustered)
+    on_list = "IF(array_contains(track_ids, track_id), track_id, NULL)"
+    figures = "collect_set(cluster_id) AS cluster_ids", f"collect_set({on_list}) AS listed_ids"
+    return owned.join(F.broadcast(lists), "cluster_id").groupBy("email").agg(*map(F.expr, figures))
+
+
+def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The summaries of both sets of songs together."""
+    joined = [
+        F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+        for name in ("cluster_ids", "listed_ids")
+    ]
+    return earlier.unionByName(later).groupBy("email").agg(*joined)
+
+
+def recommend_from_summaries(summaries: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row per email and recommended track."""
+    seeded = summaries.selectExpr(
+        "email", "explode(cluster_ids) cluster_id", "listed_ids owned_ids"
+    )
+    return unowned(seeded.join(F.broadcast(lists), "cluster_id"))
+
+
+def with_recommended_files(listeners: DataFrame, recommended: DataFrame) -> DataFrame:
+    """Set each listener's `recommendations` to the file names of their `recommended` tracks.
 
     A list may be empty, and holds at most the tracks of all cluster lists.
     """
-    owned = named_tracks(songs).select("email", "track_id")
-    track_ids = F.sort_array(F.collect_list("track_id")).alias("track_ids")
-    listed = unowned(seeded_lists(owned, clustered, lists)).groupBy("email").agg(track_ids)
-    files = F.transform(F.coalesce("track_ids", F.array()), lambda track: track_filename(track))
-    joined = listeners.join(listed, "email", "left")
-    return joined.withColumn("recommendations", files).drop("track_ids")
+    listed = recommended.groupBy("email").agg(F.sort_array(F.collect_list("track_id")).alias("ids"))
+    files = F.transform(F.coalesce("ids", F.array()), lambda track: track_filename(track))
+    return listeners.join(listed, "email", "left").withColumn("recommendations", files).drop("ids")
+
+
+def recommendation_spans(gains: DataFrame, clustered: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per email, the `spans` of seq during which each track is recommended, by track id.
+
+    `gains` says `since` which seq an email owns a `track_id`. A track is recommended from the
+    first gain in its cluster `until` it is gained itself, which is null if it never is.
+    """
+    on_list = "IF(array_contains(track_ids, track_id), struct(track_id, since), NULL)"
+    per_cluster = (
+        with_clusters(gains.groupBy("email", "track_id").agg(F.expr("min(since) since")), clustered)
+        .join(F.broadcast(lists), "cluster_id")
+        .groupBy("email", "track_ids")
+        .agg(F.expr("min(since) since"), F.expr(f"map_from_entries(collect_list({on_list})) owned"))
+    )
+    spans = F.expr("transform(track_ids, id -> struct(id AS track_id, since, owned[id] AS until))")
+    return per_cluster.groupBy("email").agg(
+        F.sort_array(F.flatten(F.collect_list(spans))).alias("spans")
+    )

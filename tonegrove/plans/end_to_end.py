@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tonegrove.defaults import LIST_LENGTH, N_CLUSTERS
@@ -14,6 +11,7 @@ from tonegrove.operators import clustering, recommend
 from tonegrove.operators.shapes import fingerprint
 from tonegrove.plans import inputs
 from tonegrove.plans.feature_tables import write_global_features
+from tonegrove.plans.resumable import analysis_digest
 from tonegrove.plans.training import report_scores, store_fit
 from tonegrove.runtime import materialize, together
 from tonegrove.skew import first_per_group
@@ -46,7 +44,7 @@ def audio_to_recommendations(
         documents = store.read()
     else:
         documents = write_global_features(workspace, files, analysis, features_tag)
-    if clusters.is_at(clusters_tag):
+    if clusters.exists() and clusters.tags()[-1].endswith(clusters_tag):
         clustered = clusters.read()
     else:
         catalog = materialize(_catalog(documents))
@@ -67,9 +65,8 @@ def audio_to_recommendations(
 
 
 def _corpus_tag(files: DataFrame, analysis: Analysis) -> str:
-    decoder_name = getattr(analysis.decoder, "__qualname__", type(analysis.decoder).__qualname__)
-    settings = hashlib.sha256(repr(replace(analysis, decoder=decoder_name)).encode()).hexdigest()
-    return f"{fingerprint(files.select('path', 'size_bytes', 'modified_at'))}-{settings[:8]}"
+    listing = files.select("path", "size_bytes", "modified_at")
+    return f"{fingerprint(listing)}-{analysis_digest(analysis)}"
 
 
 def _catalog(documents: DataFrame) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonegrove.defaults import CATALOG_WIDTH
 from tonegrove.functions.vectors import is_usable
-from tonegrove.kernels.decoders import Decoder, decode_wave
+from tonegrove.kernels.decoders import Decoder, by_container, decode_wave, installed_decoder
 from tonegrove.kernels.sound import Analysis
 from tonegrove.operators import audio
-from tonegrove.operators.corpus import skip_done
 from tonegrove.operators.shapes import by_dimension
 from tonegrove.plans import inputs
+from tonegrove.plans.resumable import extract_in_steps
 from tonegrove.runtime import materialize, together
-from tonegrove.skew import first_per_group
+from tonegrove.skew import first_per_group, join_materialized
 from tonegrove.sources.workspace import Workspace
 
 
@@ -26,9 +26,7 @@ def feature_values(vectors: DataFrame) -> DataFrame:
     return by_dimension(vectors, "features", "value").select("path", "dim", "track_id", "value")
 
 
-def write_vectors(workspace: Workspace, files: DataFrame, analysis: Analysis) -> DataFrame:
-    """Extract any table of files into `audio_vectors` and `audio_failures`; return the values."""
-    results = materialize(audio.feature_vectors(files, analysis))
+def _save_results(workspace: Workspace, results: DataFrame) -> DataFrame:
     vectors, _ = workspace.save_all(
         audio_vectors=audio.decoded(results), audio_failures=audio.failures(results)
     )
@@ -135,11 +133,32 @@ def extract_audio_features(
 ) -> DataFrame:
     """Summarise each file as the means over time of its 15 frame measures.
 
-    Writes `audio_vectors` and `audio_failures`. For MP3 content, give `analysis` a decoder such
-    as `decode_compressed`.
+    Writes `audio_vectors` and `audio_failures`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    return write_vectors(workspace, inputs.audio_to_decode(workspace, audio_root), analysis)
+    files = inputs.audio_to_decode(workspace, audio_root)
+    return _save_results(workspace, materialize(audio.feature_vectors(files, analysis)))
+
+
+def extract_compressed_audio_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    audio_root: str | None = None,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Extract the 15 features from a corpus with MP3 or other compressed files, resumably.
+
+    RIFF/WAVE content is decoded here and all other content by `decoder`. By default that is the
+    `soundfile` package; where it is not installed, such files are reported as undecodable.
+    Appends to `extractions`, and writes `audio_vectors` and `audio_failures`.
+    """
+    workspace, job = Workspace(spark, data_dir, out_dir), "extract_compressed_audio_features"
+    decoder = decoder or installed_decoder()
+    analysis = Analysis(decoder=by_container(decoder) if decoder else decode_wave)
+    results = extract_in_steps(workspace, job, lambda files: files, audio_root, analysis)
+    return _save_results(workspace, results)
 
 
 def extract_missing_features(
@@ -153,15 +172,20 @@ def extract_missing_features(
     """Extract one vector for each track that has none yet, from its lowest decodable path.
 
     A track is done if the feature store has a usable document with exactly its id, or if an
-    earlier run has stored its vector. Its files are not decoded. Appends to `audio_vectors` and
-    writes `audio_failures`.
+    earlier run has stored its vector. Its files are not decoded. Appends to `extractions` and
+    `audio_vectors`, and writes `audio_failures`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     vectors = workspace.table("audio_vectors")
     documented = workspace.read("feature_docs").where(is_usable("audio_features", CATALOG_WIDTH))
     done = documented.select("track_id").unionByName(vectors.read().select("track_id"))
-    pending = skip_done(inputs.audio_to_decode(workspace, audio_root), done)
-    results = materialize(audio.feature_vectors(pending, analysis))
+    done = materialize(done.distinct())
+
+    def not_done(files: DataFrame) -> DataFrame:
+        return join_materialized(files, done, ["track_id"], "left_anti")
+
+    job = "extract_missing_features"
+    results = not_done(extract_in_steps(workspace, job, not_done, audio_root, analysis))
     together(
         spark,
         lambda: vectors.append(first_per_group(audio.decoded(results), ["track_id"], ["path"])),

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegrove.functions.feature_text import restore_feature_text
-from tonegrove.functions.identifiers import new_document_id
-from tonegrove.operators.catalog import audit_documents, merge_changes, usable_documents
+from tonegrove.operators.catalog import (
+    audit_documents,
+    merge_changes,
+    usable_documents,
+    with_new_ids,
+)
 from tonegrove.operators.feature_lines import parse_batch_lines, parse_export_lines, rejected_lines
-from tonegrove.plans import inputs
 from tonegrove.runtime import materialize, together
 from tonegrove.sources import feature_csv
+from tonegrove.sources.documents import Collection
 from tonegrove.sources.workspace import Workspace
 
 
@@ -43,15 +47,21 @@ def validate_feature_documents(
 
 
 def export_documents_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    source: Collection | None = None,
 ) -> DataFrame:
     """Snapshot the whole store as a training CSV, and return the documents as read back from it.
 
-    Replaces `feature_export`. No document is dropped and no digit is lost.
+    Replaces `feature_export`. No document is dropped and no digit is lost. With `source`, that
+    collection is the store.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     export = feature_csv.export_table(spark, f"{workspace.out_dir}/feature_export")
-    written = export.replace(feature_csv.export_rows(workspace.read("feature_docs")))
+    documents = source.read(spark) if source else workspace.read("feature_docs")
+    written = export.replace(feature_csv.export_rows(documents))
     return feature_csv.exported_documents(written)
 
 
@@ -89,8 +99,8 @@ def append_batch_csv(
     """Append the well-formed lines of headerless batch files to the store, repeats included.
 
     Appends to `feature_docs` and writes `rejected_lines`. A run that repeats an earlier `load_id`
-    appends nothing. Returns the store, where a loaded document shows its `line_id` and any other
-    its `doc_id`.
+    appends nothing. Returns the store, where a loaded document has its `line_id` and a `doc_id`
+    above all earlier ones.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     store, parsed = together(
@@ -98,14 +108,13 @@ def append_batch_csv(
         lambda: workspace.continued("feature_docs"),
         lambda: materialize(parse_batch_lines(csv_lines(workspace, "batch", csv_dir))),
     )
-    documents = parsed.where("status = 'ok'").withColumn("doc_id", new_document_id("line_id"))
+    documents = with_new_ids(parsed.where("status = 'ok'"), "line_id", store.read())
     together(
         spark,
         lambda: store.append(documents, load_id),
         lambda: workspace.save("rejected_lines", rejected_lines(parsed)),
     )
-    doc_id = "IF(line_id IS NULL, doc_id, NULL) AS doc_id"
-    return store.read().selectExpr(doc_id, "line_id", "track_id", "audio_features")
+    return store.read().select("doc_id", "line_id", "track_id", "audio_features")
 
 
 def upsert_feature_store(
@@ -113,17 +122,29 @@ def upsert_feature_store(
 ) -> DataFrame:
     """Merge batch files into the catalog, leaving exactly one current vector per track.
 
-    Replaces `feature_docs` and writes `rejected_lines`. Merging the same lines again changes no
-    vector.
+    Replaces `feature_docs` and writes `rejected_lines`. No document is lost: those outside the
+    catalog stay as they are, and a track's further vectors move to `superseded_documents`. Merging
+    the same lines again changes no vector.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     lines = csv_lines(workspace, "batch", csv_dir)
-    parsed = materialize(parse_batch_lines(lines, for_catalog=True))
-    merged = materialize(merge_changes(inputs.catalog(workspace), usable_documents(parsed)))
-    documents = merged.select(
-        F.coalesce("doc_id", new_document_id("line_id")).alias("doc_id"),
-        F.format_string("%06d", "track_id").alias("track_id"),
-        "audio_features",
+    parsed, audited = together(
+        spark,
+        lambda: materialize(parse_batch_lines(lines, for_catalog=True)),
+        lambda: materialize(audit_documents(workspace.read("feature_docs"))),
+    )
+    catalog = audited.where("status = 'ok'").withColumnRenamed("track_id", "spelling")
+    changes = with_new_ids(usable_documents(parsed), "line_id", audited)
+    merged = materialize(
+        merge_changes(catalog.withColumnRenamed("track_number", "track_id"), changes)
+    )
+
+    spelled = merged.withColumn(
+        "track_id", F.coalesce("spelling", F.format_string("%06d", "track_id"))
     )
+    outside = audited.where("status NOT IN ('ok', 'duplicate')")
+    superseded = workspace.table("superseded_documents")
+    superseded.append(audited.where("status = 'duplicate'"), workspace.version("feature_docs"))
+    documents = spelled.unionByName(outside, allowMissingColumns=True)
     workspace.save_all(feature_docs=documents, rejected_lines=rejected_lines(parsed))
-    return merged.drop("doc_id")
+    return merged.selectExpr("track_id", "outcome", "change AS line_id", "audio_features")

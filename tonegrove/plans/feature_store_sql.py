@@ -51,6 +51,7 @@ SELECT doc_id, nullif(track_id, '') AS track_id, audio_features FROM feature_doc
 
 BATCH_RECORDS = "SELECT nullif(track_id, '') AS track_id, audio_features FROM feature_docs"
 
+# The ids of appended documents are the store's choice, and are null here.
 APPENDED_STORE = f"""
 WITH {_ACCEPTED_LINES}
 SELECT doc_id, NULL::BIGINT AS line_id, track_id, audio_features FROM feature_docs

@@ -13,11 +13,13 @@ from tonegrove.defaults import BATCH_SIZE
 from tonegrove.functions.identifiers import new_document_id
 from tonegrove.kernels.sound import Analysis
 from tonegrove.operators import audio, reduction
-from tonegrove.operators.corpus import skip_done
+from tonegrove.operators.catalog import with_new_ids
 from tonegrove.operators.shapes import by_dimension
 from tonegrove.plans import inputs
 from tonegrove.plans.archive import usable_archive
+from tonegrove.plans.resumable import extract_in_steps
 from tonegrove.runtime import materialize, together
+from tonegrove.sources.documents import Collection
 from tonegrove.sources.feature_csv import batch_rows, batch_table
 from tonegrove.sources.model_tables import load_projection, projection_table
 from tonegrove.sources.tables import Table
@@ -45,29 +47,36 @@ def build_feature_table(
     audio_root: str | None = None,
     analysis: Analysis = Analysis(),
     batch_size: int = BATCH_SIZE,
+    target: Collection | None = None,
 ) -> DataFrame:
     """Extract the corpus and reduce it in batches of consecutive paths, each with its own fit.
 
-    Appends to `feature_docs` and to its headerless copy `feature_csv`. Files that are stored
-    already are not decoded again and new ones form further batches, so the job can be restarted
-    or rerun on a grown corpus. Scores of different batches are not comparable; for that, use
+    Appends to `feature_docs`, to its headerless copy `feature_csv` and to the collection `target`.
+    Raw vectors are committed to `extractions` as they come and are cut into batches afterwards, so
+    a restart decodes no committed file and gives the same batches. On a grown corpus, new files
+    form further batches. Scores of different batches are not comparable; for that, use
     `build_feature_table_global`.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
+    workspace, job = Workspace(spark, data_dir, out_dir), "build_feature_table"
     store, copy = workspace.appendable("feature_docs"), _csv_copy(workspace)
-    files, first_batch = inputs.audio_to_decode(workspace, audio_root), 0
-    if store.exists():
-        files = skip_done(files, store.read().select("path"))
-        first_batch = store.read().selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0]
-    results = materialize(audio.feature_vectors(files, analysis))
+    stored = store.read().union(workspace.table("superseded_documents").read())
 
-    def store_batches() -> None:
-        batches = reduction.with_batches(audio.decoded(results), "path", batch_size, first_batch)
-        store.append(_as_documents(reduction.project_each_batch(batches)))
-        # Going through every part also catches up on one that a stopped run left uncopied.
-        for tag in store.tags():
-            copy.append(batch_rows(store.read_part(tag).where("batch_id IS NOT NULL")), tag)
+    def not_stored(files: DataFrame) -> DataFrame:
+        return files.join(stored.select("path").dropna(), "path", "left_anti")
 
+    def store_batches() -> None:
+        first_batch = stored.selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0]
+        vectors = audio.decoded(results).select("path", "track_id", "features")
+        batches = reduction.with_batches(vectors, "path", batch_size, first_batch)
+        documents = with_new_ids(reduction.project_each_batch(batches), F.xxhash64("path"), stored)
+        store.append(documents, f"{job}-{len(store.tags())}")
+        # Going through every run's part also catches up on one that a stopped run left uncopied.
+        for tag in (tag for tag in store.tags() if tag.startswith(job)):
+            copy.append(batch_rows(store.read_part(tag)), tag)
+        if target:
+            target.insert_missing(store.read().where("batch_id IS NOT NULL"))
+
+    results = not_stored(extract_in_steps(workspace, job, not_stored, audio_root, analysis))
     failed = audio.failures(results)
     together(spark, store_batches, lambda: workspace.save("audio_failures", failed))
     return _scores(store.read(), "batch_id")

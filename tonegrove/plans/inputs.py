@@ -10,15 +10,16 @@ from tonegrove.operators.clustering import scale
 from tonegrove.operators.corpus import audio_tracks
 from tonegrove.operators.libraries import stored_entries
 from tonegrove.runtime import materialize, spread
-from tonegrove.sources.audio_tree import read_audio_tree
+from tonegrove.sources.audio_tree import list_files, with_content
 from tonegrove.sources.model_tables import load_cluster_model
+from tonegrove.sources.tables import digest
 from tonegrove.sources.workspace import Workspace
 
 
 def audio_corpus(workspace: Workspace, audio_root: str | None) -> DataFrame:
     """The audio files below `audio_root` or, without one, those in the table `audio_files`."""
     if audio_root:
-        return audio_tracks(read_audio_tree(workspace.spark, audio_root))
+        return audio_tracks(with_content(list_files(workspace.spark, audio_root), audio_root))
     return audio_tracks(workspace.read("audio_files"))
 
 
@@ -49,15 +50,23 @@ def scaled_catalog(workspace: Workspace, model: ClusterModel | None = None) -> D
     return scale(catalog(workspace), scaler).select("track_id", "scaled")
 
 
-def clustered_catalog(workspace: Workspace, model: ClusterModel | None = None) -> DataFrame:
-    """The catalog with `scaled`, `cluster_id` and `sq_distance` under the saved model."""
-    return build_clustered_catalog(workspace.read("feature_docs"), model or saved_model(workspace))
+def catalog_tag(store_version: str | None, model: ClusterModel) -> str:
+    """What a written `clustered_catalog` is tagged with: the model and the store that gave it."""
+    figures = (model.scaler.lo, model.scaler.hi, model.centers)
+    return f"{digest(*(figure.tolist() for figure in figures))}-{store_version or ''}"
 
 
-def served_catalog(workspace: Workspace) -> DataFrame:
-    """The `clustered_catalog` that a job has written to the data folder, or else a fresh one."""
-    written = workspace.stored_input("clustered_catalog")
-    return written.read() if written.exists() else clustered_catalog(workspace)
+def clustered_catalog(workspace: Workspace, model: ClusterModel | None = None) -> DataFrame:
+    """The catalog with `scaled`, `cluster_id` and `sq_distance` under the saved model.
+
+    The written `clustered_catalog` is read while it stems from this model and this version of the
+    feature store, or the folder has no store. Otherwise the store is assigned afresh.
+    """
+    model, written = model or saved_model(workspace), workspace.stored_input("clustered_catalog")
+    if written.exists():
+        if written.tags()[-1].startswith(catalog_tag(workspace.version("feature_docs"), model)):
+            return written.read().drop("path")
+    return build_clustered_catalog(workspace.read("feature_docs"), model)
 
 
 def track_clusters(workspace: Workspace, model: ClusterModel | None = None) -> DataFrame:

@@ -6,22 +6,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegrove.defaults import LIST_LENGTH, N_CLUSTERS
+from tonegrove.functions.accounts import signed_in
 from tonegrove.functions.identifiers import SongStyle, track_filename
 from tonegrove.operators import clustering, recommend, taste
 from tonegrove.operators.accounts import current_listeners
-from tonegrove.operators.libraries import describe_songs
+from tonegrove.operators.catalog import build_catalog
+from tonegrove.operators.libraries import (
+    after_signup,
+    describe_songs,
+    stored_entries,
+    usable_actions,
+)
 from tonegrove.operators.neighbours import APPROXIMATE_REACH, nearest_tracks
 from tonegrove.plans import inputs
+from tonegrove.plans.listener_store import with_signups
 from tonegrove.plans.training import report_scores, save_model, store_fit
-from tonegrove.runtime import materialize, together
+from tonegrove.runtime import fresh_name, materialize, small_frame, together
+from tonegrove.skew import join_lookup
+from tonegrove.sources.documents import Collection
+from tonegrove.sources.schemas import FEATURE_DOCS, LISTENERS
 from tonegrove.sources.workspace import Workspace
 
+# The seq from which imported listeners and their songs count: before every row of a log.
+_ALWAYS = -(2**63)
+
 
 def library_seeds(spark: SparkSession, data_dir: str, *, style: SongStyle = "token") -> DataFrame:
     """Parse every library into the tracks that seed its recommendations, existing or not."""
@@ -54,17 +69,67 @@ def recommend_for_listeners(
     *,
     style: SongStyle = "token",
     n: int = LIST_LENGTH,
+    emails: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give each listener the lists of the clusters they own tracks in, less what they own.
 
-    Uses the saved model and writes `listener_recommendations`.
+    Uses the saved model and the current libraries, and writes `listener_recommendations`. With
+    `emails` it reads and answers only those listeners, and leaves that table as it is.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     entries, clustered = inputs.library_entries(workspace), inputs.track_clusters(workspace)
+    if emails is not None:
+        entries = entries.where(F.col("email").isin(list(emails)))
+        return recommend.recommend_from_libraries(entries, clustered, style, n)
     recommended = recommend.recommend_from_libraries(entries, clustered, style, n)
     return workspace.save("listener_recommendations", recommended)
 
 
+def answer_listener_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    emails: Sequence[str] | None = None,
+    style: SongStyle = "token",
+    n: int = LIST_LENGTH,
+) -> DataFrame:
+    """Answer each request for a recommendations page from the library as it stood at its seq.
+
+    Saving the genres form leads to that page, so the requests are the rows of `genre_changes`.
+    With `emails`, those are answered instead, as of after all logs, and have no seq. `status` is
+    'signed_out', 'unknown' if there was no such listener yet, or 'ok' with ascending `track_ids`.
+    No library is rebuilt per request: each listener has one short list of spans to filter.
+    """
+    workspace = Workspace(spark, data_dir)
+    (documents, _), clustered = together(
+        spark, lambda: with_signups(workspace), lambda: inputs.track_clusters(workspace)
+    )
+    actions = usable_actions(workspace.read("library_actions"), "play", "add")
+    songs = inputs.library_entries(workspace).select("email", "song", "seq")
+    songs = songs.union(after_signup(actions, documents).select(*songs.columns))
+    gains = recommend.named_tracks(songs, style).withColumn("since", F.nvl("seq", F.lit(_ALWAYS)))
+    spans = recommend.recommendation_spans(gains, clustered, recommend.cluster_lists(clustered, n))
+    joined_at = F.min(F.nvl("signup_seq", F.lit(_ALWAYS))).alias("joined_at")
+    listeners = documents.groupBy("email").agg(joined_at).join(spans, "email", "left")
+
+    if emails is None:
+        requests = workspace.read("genre_changes").select("seq", "email")
+    else:
+        requests = small_frame(
+            spark, [(None, email) for email in emails], "seq bigint, email string"
+        )
+    asked = join_lookup(requests.distinct(), listeners, ["email"], "left")
+
+    def came_first(seq: Column) -> Column:
+        return seq.isNotNull() & (F.isnull("seq") | (seq < F.col("seq")) | (seq == _ALWAYS))
+
+    is_known = came_first(F.col("joined_at"))
+    status = F.when(signed_in("email"), F.when(is_known, "ok").otherwise("unknown"))
+    spans = F.filter("spans", lambda span: came_first(span["since"]) & ~came_first(span["until"]))
+    track_ids = F.when(status == "ok", F.coalesce(spans["track_id"], F.array())).alias("track_ids")
+    return asked.select("seq", "email", status.otherwise("signed_out").alias("status"), track_ids)
+
+
 def train_and_recommend_listeners(
     spark: SparkSession,
     data_dir: str,
@@ -93,6 +158,53 @@ def train_and_recommend_listeners(
     return written
 
 
+def recommend_in_document_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    store_format: str = "json",
+    options: Mapping[str, str] | None = None,
+    feature_collection: str = "features",
+    listener_collection: str = "listeners",
+    style: SongStyle = "token",
+    k: int = N_CLUSTERS,
+    n: int = LIST_LENGTH,
+) -> DataFrame:
+    """Train on a document store's features and set its listeners' `recommendations` by key.
+
+    The store is a connector's `store_format` with its `options`, or else files under `collections`.
+    Documents of `feature_docs` and `listeners` that it lacks are inserted first, if the data folder
+    has those tables. Only an email's oldest document is updated, and only if its list changes.
+    Also writes `saved_model` and `clustered_catalog`. Returns the listeners as read back.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+
+    def loaded(table: str, name: str, schema: str) -> Collection:
+        folder = f"{workspace.out_dir}/collections"
+        collection = Collection.named(name, schema, folder, store_format, options or {})
+        if workspace.version(table):
+            collection.insert_missing(workspace.read(table))
+        return collection
+
+    def train() -> DataFrame:
+        features = loaded("feature_docs", feature_collection, FEATURE_DOCS)
+        catalog = materialize(build_catalog(features.read(spark)))
+        return store_fit(workspace, clustering.fit_reproducible(catalog, k), catalog, fresh_name())
+
+    clustered, store = together(
+        spark, train, lambda: loaded("listeners", listener_collection, LISTENERS)
+    )
+    listeners = materialize(current_listeners(store.read(spark)))
+    recommended = recommend.recommend_from_libraries(stored_entries(listeners), clustered, style, n)
+    before = listeners.selectExpr("doc_id", "email", "recommendations AS stored")
+    changes = recommend.with_recommended_files(before, recommended)
+    changes = materialize(changes.where("recommendations IS DISTINCT FROM stored"))
+    if not changes.isEmpty():
+        store.update(changes.select("doc_id", "recommendations"))
+    return store.read(spark)
+
+
 def recommend_by_taste(
     spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:

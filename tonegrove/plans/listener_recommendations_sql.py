@@ -12,6 +12,7 @@ from tonegrove.plans.inputs_sql import (
     refitted,
     top_ten,
 )
+from tonegrove.plans.listener_store_sql import REPLAYED_STORE
 
 _OWNED = f"{LISTENERS}, owned AS (SELECT DISTINCT email, {TOKEN_TRACK} AS track_id FROM entries)"
 
@@ -45,6 +46,32 @@ RETRAINED_RECOMMENDATIONS = f"""
 WITH {CATALOG}, {refitted("clustered")}, lists AS ({top_ten("clustered")}), {_OWNED}, {RECOMMENDED}
 SELECT *, {FILE_NAME} AS file_name FROM recommended"""
 
+DOCUMENTS_WITH_RECOMMENDATIONS = f"""
+SELECT doc_id, email, name, birthday, music, genres,
+       IF(doc_id = min(doc_id) OVER (PARTITION BY email), coalesce(files, []), recommendations)
+           AS recommendations
+FROM listeners LEFT JOIN (
+    SELECT email, list(file_name ORDER BY track_id) AS files
+    FROM ({RETRAINED_RECOMMENDATIONS}) GROUP BY email) USING (email)"""
+
+ANSWERED_PAGE_REQUESTS = f"""
+WITH {CLUSTERED}, {REPLAYED_STORE},
+requests AS (
+    SELECT DISTINCT seq, asked.email,
+           CASE WHEN coalesce(asked.email, '') = '' THEN 'signed_out'
+                WHEN everyone.email IS NULL OR since >= seq THEN 'unknown' ELSE 'ok' END AS status
+    FROM genre_changes asked LEFT JOIN everyone ON asked.email = everyone.email),
+songs AS MATERIALIZED (SELECT email, seq AS since, {TOKEN_TRACK} AS track_id FROM replayed),
+owned AS (
+    SELECT DISTINCT seq, track_id FROM requests JOIN songs USING (email)
+    WHERE since IS NULL OR since < seq),
+answers AS (
+    SELECT seq, list(track_id ORDER BY track_id) AS track_ids
+    FROM (SELECT DISTINCT seq, cluster_id FROM owned JOIN clustered USING (track_id))
+    JOIN lists USING (cluster_id) ANTI JOIN owned USING (seq, track_id) GROUP BY seq)
+SELECT seq, email, status, IF(status = 'ok', coalesce(track_ids, []), NULL) AS track_ids
+FROM requests LEFT JOIN answers USING (seq)"""
+
 RECOMMENDATION_COVERAGE = f"""
 WITH {CLUSTERED}, {_OWNED}, {RECOMMENDED},
 sizes AS (

@@ -19,27 +19,37 @@ from tonegrove.operators.messages import play_records
 from tonegrove.plans import inputs
 from tonegrove.runtime import materialize, together
 from tonegrove.sources.documents import Collection
-from tonegrove.sources.schemas import LISTENERS
+from tonegrove.sources.schemas import LISTENER_DUMP
 from tonegrove.sources.topics import Topic
 from tonegrove.sources.workspace import Workspace
 
 
+def current_documents(workspace: Workspace) -> DataFrame:
+    """The listener documents with the songs that their libraries hold now, as dump records."""
+    documents, entries = workspace.read("listeners"), workspace.stored_input("libraries")
+    return libraries.with_music(documents, entries.read()) if entries.exists() else documents
+
+
 def snapshot_listener_documents(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    source: Collection | None = None,
     store_format: str = "json",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Dump all listener documents, leaving out null fields, and return them as read back.
 
-    Replaces `listener_dump`, which is JSON Lines unless `store_format` says otherwise.
+    They come from the store, with their current libraries, or from the collection `source`. A very
+    long library continues in further records of its document. Replaces `listener_dump`, which is
+    JSON Lines unless `store_format` says otherwise.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    dump = Collection(LISTENERS, f"{workspace.out_dir}/listener_dump", store_format, options or {})
-    dump.replace(workspace.read("listeners"))
-    return dump.read(spark)
+    folder = f"{workspace.out_dir}/listener_dump"
+    dump = Collection(LISTENER_DUMP, folder, store_format, options or {})
+    dump.replace(source.read(spark) if source else current_documents(workspace))
+    return dump.read(spark).drop("music_from")
 
 
 def listener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +76,7 @@ def validate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("seq", "email", "status")
 
 
-def _register(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+def with_signups(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """The documents including new listeners, and the rejected sign-ups."""
     documents = workspace.read("listeners")
     judged = materialize(accounts.signup_verdicts(workspace.read("signups"), documents))
@@ -89,7 +99,7 @@ def _overview(documents: DataFrame, entries: DataFrame) -> DataFrame:
 def register_listeners(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert a listener for each accepted sign-up. Writes `listeners` and `rejected_signups`."""
     workspace = Workspace(spark, data_dir, out_dir)
-    documents, rejected = _register(workspace)
+    documents, rejected = with_signups(workspace)
     workspace.save_all(listeners=documents, rejected_signups=rejected)
     return _overview(documents, inputs.library_entries(workspace)).selectExpr(
         "email", "name", "birthday", "is_new", "n_songs", "size(genres) AS n_genres"
@@ -146,7 +156,7 @@ def record_plays(
         if sink.is_folder:
             records = records.join(sink.read(spark).select("seq"), "seq", "left_anti")
         records = materialize(records)
-        sink.publish(records)
+        sink.publisher(spark)(records, None)
         workspace.report("delivery_report", records.selectExpr("count(*) AS n_delivered"))
 
     entries, _ = together(spark, lambda: _apply_actions(workspace, "play"), publish)
@@ -160,8 +170,12 @@ def replay_listener_store(
 
     Writes `listeners`, `libraries` and `rejected_signups`.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    registered, rejected = _register(workspace)
+    return _overview(*apply_logs(Workspace(spark, data_dir, out_dir)))
+
+
+def apply_logs(workspace: Workspace) -> list[DataFrame]:
+    """Write the store as it is after all web logs; return its documents and library entries."""
+    registered, rejected = with_signups(workspace)
     changes = workspace.read("genre_changes").where(signed_in("email"))
 
     def update_documents() -> DataFrame:
@@ -173,4 +187,4 @@ def replay_listener_store(
         actions = libraries.usable_actions(workspace.read("library_actions"), "play", "add")
         return _extend_libraries(workspace, libraries.after_signup(actions, registered), registered)
 
-    return _overview(*together(spark, update_documents, update_libraries))
+    return together(workspace.spark, update_documents, update_libraries)

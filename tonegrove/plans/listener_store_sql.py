@@ -18,7 +18,7 @@ judged AS (
     FROM forms),
 accepted AS (SELECT email, seq, name, birthday FROM judged WHERE status = 'accepted')"""
 
-_EVERYONE = f"""{LISTENERS}, {JUDGED_SIGNUPS},
+EVERYONE = f"""{LISTENERS}, {JUDGED_SIGNUPS},
 everyone AS (
     SELECT email, name, birthday, NULL::BIGINT AS since, coalesce(music, []) AS music,
            coalesce(genres, []) AS genres
@@ -62,7 +62,7 @@ GROUP BY email"""
 SIGNUP_STATUSES = f"WITH {JUDGED_SIGNUPS} SELECT seq, email, status FROM judged"
 
 REGISTERED_LISTENERS = f"""
-WITH {_EVERYONE}
+WITH {EVERYONE}
 SELECT email, name, birthday, since IS NOT NULL AS is_new, len(music) AS n_songs,
        len(genres)::INTEGER AS n_genres
 FROM everyone"""
@@ -83,17 +83,20 @@ SELECT * EXCLUDE (origin) FROM ({_libraries(f"{_KNOWN_ACTIONS} ('play')")})"""
 
 REPLAYED_LIBRARIES = f"""WITH {LISTENERS} {_libraries(f"{_KNOWN_ACTIONS} ('play', 'add')")}"""
 
-REPLAYED_LISTENERS = f"""
-WITH {_EVERYONE},
+REPLAYED_STORE = f"""{EVERYONE},
 counted AS (
     SELECT * FROM library_actions JOIN everyone USING (email) WHERE since IS NULL OR seq > since),
-ends AS (
-    SELECT email, count(*) AS n_songs, last(song ORDER BY pos) AS last_song
-    FROM ({_libraries("counted WHERE kind IN ('play', 'add')")}) GROUP BY 1),
+replayed AS ({_libraries("counted WHERE kind IN ('play', 'add')")}),
 latest AS (
     SELECT email, arg_max(genre_changes.genres, seq) AS sent
     FROM genre_changes JOIN everyone USING (email)
-    WHERE email <> '' AND (since IS NULL OR seq > since) GROUP BY 1)
+    WHERE email <> '' AND (since IS NULL OR seq > since) GROUP BY 1)"""
+
+REPLAYED_LISTENERS = f"""
+WITH {REPLAYED_STORE},
+ends AS (
+    SELECT email, count(*) AS n_songs, last(song ORDER BY pos) AS last_song
+    FROM replayed GROUP BY 1)
 SELECT email, name, birthday, since IS NOT NULL AS is_new, coalesce(sent, genres) AS genres,
        coalesce(n_songs, 0) AS n_songs, last_song
 FROM everyone LEFT JOIN ends USING (email) LEFT JOIN latest USING (email)"""

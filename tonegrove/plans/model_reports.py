@@ -13,7 +13,7 @@ from tonegrove.defaults import LIST_LENGTH, N_CLUSTERS, SEED
 from tonegrove.models import RangeScaler
 from tonegrove.operators import clustering, evaluation
 from tonegrove.operators.model_families import FAMILIES, FIGURES, cluster_with, rate_clustering
-from tonegrove.operators.neighbours import APPROXIMATE_REACH, similar_tracks
+from tonegrove.operators.neighbours import similar_tracks
 from tonegrove.plans import inputs
 from tonegrove.runtime import materialize, small_frame, together
 from tonegrove.sources.workspace import Workspace
@@ -91,13 +91,13 @@ def retrain_migration(spark: SparkSession, data_dir: str, *, k: int = N_CLUSTERS
 
 
 def compare_model_families(
-    spark: SparkSession, data_dir: str, *, k: int = N_CLUSTERS, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, k: int = N_CLUSTERS, seed: int = SEED, reach: float = 1.0
 ) -> DataFrame:
     """Fit k-means, bisecting k-means and a Gaussian mixture, and choose one for recommending.
 
     The best family keeps the most of every track's ten nearest neighbours in the track's own
-    cluster, beyond what its cluster sizes would achieve by chance. A catalog without two
-    different vectors gives no rows.
+    cluster, beyond what its cluster sizes would achieve by chance. The neighbours are exact unless
+    `reach` is lowered. A catalog without two different vectors gives no rows.
     """
     schema = f"family string, {FIGURES}"
     scaled, scaler = _self_scaled_catalog(spark, data_dir)
@@ -109,7 +109,7 @@ def compare_model_families(
 
     neighbours, *fits = together(
         spark,
-        lambda: materialize(similar_tracks(scaled, scaled, LIST_LENGTH, APPROXIMATE_REACH)),
+        lambda: materialize(similar_tracks(scaled, scaled, LIST_LENGTH, reach)),
         *(partial(fit, family) for family in FAMILIES),
     )
     figures = together(spark, *(partial(rate_clustering, fit, neighbours) for fit in fits))

@@ -6,26 +6,31 @@ the future, plays before `cutoff` are the history and tracks first played later
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegrove.defaults import LIST_LENGTH
+from tonegrove.models import ClusterModel
 from tonegrove.operators import clustering, history
 from tonegrove.operators.recommend import with_clusters
 from tonegrove.plans import inputs
 from tonegrove.plans.training import save_model
-from tonegrove.runtime import materialize, together
+from tonegrove.runtime import materialize, small_frame, together
 from tonegrove.skew import top_per_group
 from tonegrove.sources.workspace import Workspace
 
 # The first day of the held-out period.
 CUTOFF = "2024-04-15"
 
-# The kinds of sound that personal recommendations tell apart. They only need to be roughly right.
-SOUND_KINDS = 20
-SOUND_KIND_UPDATES = 8
+# The numbers of kinds of sound that are tried. With one kind, the model is the overall chart.
+SOUND_KINDS = (20, 10, 1)
+
+# The last days of the history, on which the candidates are compared.
+VALIDATION_DAYS = 10
 
 
 def approximate_track_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,23 +72,25 @@ def learn_from_play_history(
     *,
     cutoff: str = CUTOFF,
     n: int = LIST_LENGTH,
-    k: int = SOUND_KINDS,
+    ks: Sequence[int] = SOUND_KINDS,
 ) -> DataFrame:
     """Recommend what is popular among the listeners who share one's favourite kind of sound.
 
-    The model is written as `sound_model`, `favourite_sounds` and `track_charts`, and applied as
-    read back. Also writes `history_recommendations`, and `history_evaluation` with the targets
-    found by the model and by recommending the most heard tracks to everyone.
+    How many kinds to tell apart, if any, is chosen within the history: each of `ks` learns from its
+    earlier part and is scored on its last days, as `model_selection` reports. The chosen model is
+    written as `sound_model`, `favourite_sounds` and `track_charts`, and applied as read back. Also
+    writes `history_recommendations`, and `history_evaluation` with the held-out targets found by
+    the model and by recommending the most heard tracks to everyone.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-
-    def sound_kinds() -> DataFrame:
-        catalog = inputs.training_catalog(workspace)
-        model = clustering.fit_reproducible(catalog, k, SOUND_KIND_UPDATES)
-        save_model(workspace, replace(model, name="sound_kinds"), "sound_model")
-        return materialize(clustering.apply_model(catalog, model).select("track_id", "cluster_id"))
-
-    clustered, pairs = together(spark, sound_kinds, lambda: _played_pairs(workspace, cutoff))
+    catalog = inputs.training_catalog(workspace)
+    model, pairs = together(
+        spark,
+        lambda: _choose_sound_model(workspace, catalog, cutoff, ks, n),
+        lambda: _played_pairs(workspace, cutoff),
+    )
+    save_model(workspace, model, "sound_model")
+    clustered = _track_kinds(catalog, model)
     pairs = materialize(with_clusters(pairs, clustered))
     heard = pairs.where("in_history")
     fans = workspace.save("favourite_sounds", history.favourite_clusters(heard))
@@ -97,3 +104,36 @@ def learn_from_play_history(
     found = history.count_targets({"model": personal, "most_heard": most_heard}, pairs)
     workspace.report("history_evaluation", found)
     return personal
+
+
+def _track_kinds(catalog: DataFrame, model: ClusterModel) -> DataFrame:
+    return materialize(clustering.apply_model(catalog, model).select("track_id", "cluster_id"))
+
+
+def _choose_sound_model(
+    workspace: Workspace, catalog: DataFrame, cutoff: str, ks: Sequence[int], n: int
+) -> ClusterModel:
+    """The first of the fits that foresee the most plays of the last days before `cutoff`."""
+    plays = history.track_plays(workspace.read("library_actions"))
+    known = plays.where(F.col("acted_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    split = datetime.fromisoformat(cutoff) - timedelta(days=VALIDATION_DAYS)
+    pairs = materialize(history.split_history(known, str(split)))
+
+    scaler = clustering.fit_scaler(catalog)
+    scaled = clustering.scale(catalog, scaler)
+    lowest = clustering.lowest_id_vectors(scaled, max(ks))
+    fits = clustering.refine_centers(scaled, [lowest[:k] for k in ks])
+    models = [ClusterModel(scaler, centers, "sound_kinds") for centers in fits]
+
+    def targets_found(model: ClusterModel) -> int:
+        clustered = _track_kinds(catalog, model)
+        heard = materialize(with_clusters(pairs.where("in_history"), clustered))
+        fans = materialize(history.favourite_clusters(heard))
+        charts = materialize(history.build_charts(heard, fans, clustered))
+        recommended = history.recommend_to_fans(fans, charts, heard, n)
+        return recommended.join(pairs.where("NOT in_history"), ["email", "track_id"]).count()
+
+    found = together(workspace.spark, *(partial(targets_found, model) for model in models))
+    scores = small_frame(workspace.spark, list(zip(ks, found)), "k int, n_targets_found bigint")
+    workspace.report("model_selection", scores)
+    return models[found.index(max(found))]

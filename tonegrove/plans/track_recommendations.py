@@ -25,6 +25,13 @@ def _requested(workspace: Workspace, tracks: DataFrame) -> DataFrame:
     return tracks.join(counts, "track_id")
 
 
+def write_cluster_lists(workspace: Workspace, clustered: DataFrame, n: int) -> DataFrame:
+    """Replace `cluster_top_tracks`, and return it as read back."""
+    top, file_name = recommend.top_tracks(clustered, n), track_filename("track_id")
+    lists = top.select("cluster_id", "rank", "track_id", file_name.alias("file_name"))
+    return workspace.save("cluster_top_tracks", lists)
+
+
 def lookup_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the scaled vector of every requested catalog track."""
     workspace = Workspace(spark, data_dir)
@@ -37,10 +44,7 @@ def cluster_top_tracks(
 ) -> DataFrame:
     """Build the serving table of each cluster's recommended tracks. Writes `cluster_top_tracks`."""
     workspace = Workspace(spark, data_dir, out_dir)
-    top = recommend.top_tracks(inputs.clustered_catalog(workspace), n)
-    file_name = track_filename("track_id").alias("file_name")
-    lists = top.select("cluster_id", "rank", "track_id", file_name)
-    return workspace.save("cluster_top_tracks", lists)
+    return write_cluster_lists(workspace, inputs.clustered_catalog(workspace), n)
 
 
 def recommend_for_tracks(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH) -> DataFrame:

@@ -24,7 +24,8 @@ from tonegrove.operators.recommend import members_of
 from tonegrove.operators.shapes import by_dimension
 from tonegrove.plans import inputs
 from tonegrove.plans.feature_store import csv_lines, export_documents_csv
-from tonegrove.runtime import materialize, small_frame, together
+from tonegrove.runtime import fresh_name, materialize, small_frame, together
+from tonegrove.sources.documents import Collection
 from tonegrove.sources.model_tables import cluster_model_table
 from tonegrove.sources.workspace import Workspace
 
@@ -35,10 +36,14 @@ def save_model(workspace: Workspace, model: ClusterModel, name: str = "saved_mod
 
 
 def store_fit(
-    workspace: Workspace, model: ClusterModel, catalog: DataFrame, tag: str | None = None
+    workspace: Workspace, model: ClusterModel, catalog: DataFrame, origin: str | None = None
 ) -> DataFrame:
-    """Write `saved_model` and then `clustered_catalog`, which is returned as read back."""
+    """Write `saved_model` and then `clustered_catalog`, which is returned as read back.
+
+    `origin` names where the catalog is from, if that is not the workspace's feature store.
+    """
     save_model(workspace, model)
+    tag = inputs.catalog_tag(origin or workspace.version("feature_docs"), model)
     return workspace.table("clustered_catalog").replace(clustering.apply_model(catalog, model), tag)
 
 
@@ -47,11 +52,13 @@ def report_scores(workspace: Workspace, clustered: DataFrame) -> Row:
     return workspace.report("clustering_scores", clustering_scores(clustered))[0]
 
 
-def store_seeded_fit(workspace: Workspace, catalog: DataFrame, k: int, seed: int) -> DataFrame:
+def store_seeded_fit(
+    workspace: Workspace, catalog: DataFrame, k: int, seed: int, origin: str | None = None
+) -> DataFrame:
     """`store_fit` for seeded k-means on the catalog's vectors as 32-bit floats."""
     narrowed = single_precision("audio_features", CATALOG_WIDTH)
     catalog = materialize(catalog.withColumn("audio_features", narrowed))
-    return store_fit(workspace, clustering.fit_seeded(catalog, k, seed), catalog)
+    return store_fit(workspace, clustering.fit_seeded(catalog, k, seed), catalog, origin)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,21 +78,25 @@ def train_catalog(
     *,
     k: int = N_CLUSTERS,
     seed: int = SEED,
+    source: Collection | None = None,
 ) -> DataFrame:
-    """Export the feature store, learn `k` clusters from that export and score them.
+    """Export the feature store, or the collection `source`, learn `k` clusters and score them.
 
     The export records exactly what the model was trained on. Writes `feature_export`,
     `rejected_documents`, `saved_model`, `clustered_catalog` and `clustering_scores`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    exported = materialize(export_documents_csv(spark, data_dir, workspace.out_dir))
+    exported = materialize(export_documents_csv(spark, data_dir, workspace.out_dir, source=source))
 
     def set_aside() -> None:
         workspace.save("rejected_documents", audit_documents(exported).where("status <> 'ok'"))
 
-    clustered, _ = together(
-        spark, lambda: store_seeded_fit(workspace, build_catalog(exported), k, seed), set_aside
-    )
+    def fit() -> DataFrame:
+        return store_seeded_fit(
+            workspace, build_catalog(exported), k, seed, source and fresh_name()
+        )
+
+    clustered, _ = together(spark, fit, set_aside)
     scores = report_scores(workspace, clustered)
     figures = [F.lit(scores[name]).cast("double").alias(name) for name in ("wssse", "silhouette")]
     return clustered.select("track_id", "cluster_id", "sq_distance", *figures)
@@ -140,10 +151,13 @@ def train_on_sample(
 def assign_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign every catalog track to its cluster under the saved model.
 
-    Writes `clustered_catalog` with the scaled vectors, for `cluster_members` to read.
+    Writes `clustered_catalog` with the scaled vectors, one folder per cluster. The serving jobs
+    read it until the model or the feature store changes.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    written = workspace.save("clustered_catalog", inputs.clustered_catalog(workspace))
+    model, table = inputs.saved_model(workspace), workspace.table("clustered_catalog")
+    tag = inputs.catalog_tag(workspace.version("feature_docs"), model)
+    written = table.replace(inputs.clustered_catalog(workspace, model), tag)
     return written.select("track_id", "doc_id", "cluster_id", "sq_distance")
 
 
@@ -152,9 +166,9 @@ def cluster_members(
 ) -> DataFrame:
     """List the tracks of every cluster, or of one, from the most to the least typical.
 
-    Reads the written `clustered_catalog` if the data folder has one.
+    Of a current written `clustered_catalog`, one cluster costs only its own folder.
     """
-    return members_of(inputs.served_catalog(Workspace(spark, data_dir)), cluster_id)
+    return members_of(inputs.clustered_catalog(Workspace(spark, data_dir)), cluster_id)
 
 
 def predict_clusters(

@@ -31,9 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def fresh_name() -> str:
+    """A name for a folder or a write that nothing has used yet."""
+    return f"tonegrove-{uuid.uuid4().hex}"
+
+
 def fresh_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tonegrove-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{fresh_name()}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -55,8 +60,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time. Any failure is raised once all have ended."""
+
+    def in_session(action: Callable[[], Any]) -> Any:
+        # Data sources that are registered with the session are looked up through the thread's.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), a) for a in actions]
     return [action.result() for action in running]
 
 

@@ -20,8 +20,9 @@ from tonegrove.runtime import materialize, shuffle_partitions, small_frame
 # The largest measured table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
 
-# A key with at least this share of the rows is salted; at most 1 / HOT_SHARE keys can be.
-HOT_SHARE = 0.002
+# A key is salted if it has half as many rows as a task gets. Spark's sketch of frequent values
+# goes down to this share of all rows; adaptive execution splits what is too large below it.
+LEAST_HOT_SHARE = 1e-4
 MAX_SALTS = 1024
 
 # Spark cuts each group down before the shuffle only for limits up to this one.
@@ -94,12 +95,13 @@ def join_materialized(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
+    n_tasks = shuffle_partitions(facts.sparkSession)
+    salts, hot_share = min(n_tasks, MAX_SALTS), max(0.5 / n_tasks, LEAST_HOT_SHARE)
     # Both sides hash the key as the facts' type: equal numbers of two widths hash differently.
     typed = [f"CAST(`{key}` AS {facts.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed)})"
     hashes = (source or facts).selectExpr(f"{key_hash} AS key")
-    is_hot = _among(key_hash, hashes.freqItems(["key"], HOT_SHARE).first()[0])
+    is_hot = _among(key_hash, hashes.freqItems(["key"], hot_share).first()[0])
     # The partition id parts exact copies too, and is the same when a lost task is run again.
     row_hash = F.hash(*_hashable_columns(facts), F.spark_partition_id())
     row_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import posixpath
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,8 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegrove.runtime import fresh_folder, small_frame
-from tonegrove.sources.tables import ANY_FILE_AGE, qualified_path
+from tonegrove.runtime import materialize, small_frame
 
 ENTRY = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 
@@ -28,10 +27,6 @@ BYTES_PER_TASK = 512 << 20
 FILES_PER_BATCH = 16
 ENTRIES_PER_BATCH = 10_000
 
-# How a tree is watched for new files.
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-WATCHING = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": 10_000}
-
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:
     scheme, separator, rest = root.partition(":/")
@@ -68,18 +63,21 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file and folder below `root`, by relative path. Each level is listed in parallel."""
-    scratch, cores = fresh_folder(spark), spark.sparkContext.defaultParallelism
-    entries = list_folder(spark, root)
-    for depth in count():
-        entries.write.parquet(f"{scratch}/depth={depth}")
-        folders = spark.read.schema(ENTRY).parquet(f"{scratch}/depth={depth}").where("is_folder")
-        if folders.isEmpty():
-            return spark.read.schema(ENTRY).parquet(scratch).drop("depth")
-        entries = _children(folders.repartition(cores, "path"), _absolute(root))
+    entries = level = materialize(list_folder(spark, root))
+    while not (folders := level.where("is_folder")).isEmpty():
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        level = materialize(_children(folders, _absolute(root)))
+        entries = entries.union(level)
+    return entries
+
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files below `root`, as `audio_files` without their content."""
+    return list_tree(spark, root).where("NOT is_folder").drop("is_folder")
 
-def read_audio_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files below `root` in the schema of `audio_files`; content is null if unreadable.
+
+def with_content(files: DataFrame, root: str) -> DataFrame:
+    """Add to listed files their `content`, which is null if it cannot be read.
 
     Only paths are shuffled. Content is a computed column, so a file is opened only if its row
     passes the query's filters and the query uses its content.
@@ -94,22 +92,11 @@ def read_audio_tree(spark: SparkSession, root: str) -> DataFrame:
                 contents = [_read_file(file_system, posixpath.join(base, path)) for path in group]
                 yield pa.array(contents, pa.binary())
 
-    files = list_tree(spark, root).where("NOT is_folder").drop("is_folder")
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
     return files.repartition(tasks, "path").withColumn("content", content_of("path"))
 
 
-def watch_audio_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files that land below `root`, as a stream of relative `path` and `content`.
-
-    Here Spark's rule is wanted: an upload stays unseen while its name starts with '.' or '_'.
-    """
-    files = spark.readStream.load(str(root), "binaryFile", BINARY_FILE, **WATCHING)
-    start = len(qualified_path(spark, str(root)).rstrip("/")) + 2
-    return files.selectExpr(f"substring(path, {start}) AS path", "content")
-
-
 def _read_file(file_system: fs.FileSystem, path: str) -> bytes | None:
     try:
         with file_system.open_input_file(path) as file:

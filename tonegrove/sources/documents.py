@@ -6,8 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tonegrove.sources.tables import Table
+from tonegrove.runtime import materialize
+from tonegrove.sources.tables import FILE_FORMATS, Table
+
+# What makes the MongoDB connector's append set the given fields of existing documents only.
+_UPDATING = {"operationType": "update", "upsertDocument": "false"}
 
 
 @dataclass(frozen=True)
@@ -15,13 +20,24 @@ class Collection:
     """Documents of a declared `schema`. A field that a document lacks is read as null.
 
     With a `path`, they are files of `store_format` in that folder. Without one, `store_format`
-    names a connector such as 'mongodb' and `options` say where the collection is.
+    names a connector such as 'mongodb' and `options` say where the collection is. `key` names
+    the field that identifies a document, for `insert_missing` and `update`.
     """
 
     schema: str
     path: str | None = None
     store_format: str = "json"
     options: Mapping[str, str] = field(default_factory=dict)
+    key: str | None = None
+
+    @staticmethod
+    def named(
+        name: str, schema: str, folder: str, store_format: str, options: Mapping[str, str]
+    ) -> Collection:
+        """A store's collection, keyed by `doc_id`. A store of files keeps it below `folder`."""
+        if store_format in FILE_FORMATS:
+            return Collection(schema, f"{folder}/{name}", store_format, options, "doc_id")
+        return Collection(schema, None, store_format, {**options, "collection": name}, "doc_id")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All documents."""
@@ -34,8 +50,30 @@ class Collection:
         if self.path:
             self._files(documents.sparkSession).append(documents)
         else:
+            documents = documents.to(StructType.fromDDL(self.schema))
             documents.write.save(format=self.store_format, mode="append", **self.options)
 
+    def insert_missing(self, documents: DataFrame) -> None:
+        """Insert the documents whose key is not stored yet, so a repeated load doubles none."""
+        key = self.key or "doc_id"
+        stored = self.read(documents.sparkSession).select(key)
+        missing = materialize(documents.join(stored, key, "left_anti"))
+        if not missing.isEmpty():
+            self.append(missing)
+
+    def update(self, changes: DataFrame) -> None:
+        """Set the fields of `changes` in the documents with their keys. None is created."""
+        if not self.key:
+            raise ValueError("Only a collection with a key can be updated.")
+        if self.path:
+            changed_fields = changes.drop(self.key).columns
+            self.append(
+                self.read(changes.sparkSession).drop(*changed_fields).join(changes, self.key)
+            )
+        else:
+            options = {**self.options, **_UPDATING, "idFieldList": self.key}
+            changes.write.save(format=self.store_format, mode="append", **options)
+
     def replace(self, documents: DataFrame) -> None:
         """Make `documents` the current dump of a folder."""
         if not self.path:
@@ -44,4 +82,5 @@ class Collection:
 
     def _files(self, spark: SparkSession) -> Table:
         options = {"ignoreNullFields": "true", **self.options}
-        return Table(spark, self.path, self.schema, file_format=self.store_format, options=options)
+        key = [self.key] if self.key else []
+        return Table(spark, self.path, self.schema, key, self.store_format, options)

@@ -1,6 +1,7 @@
 """Declared schemas of the tables that jobs read. Nothing is ever inferred from text files."""
 
-AUDIO_FILES = "path string, modified_at timestamp_ntz, size_bytes bigint, content binary"
+LISTED_FILES = "path string, modified_at timestamp_ntz, size_bytes bigint"
+AUDIO_FILES = f"{LISTED_FILES}, content binary"
 
 FEATURE_DOCS = "doc_id string, track_id string, audio_features array<double>"
 
@@ -13,6 +14,9 @@ LISTENERS = (
     "music array<string>, genres array<string>, recommendations array<string>"
 )
 
+# In a dump, a record holds the entries of `music` from the position `music_from` on.
+LISTENER_DUMP = f"{LISTENERS}, music_from bigint"
+
 MESSAGES = (
     "msg_offset bigint, msg_partition int, sent_at timestamp_ntz, msg_key binary, msg_value binary"
 )
@@ -20,13 +24,20 @@ MESSAGES = (
 # Jobs note beside a document what created or last changed it, so that a repeated or late change
 # is recognised. These columns are null for documents that were imported.
 FEATURE_ORIGIN = "path string, batch_id bigint, line_id bigint"
-LISTENER_ORIGIN = "signup_seq bigint, genres_seq bigint, play_offset bigint, play_partition int"
+LISTENER_ORIGIN = (
+    "signup_seq bigint, genres_seq bigint, play_seq bigint, "
+    "play_offset bigint, play_partition int, is_refreshed boolean"
+)
 
 SCHEMAS = {
     "audio_files": AUDIO_FILES,
     "audio_vectors": "path string, track_id string, features array<double>",
+    "extractions": (
+        f"{LISTED_FILES}, track_id string, features array<double>, reason string, detail string"
+    ),
     "raw_features": "row_id bigint, track_id string, features array<double>",
     "feature_docs": f"{FEATURE_DOCS}, {FEATURE_ORIGIN}",
+    "superseded_documents": f"{FEATURE_DOCS}, {FEATURE_ORIGIN}",
     "feature_csv_lines": "line_id bigint, file_name string, line string",
     "embeddings": "vec_id bigint, embedding array<float>",
     "projection": (
@@ -42,10 +53,8 @@ SCHEMAS = {
     "cluster_lists": "cluster_id int, rank int, track_id bigint, n_tracks bigint",
     "listeners": f"{LISTENERS}, {LISTENER_ORIGIN}",
     "libraries": "email string, pos bigint, song string, origin string, seq bigint",
-    "library_counts": (
-        "email string, song string, n_stored bigint, n_added bigint, "
-        "first_add bigint, first_play bigint"
-    ),
+    "library_lengths": "email string, length bigint",
+    "library_summaries": "email string, cluster_ids array<int>, listed_ids array<bigint>",
     "signups": (
         "seq bigint, submitted_at timestamp_ntz, "
         "name string, email string, birthday string, password string"
@@ -66,8 +75,15 @@ SCHEMAS = {
 # Tables in which an appended row replaces the earlier row with the same key.
 KEYS = {
     "listeners": ("email", "doc_id"),
-    "library_counts": ("email", "song"),
+    "libraries": ("email", "song", "pos"),
+    "library_lengths": ("email",),
+    "library_summaries": ("email",),
+    "audio_vectors": ("path",),
+    "extractions": ("path",),
     "latest_plays": ("email",),
     "live_catalog": ("track_id",),
     "play_counts": ("hour_start", "cluster_id"),
 }
+
+# Tables with one folder per value of a column, so that a filter on it reads only that folder.
+PARTITIONS = {"clustered_catalog": "cluster_id"}

@@ -3,27 +3,33 @@
 A table is a folder with one subfolder, a part, per write: `00000003.full.<tag>` replaces what
 came before and `00000004.add.<tag>` adds to it. A part counts once Spark has put its `_SUCCESS`
 file there. Nothing is overwritten, renamed or deleted, so readers keep a whole table while a
-write is under way and after one has failed, on object stores too.
+write is under way and after one has failed, on object stores too. A `sorted` part is a full one
+in the order of the table's key, so that Parquet's page index can skip to the keys of a lookup.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonegrove.runtime import small_frame
-from tonegrove.skew import first_per_group, join_lookup
+from tonegrove.runtime import materialize, small_frame
+from tonegrove.skew import first_per_group, join_materialized
 
-# By default a stream of files ignores those that are a week older than the newest one.
-ANY_FILE_AGE = "36500d"
+FILE_FORMATS = ("parquet", "orc", "avro", "json")
 
-_PART_NAME = re.compile(r"(\d+)\.(full|add)\.([\w-]+)")
+# A lookup of at most this many rows hands its keys to the scan. A larger one joins a full scan.
+PUSHED_KEYS = 500
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+_PART_NAME = re.compile(r"(\d+)\.(full|sorted|add)\.([\w-]+)")
 
 
 class _Part(NamedTuple):
@@ -46,10 +52,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """A path with its scheme and from the root, as Spark reports it for files."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one file rather than a folder or nothing."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.isFile(location)
+
+
+def path_version(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a file is rewritten, or a folder gains, loses or resizes one."""
     file_system, location = _hadoop_path(spark, path)
-    return file_system.makeQualified(location).toString()
+    status, summary = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    return digest(status.getPath().toString(), status.getModificationTime(), summary.getLength())
+
+
+def digest(*values: object) -> str:
+    """A short name for some values that can be part of a tag."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
+def _one_of(column: str, kind: str, texts: Sequence[str]) -> Column:
+    """A tree of short IN lists: of a long list, Parquet's page index would use only the range."""
+
+    def listed(part: Sequence[str]) -> str:
+        if len(part) > 8:
+            return f"({listed(part[: len(part) // 2])} OR {listed(part[len(part) // 2 :])})"
+        values = (f"CAST(string(X'{text.encode().hex()}') AS {kind})" for text in part)
+        return f"`{column}` IN ({', '.join(values)})" if part else "false"
+
+    return F.expr(listed(texts))
 
 
 def _started_parts(spark: SparkSession, path: str) -> list[_Part]:
@@ -63,8 +93,8 @@ class Table:
     """A table as it was when opened, plus what is written through this object.
 
     A write may carry a `tag`, such as the id of a micro-batch; writing a tag again does nothing.
-    With a `key`, an added row replaces the earlier row with that key. One job writes a table at
-    a time.
+    With a `key`, an added row replaces the earlier row with that key. With `partition_by`, each
+    value of that column has its own folder in a part. One job writes a table at a time.
     """
 
     def __init__(
@@ -75,8 +105,10 @@ class Table:
         key: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        partition_by: str | None = None,
     ) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
+        self._partition_by = partition_by
         self._declared = StructType.fromDDL(schema) if schema else None
         self._schema = self._declared
         self._format, self._options = file_format, dict(options or {})
@@ -108,9 +140,14 @@ class Table:
             self._write(rows, "add", tag)
 
     def compact(self, max_parts: int = 1) -> None:
-        """Rewrite the table as one part if it has more than `max_parts`."""
-        if len(self._live()) > max_parts:
-            self._write(self.read(), "full", self._parts[-1].tag)
+        """Rewrite the table as one part if it has more than `max_parts` or could be sorted."""
+        live, kind = self._live(), "sorted" if self.key else "full"
+        if len(live) > max_parts or (self.key and live and live[0].kind == "full"):
+            self._write(self.read(), kind, self._parts[-1].tag)
+
+    def replace_sorted(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table, laid out for lookups by key."""
+        self._write(rows, "sorted", None)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were `before` a tag was written."""
@@ -123,12 +160,20 @@ class Table:
     def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that match one of the distinct rows of `wanted` in all of its columns.
 
-        In a keyed table these must be key columns. While `wanted` is small enough to broadcast,
-        the table is scanned and only the matches are shuffled.
+        In a keyed table these must be key columns. A few keys cost only the pages that hold them.
+        For more the table is scanned, and while they can be broadcast only matches are shuffled.
         """
-        parts = self._live(before)
+        parts, wanted = self._live(before), materialize(wanted)
         versioned = bool(self.key) and len(parts) > 1
-        found = join_lookup(self._scan(parts, versioned), wanted, wanted.columns, "left_semi")
+        rows = self._scan(parts, versioned)
+        texts = wanted.select(*(F.col(name).cast("string") for name in wanted.columns))
+        keys = texts.coalesce(1).limit(PUSHED_KEYS + 1).collect()
+        if len(keys) <= PUSHED_KEYS:
+            for name, kind in wanted.dtypes:
+                rows = rows.where(_one_of(name, kind, list({key[name] for key in keys} - {None})))
+            found = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+        else:
+            found = join_materialized(rows, wanted, wanted.columns, "left_semi")
         return self._newest(found) if versioned else found
 
     def read_part(self, tag: str) -> DataFrame:
@@ -139,9 +184,21 @@ class Table:
         """The parts that make up the table now. All other subfolders are safe to expire."""
         return [f"{self.path}/{part}" for part in self._live()]
 
+    def base_tag(self) -> str:
+        """The tag of the write on which the current rows build; appending leaves it unchanged."""
+        return self._live()[0].tag
+
+    def growing_pattern(self) -> str:
+        """A glob for the parts that make up the table now, and all that are written from now on."""
+        last = f"{self._last_number:08d}"
+        later = [
+            f"{last[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(last) if digit < "9"
+        ]
+        return f"{self.path}/{{{','.join([*map(str, self._live()), *later])}}}"
+
     def _live(self, before: str | None = None) -> list[_Part]:
         parts = self._parts[: self.tags().index(before)] if before in self.tags() else self._parts
-        replaced = [index for index, part in enumerate(parts) if part.kind == "full"]
+        replaced = [index for index, part in enumerate(parts) if part.kind != "add"]
         return parts[max(replaced, default=0) :]
 
     def _scan(self, parts: list[_Part], with_file: bool = False) -> DataFrame:
@@ -149,9 +206,17 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         if not parts:
             return small_frame(self.spark, [], self._schema)
+
+        def load(folders: str | list[str]) -> DataFrame:
+            rows = self.spark.read.load(folders, self._format, self._schema, **self._options)
+            return rows.withColumn("_file", F.col("_metadata.file_path")) if with_file else rows
+
         folders = [f"{self.path}/{part}" for part in parts]
-        rows = self.spark.read.load(folders, self._format, self._schema, **self._options)
-        return rows.withColumn("_file", F.col("_metadata.file_path")) if with_file else rows
+        if not self._partition_by:
+            return load(folders)
+        # Spark finds partition folders below one root at a time, and puts their column last.
+        rows = reduce(lambda left, right: left.union(right), map(load, folders))
+        return rows.select(*self._schema.names) if self._schema else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [F.desc("_file")]).drop("_file")
@@ -162,7 +227,10 @@ class Table:
         if not _PART_NAME.fullmatch(str(part)):
             raise ValueError(f"A tag has only letters, digits, '_' and '-', unlike {tag!r}.")
         rows = rows.to(self._declared) if self._declared else rows
+        rows = rows.repartitionByRange(*self.key) if kind == "sorted" else rows
+        rows = rows.sortWithinPartitions(*self.key) if self.key and kind != "full" else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{part}", self._format, **self._options)
+        writer = writer.options(**(_SHORT_PAGES if kind == "sorted" else {}), **self._options)
+        writer.save(f"{self.path}/{part}", self._format, partitionBy=self._partition_by)
         self._schema = rows.schema
         self._parts.append(part)

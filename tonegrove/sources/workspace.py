@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tonegrove.runtime import fresh_folder, small_frame, together
-from tonegrove.sources.schemas import KEYS, SCHEMAS
-from tonegrove.sources.tables import Table, path_exists
+from tonegrove.runtime import fresh_name, shared_folder, small_frame, together
+from tonegrove.sources.schemas import KEYS, PARTITIONS, SCHEMAS
+from tonegrove.sources.tables import Table, digest, path_exists, path_version
 
 log = logging.getLogger(__name__)
 
@@ -18,29 +18,50 @@ class Workspace:
 
     An input is the table `<name>` that an earlier job wrote, or else `<name>.parquet`. Jobs are
     therefore chained by giving them one folder for both. Without `out_dir`, outputs go to a new
-    folder under `spark.checkpoint.dir`.
+    folder under `spark.checkpoint.dir`. A job that `resumes` reads its own outputs where it has
+    written them, so the data folder only gives it the first version of each table.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, resumes: bool = False
+    ) -> None:
+        self.spark, self.resumes = spark, resumes
         self.data_dir = str(data_dir).rstrip("/")
-        self.out_dir = str(out_dir).rstrip("/") if out_dir else fresh_folder(spark)
+        self._given_out_dir, self._own_name = out_dir and str(out_dir).rstrip("/"), fresh_name()
+
+    @property
+    def out_dir(self) -> str:
+        """Where outputs go. A job that has none needs no shared folder."""
+        return self._given_out_dir or f"{shared_folder(self.spark)}/{self._own_name}"
 
     @property
     def in_place(self) -> bool:
         """Whether outputs become the next versions of the inputs."""
-        return self.data_dir == self.out_dir
+        return self.resumes or self.data_dir == self._given_out_dir
 
     def stored_input(self, name: str) -> Table:
-        """The table of this name that an earlier job may have written to the data folder."""
+        """The table of this name that an earlier job may have written."""
+        if self.resumes and (own := self.table(name)).exists():
+            return own
         return self._open(self.data_dir, name)
 
+    def imported(self, name: str) -> str:
+        """The Parquet file or folder that is the input until a job has written the table."""
+        return f"{self.data_dir}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
         stored = self.stored_input(name)
         if stored.exists():
             return stored.read()
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.imported(name))
+
+    def version(self, name: str) -> str | None:
+        """A digest that changes whenever an input does, or None if there is no such input."""
+        stored, path = self.stored_input(name), self.imported(name)
+        if stored.exists():
+            return digest(stored.tags())
+        return path_version(self.spark, path) if path_exists(self.spark, path) else None
 
     def table(self, name: str) -> Table:
         """An output table. `<name>/<job>` is one job's own table of the kind `<name>`."""
@@ -63,16 +84,16 @@ class Workspace:
         self.save(name, small_frame(self.spark, rows, figures.schema))
         return rows
 
-    def continued(self, name: str, start: DataFrame | None = None) -> Table:
-        """An output table that begins with `start`, by default the input of the same name."""
+    def continued(self, name: str) -> Table:
+        """An output table that begins with the input of the same name."""
         table = self.table(name)
         if not table.exists():
-            table.replace(start or self.read(name))
+            table.replace(self.read(name))
         return table
 
     def appendable(self, name: str) -> Table:
         """An output table to append to. In place, it takes over an imported input of that name."""
-        imported = self.in_place and path_exists(self.spark, f"{self.data_dir}/{name}.parquet")
+        imported = self.in_place and path_exists(self.spark, self.imported(name))
         return self.continued(name) if imported else self.table(name)
 
     def checkpoint(self, job: str) -> str:
@@ -81,4 +102,5 @@ class Workspace:
 
     def _open(self, folder: str, name: str) -> Table:
         kind = name.partition("/")[0]
-        return Table(self.spark, f"{folder}/{name}", SCHEMAS.get(kind), KEYS.get(kind, ()))
+        schema, key = SCHEMAS.get(kind), KEYS.get(kind, ())
+        return Table(self.spark, f"{folder}/{name}", schema, key, partition_by=PARTITIONS.get(kind))

@@ -2,7 +2,8 @@
 
 Each job takes its input from `topic` or `source`. Without one, it replays the matching table of
 the data folder, which is how an archived log is backfilled. By default a job handles what is there
-and returns its final table; with `every`, such as '30 seconds', it keeps running. Started again
-with the same `out_dir`, it resumes from its checkpoint. Jobs that tell copies apart by state
-remember every row, unless `remember`, such as '7 days', says how long is enough.
+and returns its final table; with `every`, such as '30 seconds', it keeps running on a topic, a
+folder or a written table. Started again with the same `out_dir`, it resumes from its checkpoint.
+Jobs that tell copies apart by state remember every row, unless `remember`, such as '7 days', says
+how long is enough.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tonegrove.plans import inputs
 from tonegrove.runtime import materialize, small_frame, together
 from tonegrove.sources.topics import Topic
 from tonegrove.sources.workspace import Workspace
-from tonegrove.streaming.runner import first_deliveries, play_stream, replay, run_stream, upsert
+from tonegrove.streaming.runner import Stream, first_deliveries, upsert
 
 # What identifies a record, however often it is delivered.
 RECORD_ID = ["msg_partition", "msg_offset"]
@@ -27,9 +29,20 @@ DELIVERY = "micro_batch string, n_delivered bigint, n_failed bigint, error strin
 HOUR_START = "make_timestamp_ntz(year(sent_at), month(sent_at), day(sent_at), hour(sent_at), 0, 0)"
 
 
-def _decoded_once(workspace: Workspace, topic: Topic | None, remember: str | None) -> DataFrame:
-    records = first_deliveries(play_stream(workspace, topic), RECORD_ID, remember)
-    return messages.decode_records(records)
+def _decoded_once(stream: Stream, topic: Topic | None, remember: str | None) -> DataFrame:
+    return messages.decode_records(first_deliveries(stream.plays(topic), RECORD_ID, remember))
+
+
+def _micro_batch_id(any_column: str) -> Column:
+    """The number of the micro-batch that a row is in. The checkpoint keeps it rising."""
+
+    @F.arrow_udf("bigint")
+    def batch_id(rows: pa.Array) -> pa.Array:
+        return pa.repeat(
+            int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows)
+        )
+
+    return batch_id(any_column)
 
 
 def publish_activity(
@@ -50,20 +63,20 @@ def publish_activity(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     sink = sink or Topic(f"{workspace.out_dir}/activity_topic")
-    deliveries = workspace.table("deliveries")
+    publish, deliveries = sink.publisher(spark), workspace.table("deliveries")
 
     def deliver(records: DataFrame, tag: str) -> None:
         n_records = records.count()
         try:
-            sink.publish(records, tag)
+            publish(records, tag)
         except Exception as error:
             deliveries.append(small_frame(spark, [(tag, 0, n_records, str(error))], DELIVERY))
             raise
         deliveries.append(small_frame(spark, [(tag, n_records, 0, None)], DELIVERY), tag)
 
-    plays = usable_actions(source or replay(workspace, "library_actions"), "play")
-    records = first_deliveries(messages.play_records(plays), ["seq"], remember)
-    run_stream(records, deliver, checkpoint or workspace.checkpoint("publish_activity"), every)
+    stream = Stream(workspace, checkpoint or workspace.checkpoint("publish_activity"), every)
+    plays = usable_actions(source or stream.replay("library_actions"), "play")
+    stream.run(first_deliveries(messages.play_records(plays), ["seq"], remember), deliver)
     return sink.read(spark).select("seq", "msg_key", "msg_value")
 
 
@@ -88,8 +101,8 @@ def decode_activity(
             lambda: rejects.append(messages.invalid_records(decoded), tag),
         )
 
-    decoded = _decoded_once(workspace, topic, remember)
-    run_stream(decoded, store, checkpoint or workspace.checkpoint(job), every)
+    stream = Stream(workspace, checkpoint or workspace.checkpoint(job), every)
+    stream.run(_decoded_once(stream, topic, remember), store)
     accepted = plays.read().withColumn("status", F.lit("ok"))
     records = accepted.unionByName(rejects.read(), allowMissingColumns=True)
     return records.select(*RECORD_ID, "status", "email", "song", "sent_at")
@@ -107,21 +120,21 @@ def latest_play(
     """Keep each email's most recent song as streaming state, and its changes in `latest_plays`."""
     workspace = Workspace(spark, data_dir, out_dir)
     table = workspace.table("latest_plays")
-    plays = messages.valid_plays(messages.decode_records(play_stream(workspace, topic)))
-    # `age` falls from one micro-batch to the next. A record keeps the age of its first delivery,
-    # so an email has changed just if its latest record is as young as any that it has had.
+    stream = Stream(workspace, checkpoint or workspace.checkpoint("latest_play"), every)
+    plays = messages.valid_plays(messages.decode_records(stream.plays(topic)))
+    # Offset and partition alone pick the latest record. Among its deliveries the first one counts,
+    # so an email has changed just if that came in the last micro-batch that had the email.
     changes = (
-        plays.withColumn("age", -F.unix_micros(F.current_timestamp()))
+        plays.withColumn("batch", _micro_batch_id("msg_partition"))
         .groupBy("email")
         .agg(
-            F.expr("max(struct(msg_offset, msg_partition, age, song)) AS latest"),
-            F.expr("min(age) AS youngest"),
+            F.expr("max(struct(msg_offset, msg_partition, -batch AS earliness, song)) AS latest"),
+            F.expr("max(batch) AS last_batch"),
         )
-        .where("latest.age = youngest")
+        .where("latest.earliness = -last_batch")
         .select("email", "latest.song", "latest.msg_partition", "latest.msg_offset")
     )
-    checkpoint = checkpoint or workspace.checkpoint("latest_play")
-    run_stream(changes, lambda rows, tag: upsert(table, rows, tag), checkpoint, every, "update")
+    stream.run(changes, lambda rows, tag: upsert(table, rows, tag), "update")
     return table.read()
 
 
@@ -144,7 +157,7 @@ def publish_play_recommendations(
     """
     workspace, job = Workspace(spark, data_dir, out_dir), "publish_play_recommendations"
     sink = sink or Topic(f"{workspace.out_dir}/recommendations_topic")
-    rejects = workspace.table(f"rejected_messages/{job}")
+    publish, rejects = sink.publisher(spark), workspace.table(f"rejected_messages/{job}")
     clustered = inputs.track_clusters(workspace)
     lists = materialize(recommend.cluster_lists(clustered, n))
 
@@ -154,12 +167,12 @@ def publish_play_recommendations(
         answers = messages.answer_records(seeds.join(F.broadcast(lists), "cluster_id"))
         together(
             spark,
-            lambda: sink.publish(answers, tag),
+            lambda: publish(answers, tag),
             lambda: rejects.append(messages.invalid_records(decoded), tag),
         )
 
-    decoded = _decoded_once(workspace, topic, remember)
-    run_stream(decoded, answer, checkpoint or workspace.checkpoint(job), every)
+    stream = Stream(workspace, checkpoint or workspace.checkpoint(job), every)
+    stream.run(_decoded_once(stream, topic, remember), answer)
     return messages.read_answers(sink.read(spark))
 
 
@@ -204,10 +217,11 @@ def stream_play_counts(
             lambda: upsert(audience, heard.where("known IS NULL"), tag),
         )
 
-    plays = messages.valid_plays(_decoded_once(workspace, topic, remember)).select(
+    stream = Stream(workspace, checkpoint or workspace.checkpoint("stream_play_counts"), every)
+    plays = messages.valid_plays(_decoded_once(stream, topic, remember)).select(
         F.expr(HOUR_START).alias("hour_start"), "email", parse_song_id("song").alias("track_id")
     )
-    run_stream(plays, count, checkpoint or workspace.checkpoint("stream_play_counts"), every)
+    stream.run(plays, count)
     return counts.read()
 
 

@@ -14,9 +14,10 @@ from tonegrove.operators.corpus import audio_tracks
 from tonegrove.plans import inputs
 from tonegrove.plans.extraction import feature_values
 from tonegrove.runtime import materialize, spread, together
-from tonegrove.sources.audio_tree import watch_audio_tree
+from tonegrove.sources.audio_tree import with_content
+from tonegrove.sources.tables import is_file, path_version
 from tonegrove.sources.workspace import Workspace
-from tonegrove.streaming.runner import replay, run_stream, upsert
+from tonegrove.streaming.runner import Stream, upsert
 
 
 def stream_audio_features(
@@ -31,13 +32,15 @@ def stream_audio_features(
 ) -> DataFrame:
     """Extract raw vectors from the files that land below `audio_root`, or in `audio_files`.
 
-    Appends to `audio_vectors` and `audio_failures`.
+    Appends to `audio_vectors` and `audio_failures`. Hidden and empty files count as in a batch
+    job, and a file below `audio_root` that changes is extracted again.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     vectors, rejects = workspace.table("audio_vectors"), workspace.table("audio_failures")
 
     def extract(files: DataFrame) -> DataFrame:
-        return audio.feature_vectors(spread(files, "path"), analysis)
+        files = with_content(files, audio_root) if audio_root else spread(files, "path")
+        return audio.feature_vectors(files, analysis)
 
     def store(results: DataFrame, tag: str) -> None:
         together(
@@ -46,9 +49,9 @@ def stream_audio_features(
             lambda: rejects.append(audio.failures(results), tag),
         )
 
-    files = watch_audio_tree(spark, audio_root) if audio_root else replay(workspace, "audio_files")
-    checkpoint = checkpoint or workspace.checkpoint("stream_audio_features")
-    run_stream(audio_tracks(files), store, checkpoint, every, prepare=extract)
+    stream = Stream(workspace, checkpoint or workspace.checkpoint("stream_audio_features"), every)
+    files = stream.new_files(audio_root) if audio_root else stream.replay("audio_files")
+    stream.run(audio_tracks(files), store, prepare=extract)
     return feature_values(vectors.read())
 
 
@@ -65,7 +68,8 @@ def stream_catalog_updates(
     """Assign arriving `feature_docs` to the saved clusters, keeping sizes and lists current.
 
     Upserts into `live_catalog`, replaces `cluster_lists` and appends to `unusable_documents`. An
-    older document that arrives late takes its track over, and may move it to another cluster.
+    older document that arrives late takes its track over, and may move it to another cluster. When
+    a job replaces the whole feature store, the live catalog starts over from the new one.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     catalog, lists = workspace.table("live_catalog"), workspace.table("cluster_lists")
@@ -87,13 +91,30 @@ def stream_catalog_updates(
             lambda: rejects.append(unusable, tag),
         )
 
-    documents = source or replay(workspace, "feature_docs")
-    documents = documents.select("doc_id", "track_id", "audio_features")
-    checkpoint = checkpoint or workspace.checkpoint("stream_catalog_updates")
-    run_stream(documents, update, checkpoint, every)
+    def edition() -> str:
+        return "source" if source else _store_edition(workspace)
+
+    checkpoint, followed = checkpoint or workspace.checkpoint("stream_catalog_updates"), None
+    while followed != edition():
+        followed = edition()
+        stream = Stream(workspace, f"{checkpoint}/{followed}", every)
+        documents = source or stream.replay("feature_docs")
+        for table in (catalog, lists):
+            if followed not in table.tags():
+                table.replace(table.read().limit(0), followed)
+        documents = documents.select("doc_id", "track_id", "audio_features")
+        stream.run(documents, update, until=lambda: edition() != followed)
     return lists.read()
 
 
+def _store_edition(workspace: Workspace) -> str:
+    """A name for the feature store that stays while it grows and changes when it is replaced."""
+    stored, path = workspace.stored_input("feature_docs"), workspace.imported("feature_docs")
+    if stored.exists():
+        return stored.base_tag()
+    return path_version(workspace.spark, path) if is_file(workspace.spark, path) else "imported"
+
+
 def _refreshed_lists(lists: DataFrame, changes: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
     """The lists and sizes after `changes`. The catalog is read only if a listed track has moved."""
     member = ["cluster_id", "track_id"]

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import math
-import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegrove.runtime import materialize, small_frame
-from tonegrove.sources.schemas import SCHEMAS
-from tonegrove.sources.tables import ANY_FILE_AGE, Table
+from tonegrove.sources.audio_tree import list_files
+from tonegrove.sources.file_streams import MIN_BATCHES, refuse_rewritten_files, stream_files
+from tonegrove.sources.schemas import LISTED_FILES, SCHEMAS
+from tonegrove.sources.tables import Table, is_file, path_version
 from tonegrove.sources.topics import Topic
 from tonegrove.sources.workspace import Workspace
 
@@ -24,9 +23,6 @@ log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A replay is cut into at least this many micro-batches, of at most this many files.
-MIN_REPLAY_BATCHES = 3
-MAX_FILES_PER_BATCH = 2000
 MAX_ROWS_PER_FILE = 100_000
 
 # A table that a stream reads is rewritten as one part after this many micro-batches.
@@ -39,41 +35,6 @@ _ON_DISK_STATE = {
 }
 
 
-def replay(workspace: Workspace, name: str, redact: Transform | None = None) -> DataFrame:
-    """The input `<name>.parquet` as a stream of several micro-batches.
-
-    A folder with enough files is streamed where it lies. Anything else is first copied, row for
-    row, into smaller files under `landing`; `redact` keeps secrets out of that copy. Either way a
-    restart picks up the files that were added since.
-    """
-    spark, schema = workspace.spark, SCHEMAS[name]
-    path, landing = f"{workspace.data_dir}/{name}.parquet", f"{workspace.out_dir}/landing/{name}"
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    if 0 < len(files) < MIN_REPLAY_BATCHES or Table(spark, landing).exists():
-        for file in files:
-            rows = spark.read.schema(schema).parquet(unquote(file))
-            per_file = min(math.ceil(rows.count() / MIN_REPLAY_BATCHES), MAX_ROWS_PER_FILE)
-            split = {"maxRecordsPerFile": str(per_file)}
-            tag = hashlib.sha256(file.encode()).hexdigest()[:16]
-            Table(spark, landing, options=split).append(redact(rows) if redact else rows, tag)
-        copy = Table(spark, landing, schema)
-        finished_parts = ",".join(map(posixpath.basename, copy.folders()))
-        path, files = f"{landing}/{{{finished_parts}}}", copy.read().inputFiles()
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", _files_per_batch(len(files))).parquet(path)
-
-
-def _files_per_batch(n_files: int) -> int:
-    even_share = math.ceil(n_files / MIN_REPLAY_BATCHES)
-    leaving_a_last_batch = (n_files - 1) // (MIN_REPLAY_BATCHES - 1)
-    return max(min(even_share, leaving_a_last_batch, MAX_FILES_PER_BATCH), 1)
-
-
-def play_stream(workspace: Workspace, topic: Topic | None) -> DataFrame:
-    """The records of `topic` from its start or, without one, a replay of `play_messages`."""
-    return topic.read_stream(workspace.spark) if topic else replay(workspace, "play_messages")
-
-
 def first_deliveries(stream: DataFrame, key: list[str], remember: str | None) -> DataFrame:
     """Each `key` once. No row is ever dropped for being late.
 
@@ -86,7 +47,7 @@ def first_deliveries(stream: DataFrame, key: list[str], remember: str | None) ->
     return timed.dropDuplicatesWithinWatermark(key).drop("_seen_at")
 
 
-def upsert(table: Table, rows: DataFrame, tag: str) -> None:
+def upsert(table: Table, rows: DataFrame, tag: str | None = None) -> None:
     """Write only the new and changed rows of a table that every micro-batch reads.
 
     The table is compacted from time to time, so that those reads stay cheap.
@@ -95,6 +56,16 @@ def upsert(table: Table, rows: DataFrame, tag: str) -> None:
     table.append(rows, tag)
 
 
+def kept_table(workspace: Workspace, name: str, start: Callable[[], DataFrame]) -> Table:
+    """An output table that micro-batches look up by key. If it is new, it begins with `start`."""
+    table = workspace.table(name)
+    if table.exists():
+        table.compact(MAX_PARTS)
+    else:
+        table.replace_sorted(start())
+    return table
+
+
 @contextmanager
 def _on_disk_state(spark: SparkSession) -> Iterator[None]:
     """Start queries with RocksDB state unless the session has chosen a provider.
@@ -112,36 +83,118 @@ def _on_disk_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_stream(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    every: str | None = None,
-    output_mode: str = "append",
-    prepare: Transform | None = None,
-) -> None:
-    """Call `handle(rows, tag)` for each micro-batch. An error in source or sink is raised.
+class Stream:
+    """One job's streaming query: where its input comes from, its checkpoint and its interval.
 
-    `rows` is the micro-batch after `prepare`, computed once however many tables it feeds. `tag`
-    is the same whenever that micro-batch is replayed, which is how the tables recognise it.
+    Without `every` it handles what has arrived and ends. With it, it runs until it is stopped.
     """
-    spark = stream.sparkSession
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = materialize(prepare(batch) if prepare else batch)
-        # A stream's own session has adaptive execution off. A union moves the rows to ours.
-        handle(small_frame(spark, [], rows.schema).union(rows), f"{query_id}-{batch_id}")
-        log.info("%s: stored micro-batch %d", checkpoint, batch_id)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _on_disk_state(spark):
-        query = writer.start(checkpointLocation=checkpoint)
-    try:
-        query.awaitTermination()
-    except StreamingQueryException:
-        log.exception("%s: the stream has stopped and will resume from this checkpoint", checkpoint)
-        raise
-    finally:
-        query.stop()
+
+    def __init__(self, workspace: Workspace, checkpoint: str, every: str | None) -> None:
+        self.workspace, self.spark = workspace, workspace.spark
+        self.checkpoint, self.every = checkpoint, every
+        self._look_again: Callable[[], None] = lambda: None
+
+    def replay(self, name: str, redact: Transform | None = None) -> DataFrame:
+        """An input table as a stream, found as `Workspace.read` finds it.
+
+        A written table or a folder is streamed where it lies, with all that is added to it. A
+        single file cannot grow, so it cannot be watched. It is replayed from a copy in smaller
+        files, and again whenever it has been rewritten; `redact` keeps secrets out of that copy.
+        """
+        stored, path = self.workspace.stored_input(name), self.workspace.imported(name)
+        if stored.exists():
+            path = stored.growing_pattern()
+        elif not is_file(self.spark, path):
+            self._guard(path)
+        elif self.every:
+            raise ValueError(f"{path} is a single file; only a folder or a topic can be watched.")
+        else:
+            rows = self.workspace.read(name)
+            path = self._land(redact(rows) if redact else rows, path_version(self.spark, path))
+        return stream_files(self.spark, path, SCHEMAS[name], bool(self.every))
+
+    def plays(self, topic: Topic | None) -> DataFrame:
+        """The records of `topic` from its start or, without one, a replay of `play_messages`."""
+        if not topic:
+            return self.replay("play_messages")
+        if topic.is_folder:
+            self._guard(topic.name)
+        return topic.read_stream(self.spark, bool(self.every))
+
+    def new_files(self, root: str) -> DataFrame:
+        """The listing of each file that lands, or changes, below `root`.
+
+        Spark's own source would skip empty files and names that start with '.' or '_', so the
+        tree is listed as for a batch job, and the entries that are new are what is streamed.
+        """
+        landing = f"{self.checkpoint}/landing"
+
+        def list_again() -> None:
+            known, files = Table(self.spark, landing, LISTED_FILES), list_files(self.spark, root)
+            new = materialize(files.join(known.read(), files.columns, "left_anti"))
+            if not (known.exists() and new.isEmpty()):
+                self._land(new.repartition(new.count() // MAX_ROWS_PER_FILE + 1, "path"))
+
+        self._watch(list_again)
+        one_by_one = {"maxFilesPerTrigger": "1"}
+        pattern = Table(self.spark, landing).growing_pattern()
+        return stream_files(self.spark, pattern, LISTED_FILES, True, options=one_by_one)
+
+    def run(
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, str], object],
+        output_mode: str = "append",
+        prepare: Transform | None = None,
+        until: Callable[[], bool] = lambda: False,
+    ) -> None:
+        """Call `handle(rows, tag)` for each micro-batch. An error in source or sink is raised.
+
+        `handle` gets the micro-batch after `prepare`, computed once however many tables it feeds.
+        `tag` is the same whenever that micro-batch is replayed, which is how tables recognise it.
+        A running stream also ends once `until` holds.
+        """
+        spark = self.spark
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            batch = materialize(prepare(batch) if prepare else batch)
+            # A stream's own session has adaptive execution off. A union moves the rows to ours.
+            handle(small_frame(spark, [], batch.schema).union(batch), f"{query_id}-{batch_id}")
+            log.info("%s: stored micro-batch %d", self.checkpoint, batch_id)
+
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+        with _on_disk_state(spark):
+            query = writer.start(checkpointLocation=self.checkpoint)
+        try:
+            while self.every and not query.awaitTermination(self._seconds()):
+                if until():
+                    return
+                self._look_again()
+            query.awaitTermination()
+        except StreamingQueryException:
+            log.exception("%s: the stream has stopped and will resume from here", self.checkpoint)
+            raise
+        finally:
+            query.stop()
+
+    def _seconds(self) -> int:
+        trigger = self.spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(self.every)
+        return max(trigger.intervalMs() // 1000, 1)
+
+    def _watch(self, look: Callable[[], None]) -> None:
+        """Look at the input now, and once per interval while the stream runs."""
+        self._look_again = look
+        look()
+
+    def _guard(self, folder: str) -> None:
+        self._watch(lambda: refuse_rewritten_files(self.spark, folder, f"{self.checkpoint}/seen"))
+
+    def _land(self, rows: DataFrame, tag: str | None = None) -> str:
+        """Add rows, in several files, to a table beside the checkpoint; return a glob for it."""
+        per_file = min(math.ceil(rows.count() / MIN_BATCHES), MAX_ROWS_PER_FILE)
+        split = {"maxRecordsPerFile": str(per_file)}
+        landing = Table(self.spark, f"{self.checkpoint}/landing", options=split)
+        landing.append(rows, tag)
+        return landing.growing_pattern()
