@@ -70,7 +70,8 @@ def test_a_lookup_beyond_the_size_limit_is_salted(spark, facts, nothing_small, u
 def test_the_size_check_counts_the_bytes_of_long_values(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
     assert skew.fits_broadcast(spark.range(100))
-    for wide in ("repeat('x', 200)", "sequence(1, 50)", "array(repeat('x', 200))"):
+    nested = "struct(array_repeat(struct(1, 2), 5))"
+    for wide in ("repeat('x', 200)", "sequence(1, 50)", "array(repeat('x', 200))", nested):
         assert not skew.fits_broadcast(spark.range(100).selectExpr(f"{wide} AS value"))
 
 

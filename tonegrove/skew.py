@@ -13,7 +13,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tonegrove.runtime import materialize, shuffle_partitions, small_frame
 
@@ -46,13 +46,23 @@ def _planner_broadcasts(frame: DataFrame) -> bool:
     return int(str(estimate)) <= _broadcast_threshold(frame.sparkSession)
 
 
-def _field_bytes(field: StructField) -> str:
-    name, kind = f"`{field.name}`", field.dataType
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in a row."""
     if isinstance(kind, NumericType):
         return "8"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"24 + 8L * coalesce(array_size({name}), 0)"
-    text = name if isinstance(kind, (StringType, BinaryType)) else f"CAST({name} AS STRING)"
+    if isinstance(kind, StructType):
+        fields = (_bytes_of(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16", *fields])
+    if isinstance(kind, ArrayType):
+        each = _bytes_of("element", kind.elementType)
+        if "element" not in each:
+            return f"24 + coalesce(bigint(array_size({value})), 0) * ({each})"
+        return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)"
+    text = value if isinstance(kind, (StringType, BinaryType)) else f"CAST({value} AS STRING)"
     return f"16 + coalesce(octet_length({text}), 0)"
 
 
@@ -60,7 +70,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Measure `frame` and tell whether it may be broadcast. Never, if the session forbids it."""
     if _broadcast_threshold(frame.sparkSession) < 0:
         return False
-    row_bytes = " + ".join(["8L", *map(_field_bytes, frame.schema.fields)])
+    fields = (_bytes_of(_quoted(field.name), field.dataType) for field in frame.schema)
+    row_bytes = " + ".join(["8L", *fields])
     return (frame.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -115,7 +126,7 @@ def join_materialized(
 
 def _hashable_columns(rows: DataFrame) -> list[str]:
     usable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    return [f"`{name.replace('`', '``')}`" for name in usable]
+    return list(map(_quoted, usable))
 
 
 def _among(expression: str, numbers: Collection[int]) -> Column:

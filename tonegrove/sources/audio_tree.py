@@ -39,12 +39,21 @@ def _absolute(root: str) -> str:
     return str(root) if ":/" in str(root) else os.path.abspath(root)
 
 
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. Other file systems only list a folder whole."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as names:
+            yield from (file_system.get_file_info(name.path) for name in names)
+    else:
+        yield from file_system.get_file_info(fs.FileSelector(folder))
+
+
 def _children(folders: DataFrame, root: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _file_system(root)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            selector = fs.FileSelector(posixpath.join(base, folder))
-            for entries in batched(file_system.get_file_info(selector), ENTRIES_PER_BATCH):
+            listing = _entries(file_system, posixpath.join(base, folder))
+            for entries in batched(listing, ENTRIES_PER_BATCH):
                 columns = {
                     "path": [posixpath.join(folder, entry.base_name) for entry in entries],
                     "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
