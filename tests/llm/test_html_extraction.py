@@ -45,6 +45,7 @@ def test_the_query_returns_exactly_the_articles(spark, sample_dir):
         ('<div class="has-sidebar">a<span hidden>x</span>b<div role=dialog>y</div></div>', ["ab"]),
         ("<form><main><ul><li class=ad>x<li>a</ul></main></form></div></i>", ["a"]),
         ("<p>a<script>never closed", ["a"]),
+        pytest.param(f"&#{'9' * 5000};", ["\ufffd"], id="huge reference"),
         pytest.param(
             "<div>" * 20_000 + "a" + "</i>" * 20_000 + '<a b="' * 20_000, ["a"], id="deep"
         ),

@@ -45,6 +45,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# A character number far beyond Unicode, which Python would refuse to read.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # How closely an element marks the main text.
 _CLOSENESS = {"main": 1, "article": 2}
 
@@ -93,7 +96,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_furniture:
-            self._parts.append(html.unescape(text))
+            self._parts.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)))
 
     def end_line(self) -> None:
         if self._parts and not self._stack[-1].is_furniture:
