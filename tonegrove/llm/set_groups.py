@@ -17,6 +17,7 @@ from tonegrove.llm.components import connected_components
 from tonegrove.llm.scratch import Scratch
 from tonegrove.llm.set_filters import Jaccard
 from tonegrove.llm.texts import offsets_of, ranges
+from tonegrove.skew import number_rows
 
 # From this many sets on, a bucket is worth clearing of those that only share a passage.
 CROWDED = 64
@@ -99,13 +100,6 @@ def _link_the_rest(
     unsettled = unsettled.groupBy("set_id", "size", "leader", "label")
     blocked = scratch.table(_in_blocks(unsettled.agg(F.collect_list(entry).alias("entries"))))
 
-    # An outsider visits every block of a bucket; the others visit the blocks with an outsider.
-    entries = blocked.select("set_id", "block", F.inline("entries"))
-    visitors = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_outsider"))))
-    hosts = entries.select("bucket", F.col("block").alias("host"), visitors.alias("is_outsider"))
-    visits = entries.join(hosts.distinct(), ["bucket", "is_outsider"])
-    tile = F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high")
-    visits = visits.select("set_id", *tile).distinct()
     contents = blocked.join(sets.select("set_id", "shingles"), "set_id")
     contents = contents.selectExpr(
         "set_id", "label", "block", "entries.bucket AS buckets", "shingles"
@@ -114,17 +108,40 @@ def _link_the_rest(
     def link_tile(members: pa.Table) -> pa.Table:
         return _spanning_links(members, jaccard)
 
-    tiles = visits.join(contents, "set_id").groupBy("low", "high")
+    tiles = _tiles_of(blocked).join(contents, "set_id").groupBy("low", "high")
     return tiles.applyInArrow(link_tile, "one bigint, other bigint")
 
 
 def _in_blocks(sets: DataFrame) -> DataFrame:
     """Add a `block` to each set: neighbours by leader, fewer of them the larger they are."""
     size_bits = F.ceil(F.log2(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS)))).cast("int")
-    ordered = sets.repartitionByRange("leader", "set_id").sortWithinPartitions("leader", "set_id")
-    numbered = ordered.withColumns({"number": F.monotonically_increasing_id(), "bits": size_bits})
-    block = F.expr(f"(number DIV greatest(shiftright({BLOCK_SHINGLES}, bits), 1)) * 32 + bits")
-    return numbered.select(*sets.columns, block.alias("block"))
+    numbered = number_rows(sets, [], ["leader", "set_id"]).withColumn("bits", size_bits)
+    capacity = f"greatest(shiftright({BLOCK_SHINGLES}, bits), 1)"
+    block = f"shiftleft(bigint(bits), 48) + pos DIV {capacity} AS block"
+    return numbered.selectExpr(*sets.columns, block)
+
+
+def _tiles_of(blocked: DataFrame) -> DataFrame:
+    """Each `set_id` with the `low` and `high` block of every tile in which it has a candidate.
+
+    An outsider visits every block of a bucket, and the others visit the blocks with an outsider.
+    Near copies share many buckets and lie in neighbouring blocks, so the blocks are joined and
+    merged as masks of 64 at a time.
+    """
+    entries = blocked.select("set_id", "block", F.inline("entries"))
+    visitors = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_outsider"))))
+    hosts = (
+        entries.withColumn("is_outsider", visitors)
+        .groupBy("bucket", "is_outsider", F.expr("block - block % 64 AS base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(block % 64))) AS mask"))
+    )
+    return (
+        entries.join(hosts, ["bucket", "is_outsider"])
+        .groupBy("set_id", "block", "base")
+        .agg(F.bit_or("mask").alias("mask"))
+        .selectExpr("*", "explode(filter(sequence(0, 63), n -> bit_get(mask, n) = 1)) AS n")
+        .selectExpr("set_id", "least(block, base + n) AS low", "greatest(block, base + n) AS high")
+    )
 
 
 class _Sets:
