@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonegrove.runtime import fresh_folder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join whose smaller side measures less than this in every partition needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 class Scratch:
@@ -24,12 +28,12 @@ class Scratch:
         self.spark, self._folder, self._numbers = spark, fresh_folder(spark), count()
 
     def __enter__(self) -> Scratch:
-        self._setting = self.spark.conf.get(_FREE_SHUFFLES)
-        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        self._earlier = {key: self.spark.conf.get(key) for key in _SETTINGS}
+        self._configure(_SETTINGS)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.spark.conf.set(_FREE_SHUFFLES, self._setting)
+        self._configure(self._earlier)
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -39,3 +43,7 @@ class Scratch:
         # Most columns are hashes, for which building a dictionary is wasted work.
         rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _configure(self, settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
