@@ -109,13 +109,15 @@ def test_new_audio_joins_the_clusters_and_their_lists(spark, data_dirs, scalable
     )
 
 
-def test_onboarding_survives_a_stop_and_stores_no_track_twice(spark, odd_dir, store, output):
-    expected, before = onboarded_rows(spark, odd_dir), training.assign_clusters(spark, store, store)
+def test_onboarding_survives_a_stop_and_stores_no_track_twice(spark, store, output):
+    documents = [("a", "2", [0.0] * 10), ("b", "31", None)]
+    write_tables(store, {"feature_docs": documents})
+    expected, before = onboarded_rows(spark, store), training.assign_clusters(spark, store, store)
     with stopped_at("clustered_catalog"):
         onboard_new_audio(spark, store, store)
     for _ in range(2):
         assert_rows(onboard_new_audio(spark, store, store), expected)
-    n_added = output("feature_docs").read().count() - len(odd_tables()["feature_docs"])
+    n_added = output("feature_docs").read().count() - len(documents)
     assert n_added == len(expected) > 0
     after = output("clustered_catalog").read().select(*before.columns)
     assert before.exceptAll(after).isEmpty() and after.count() == before.count() + len(expected)

@@ -155,7 +155,7 @@ class Table:
         if not self.key or len(parts) < 2:
             return self._scan(parts)
         changed = self._newest(self._scan(parts[1:], with_file=True))
-        return self._scan(parts[:1]).join(changed, self.key, "left_anti").unionByName(changed)
+        return changed.unionByName(self._scan(parts[:1]).join(changed, self.key, "left_anti"))
 
     def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that match one of the distinct rows of `wanted` in all of its columns.
