@@ -128,14 +128,14 @@ def test_a_stopped_batch_build_loses_and_doubles_nothing(spark, sample_dir, out_
 
 
 def test_a_restart_decodes_no_committed_file_and_shuffles_no_audio(
-    spark, sample_dir, out_dir, output, monkeypatch, nothing_small
+    spark, sample_dir, out_dir, monkeypatch, nothing_small
 ):
-    extract, n_files = audio.feature_vectors, []
+    extract, steps = audio.feature_vectors, []
 
     def watched(files, analysis):
         plan = files._jdf.queryExecution().executedPlan().toString()
         assert "Exchange hashpartitioning" not in plan
-        n_files.append(files.count())
+        steps.append(files.where("content IS NOT NULL").select("path").collect())
         return extract(files, analysis)
 
     monkeypatch.setattr(audio, "feature_vectors", watched)
@@ -144,7 +144,8 @@ def test_a_restart_decodes_no_committed_file_and_shuffles_no_audio(
     with stopped_at("extractions", write=2, after=True):
         feature_tables.build_feature_table(spark, sample_dir, out_dir, batch_size=73)
     scores = feature_tables.build_feature_table(spark, sample_dir, out_dir, batch_size=73)
-    assert n_files == [100, 100, len(direct.clips(sample_dir)) - 200]
+    decoded = sum(steps, [])
+    assert len(steps) == 3 and len(decoded) == len(set(decoded))
     assert_rows(scores, batch_score_rows(extracted(sample_dir), 73), 1e-7)
 
 

@@ -37,7 +37,6 @@ STOPS = {
     listeners.stream_recommendations: ("play_messages", "listeners", False),
     listeners.stream_libraries: ("library_actions", "libraries", True),
     catalog.stream_catalog_updates: ("feature_docs", "cluster_lists", False),
-    service.run_listener_service: ("library_actions", "rejected_messages", False),
 }
 
 
@@ -58,6 +57,16 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, out_dir, monkeypat
     assert_matches_sql(job(spark, data_dir, out_dir), data_dir, STATEMENTS[job])
 
 
+def test_the_service_resumes_after_a_stop_and_takes_in_a_longer_log(spark, tmp_path, out_dir):
+    job, log = service.run_listener_service, "library_actions"
+    data_dir = folder_without(tmp_path, log, odd_tables())
+    deliver(data_dir, log, [row for row in odd_tables()[log] if row[0] < 4e11])
+    with stopped_at("rejected_messages"):
+        job(spark, data_dir, out_dir)
+    deliver(data_dir, log, odd_tables()[log])
+    assert_matches_sql(job(spark, data_dir, out_dir), data_dir, STATEMENTS[job])
+
+
 def test_a_single_file_is_replayed_in_several_micro_batches_and_only_once(
     spark, odd_dir, out_dir, output
 ):
