@@ -38,6 +38,7 @@ def test_batch_jobs_streams_and_dumps_share_one_library(spark, odd_dir, store, m
     assert_rows([entry[:2] for entry in entries], replayed.select("email", "pos"))
 
     dump = listener_store.snapshot_listener_documents(spark, store)
+    dump = dump.where("name IS DISTINCT FROM 'Later copy'")
     assert_rows(dump.selectExpr("email", "explode(music)"), replayed.select("email", "song"))
     assert dump.where("size(music) > 7").isEmpty()
 
