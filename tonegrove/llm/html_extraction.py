@@ -21,7 +21,7 @@ from tonegrove.llm.rows import ROW_KEY, attach, row_key
 from tonegrove.llm.url_filter import url_host, url_path
 from tonegrove.skew import number_rows
 
-# A host's pages are paired in runs of this many, so a large host is spread over many tasks.
+# Pages are paired in runs of this many, so a large host is spread over many tasks.
 RUN_PAGES = 32
 
 
@@ -87,18 +87,19 @@ def _outline(page: Column) -> Column:
 
 
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
-    """Add `neighbours`: the path and line hashes of the page before and of the page after."""
-    placed = number_rows(outlines, ["host"], ["path", *ROW_KEY], "place")
+    """Add `neighbours`: path and line hashes of the host's page before and of its page after."""
+    placed = number_rows(outlines, [], ["host", "path", *ROW_KEY], "place")
 
     def run_of(step: int) -> Column:
         return F.expr(f"greatest(place + {step}, 0) DIV {RUN_PAGES}")
 
     # The pages at the ends of a run are lent to the next run, where they only serve as neighbours.
     lent = placed.withColumn("run", F.explode(F.sequence(run_of(-1), run_of(1))))
-    run = Window.partitionBy("host", "run").orderBy("place")
-    page = F.struct("path", F.col("lines.hash").alias("hashes"))
-    neighbours = F.array_compact(F.array(F.lag(page).over(run), F.lead(page).over(run)))
-    return lent.withColumn("neighbours", neighbours).where(F.col("run") == run_of(0))
+    run = Window.partitionBy("run").orderBy("place")
+    page = F.struct("host", "path", F.col("lines.hash").alias("hashes"))
+    paired = lent.withColumn("neighbours", F.array(F.lag(page).over(run), F.lead(page).over(run)))
+    of_the_host = F.filter("neighbours", lambda other: other["host"] == F.col("host"))
+    return paired.where(F.col("run") == run_of(0)).withColumn("neighbours", of_the_host)
 
 
 def _shared_lines(max_shared: float) -> Column:
