@@ -60,11 +60,15 @@ def clustered_catalog(workspace: Workspace, model: ClusterModel | None = None) -
     """The catalog with `scaled`, `cluster_id` and `sq_distance` under the saved model.
 
     The written `clustered_catalog` is read while it stems from this model and this version of the
-    feature store, or the folder has no store. Otherwise the store is assigned afresh.
+    feature store, as far as the folder has them. Otherwise the store is assigned afresh.
     """
-    model, written = model or saved_model(workspace), workspace.stored_input("clustered_catalog")
+    written = workspace.stored_input("clustered_catalog")
+    if written.exists() and not (model or workspace.version("saved_model")):
+        return written.read().drop("path")
+    model = model or saved_model(workspace)
     if written.exists():
-        if written.tags()[-1].startswith(catalog_tag(workspace.version("feature_docs"), model)):
+        current = catalog_tag(workspace.version("feature_docs"), model)
+        if written.tags()[-1].startswith(current):
             return written.read().drop("path")
     return build_clustered_catalog(workspace.read("feature_docs"), model)
 
