@@ -3,7 +3,7 @@
 Paragraphs that collide in a band are verified by their exact Jaccard similarity and clustered by
 connected components, and all but the first of a cluster go. That cannot see a passage which is
 pasted into the middle of a paragraph or spread over short ones, so a paragraph-sized window also
-slides over each text. Windows that collide in their minimum hash are verified word for word.
+slides over each text. Windows that collide in their minimum hash must agree in all their words.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ from tonegrove.llm.texts import (
     window_hashes,
 )
 
-_SKETCH = """anchors array<bigint>, paragraphs array<
-    struct<start: bigint, length: bigint, digest: binary, tokens: array<bigint>>>"""
+_SPAN = "start: bigint, length: bigint"
+_SKETCH = f"""segments array<struct<{_SPAN}, anchor: bigint, content: bigint>>,
+    paragraphs array<struct<{_SPAN}, digest: binary, tokens: array<bigint>>>"""
 _CUT = pa.struct({"text": pa.string(), "spans": pa.list_(pa.list_(pa.int64())), "n": pa.int64()})
 
 
@@ -73,11 +74,14 @@ def remove_repeated_passages(
 
     with Scratch(spark) as scratch:
         sketches = texts.select(*ROW_KEY, sketch.alias("sketch")).select(*ROW_KEY, "sketch.*")
-        sketches = scratch.table(sketches)
         with Scratch(spark) as step:
+            sketches = step.table(sketches)
+            segments = scratch.table(_colliding_segments(sketches, step))
             paragraphs = _later_paragraphs(texts, sketches, Jaccard(threshold), shingle_words, step)
             paragraphs = scratch.table(paragraphs)
-        spans = paragraphs.unionByName(_later_windows(texts, sketches, min_words, scratch))
+        copied = segments.where("is_copy").select(*paragraphs.columns)
+        windows = _later_windows(texts, segments.where("NOT is_copy"), min_words, scratch)
+        spans = _thinned(paragraphs.union(copied).union(windows), min_words)
         spans = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         joined, found = attach(documents, key, spans)
 
@@ -86,7 +90,8 @@ def remove_repeated_passages(
         return _with_words(column, spans, lambda *batch: pa.array(_without_spans(*batch), _CUT))
 
     result = spare_name()
-    joined = joined.withColumn(result, cut(F.make_valid_utf8(text_column), F.col(found)["spans"]))
+    affected = F.when(F.isnotnull(found), F.make_valid_utf8(text_column))
+    joined = joined.withColumn(result, cut(affected, F.col(found)["spans"]))
     columns = {
         text_column: F.coalesce(F.col(result)["text"], text_column),
         "removed_spans": F.col(result)["spans"],
@@ -134,12 +139,29 @@ def _later_paragraphs(
     return later.selectExpr(*ROW_KEY, "start", "start + length AS end")
 
 
+def _colliding_segments(sketches: DataFrame, scratch: Scratch) -> DataFrame:
+    """The segments, or runs of windows with one anchor, that may repeat in another document.
+
+    One that `is_copy` equals that of the anchor's first document, so it goes as a whole. The
+    others have to be compared window by window.
+    """
+    segments = sketches.select(*ROW_KEY, F.inline("segments"))
+    anchors = segments.groupBy("anchor").agg(
+        F.expr("min(row_id) AS first"),
+        F.expr("min(row_id) < max(row_id) AS is_shared"),
+        F.expr("min_by(content, row_id) AS original"),
+        F.expr("min(content) < max(content) AS varies"),
+    )
+    shared = segments.join(scratch.table(anchors.where("is_shared")), "anchor")
+    marked = shared.withColumn("is_copy", F.expr("row_id > first AND content = original"))
+    columns = *ROW_KEY, "anchor", "is_copy", "start", "start + length AS end"
+    return marked.where("is_copy OR varies").selectExpr(*columns)
+
+
 def _later_windows(
-    texts: DataFrame, sketches: DataFrame, width: int, scratch: Scratch
+    texts: DataFrame, colliding: DataFrame, width: int, scratch: Scratch
 ) -> DataFrame:
-    """Spans that cover every window of `width` words which a document with a lower id has."""
-    anchors = sketches.select(*ROW_KEY, F.explode("anchors").alias("anchor"))
-    colliding = anchors.join(_first_holders(anchors, "anchor", scratch), "anchor", "left_semi")
+    """The spans of the windows of `colliding` segments which a lower id has too."""
 
     def windows_of(words: Words, wanted: pa.ListArray) -> pa.Array:
         hashes = words.hashes()
@@ -157,20 +179,16 @@ def _later_windows(
     wanted = _texts_with(texts, colliding, F.col("anchor"))
     windows = scratch.table(wanted.select(*ROW_KEY, anchored("text", "wanted").alias("windows")))
     windows = windows.select(*ROW_KEY, F.inline("windows"))
-    firsts = _first_holders(windows, "window", scratch)
+    ids = F.min("row_id").alias("first"), F.max("row_id").alias("last")
+    firsts = scratch.table(windows.groupBy("window").agg(*ids).where("first < last").drop("last"))
     later = windows.join(firsts, "window").where("row_id > first")
-    # Windows that start less than a window apart overlap, so one span stands for them all.
-    spans = later.groupBy(*ROW_KEY, F.expr(f"start DIV {width}"))
-    spans = spans.agg(F.min("start").alias("start"), (F.max("start") + width).alias("end"))
-    return spans.select(*ROW_KEY, "start", "end")
+    return later.selectExpr(*ROW_KEY, "start", f"start + {width} AS end")
 
 
-def _first_holders(rows: DataFrame, column: str, scratch: Scratch) -> DataFrame:
-    """The values of `column` that several documents have, with the `first` one's id."""
-    holders = rows.groupBy(column).agg(
-        F.min("row_id").alias("first"), F.max("row_id").alias("last")
-    )
-    return scratch.table(holders.where("first < last").drop("last"))
+def _thinned(spans: DataFrame, least_length: int) -> DataFrame:
+    """Spans that start less than their least length apart overlap, so one stands for them all."""
+    cells = spans.groupBy(*ROW_KEY, F.expr(f"start DIV {least_length} AS cell"))
+    return cells.agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def _texts_with(texts: DataFrame, rows: DataFrame, value: Column) -> DataFrame:
@@ -190,14 +208,18 @@ def _with_words(
 
 
 def _sketch(min_words: int, shingle_words: int, banding: Banding) -> Column:
-    """The anchors of a text's windows, and the span, digest and bands of each of its paragraphs."""
+    """A text's segments with anchor and content, and its paragraphs with digest and bands."""
 
     def sketches(texts: pa.Array) -> pa.Array:
         words = Words(texts)
         hashes = words.hashes()
         starts, anchors, offsets = window_anchors(hashes, words.offsets, min_words)
         is_new = (np.diff(owners(offsets), prepend=-1) > 0) | (anchors != np.roll(anchors, 1))
-        anchors = to_lists(anchors[is_new], np.searchsorted(np.flatnonzero(is_new), offsets))
+        firsts = np.flatnonzero(is_new)
+        contents = np.add.reduceat(window_hashes(hashes, min_words)[starts], firsts)
+        lengths = np.diff(firsts, append=len(starts)) + min_words - 1
+        details = {"anchor": anchors[firsts].view(np.int64), "content": contents.view(np.int64)}
+        segments = _spans_by_text(words, starts[firsts], lengths, details)
 
         starts, lengths = paragraph_spans(words, min_words)
         shingles, bounds = shingle_sets(
@@ -205,15 +227,10 @@ def _sketch(min_words: int, shingle_words: int, banding: Banding) -> Column:
         )
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)]
         bands = banding.bands(shingles, bounds).ravel()
-        offsets = np.searchsorted(starts, words.offsets)
-        fields = {
-            "start": starts - words.offsets[owners(offsets)],
-            "length": lengths,
-            "digest": pa.array(digests, pa.binary()),
-            "tokens": to_lists(bands, np.arange(len(starts) + 1) * banding.n_bands),
-        }
-        paragraphs = to_lists(pa.record_batch(fields).to_struct_array(), offsets)
-        return pa.StructArray.from_arrays([anchors, paragraphs], ["anchors", "paragraphs"])
+        bands = to_lists(bands, np.arange(len(starts) + 1) * banding.n_bands)
+        details = {"digest": pa.array(digests, pa.binary()), "tokens": bands}
+        paragraphs = _spans_by_text(words, starts, lengths, details)
+        return pa.StructArray.from_arrays([segments, paragraphs], ["segments", "paragraphs"])
 
     @F.arrow_udf(_SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
@@ -222,6 +239,15 @@ def _sketch(min_words: int, shingle_words: int, banding: Banding) -> Column:
     return sketch("text")
 
 
+def _spans_by_text(
+    words: Words, starts: np.ndarray, lengths: np.ndarray, details: dict
+) -> pa.Array:
+    """Ascending spans of a batch's words as one list per text, counted from the text's start."""
+    offsets = np.searchsorted(starts, words.offsets)
+    spans = {"start": starts - words.offsets[owners(offsets)], "length": lengths}
+    return to_lists(pa.record_batch(spans | details).to_struct_array(), offsets)
+
+
 def _without_spans(words: Words, spans: pa.ListArray) -> Iterator[tuple[bytes | None, list, int]]:
     """Each text without its spans of words, or None if it has none; the spans; their words."""
     for text, own in enumerate(spans):
