@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A join whose smaller side measures less than this in every partition needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Hashes take more room than their texts, so a Python worker gets little text at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
