@@ -66,3 +66,12 @@ def test_too_many_labels_are_refused(spark):
     labelled = spark.createDataFrame([("word", str(n)) for n in range(5)], LABELLED)
     with pytest.raises(ValueError, match="more than 4"):
         fit_dictionaries(labelled, max_languages=4)
+
+
+def test_invalid_bytes_stop_neither_learning_nor_predicting(spark):
+    # The stray byte is made up for the test.
+    rows = [(ENGLISH.encode() + b" \xff end", "en"), (GERMAN.encode(), "de")]
+    raw = spark.createDataFrame(rows, "text binary, lang string")
+    labelled = raw.selectExpr("CAST(text AS STRING) AS text", "lang")
+    found = identify_languages(labelled, fit_dictionaries(labelled))
+    assert dict(found.select("lang", "lang_pred").collect()) == {"en": "en", "de": "de"}

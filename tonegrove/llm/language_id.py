@@ -41,13 +41,14 @@ def fit_dictionaries(
     """One dictionary per language, from excerpts of at most `documents_per_language` documents.
 
     Rows without a language, without a letter or labelled `und` teach nothing, and copies count
-    once. An empty table gives no dictionaries. More than `max_languages` labels are an error.
+    once. Bytes that are not UTF-8 separate words. An empty table gives no dictionaries. More than
+    `max_languages` labels are an error.
     """
     text = F.col(text_column)
     middle = F.greatest(((F.length(text) - EXCERPT_CHARS) / 2).cast("int"), F.lit(1))
-    excerpts = labelled.select(
-        F.col(lang_column).alias("label"), F.substring(text, middle, EXCERPT_CHARS).alias("example")
-    ).where((F.col("label") != UNDETERMINED) & F.col("example").rlike(r"\p{L}"))
+    excerpt = F.make_valid_utf8(F.substring(text, middle, EXCERPT_CHARS))
+    excerpts = labelled.select(F.col(lang_column).alias("label"), excerpt.alias("example"))
+    excerpts = excerpts.where((F.col("label") != UNDETERMINED) & F.col("example").rlike(r"\p{L}"))
     sample = examples_per_label(excerpts, documents_per_language)
     sample = sample.limit(max_languages * documents_per_language + 1).toArrow().sort_by("slot")
 
