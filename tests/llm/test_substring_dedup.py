@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -10,20 +12,31 @@ from tonegrove.llm.queries import deduplicated_passages, read_table
 from tonegrove.llm.substring_dedup import remove_repeated_passages
 
 
+def long_lines_and_runs(text):
+    for is_long, lines in groupby(text.split("\n"), lambda line: len(line.encode().split()) >= 50):
+        yield from lines if is_long else ["\n".join(lines)]
+
+
 def brute_force(rows):
     """The words that each document keeps, by all pairs of paragraphs and all windows."""
     paragraphs, removed, first_holder = [], set(), {}
     for doc_id, text in sorted(rows):
         start, parts = 0, text.encode().lower().split()
-        for line in text.split("\n"):
+        for line in long_lines_and_runs(text):
             span = range(start, start := start + len(line.encode().split()))
             if len(span) >= 50:
-                paragraphs.append((shingles(line), [(doc_id, n) for n in span]))
+                paragraphs.append((shingles(line), [(doc_id, n) for n in span], line))
         for at in range(len(parts) - 49):
             if first_holder.setdefault(hash(tuple(parts[at : at + 50])), doc_id) < doc_id:
                 removed.update((doc_id, n) for n in range(at, at + 50))
-    for number, first in enumerate(similarity_groups([own for own, _ in paragraphs])):
-        removed.update(paragraphs[number][1] if first < number else ())
+    seen = defaultdict(set)
+    for number, first in enumerate(similarity_groups([own for own, *_ in paragraphs])):
+        own, places, line = paragraphs[number]
+        parts = line.encode().lower().split()
+        old = [at for at in range(len(parts)) if tuple(parts[at : at + 5]) in seen[first]]
+        if first < number:
+            removed.update(places[old[0] : old[-1] + 5] if old and "\n" in line else places)
+        seen[first] |= own
     return {
         doc_id: [word for n, word in enumerate(text.encode().split()) if (doc_id, n) not in removed]
         for doc_id, text in rows
@@ -75,5 +88,25 @@ def test_near_copies_embedded_passages_and_odd_rows(spark, nothing_small):
     assert_rows(cleaned, expected)
 
 
+@pytest.mark.parametrize(("options", "alone"), [({}, []), ({"paragraph_words": 25}, [[0, 25]])])
+def test_near_copies_made_of_short_lines(spark, options, alone):
+    def wrapped(parts, width):
+        return "\n".join(" ".join(parts[at : at + width]) for at in range(0, len(parts), width))
+
+    rng = random.Random(0)
+    passage, long, short = words(rng, 120), " ".join(words(rng, 60)), " ".join(words(rng, 25))
+    copy = ["edit" if n in (40, 80) else word for n, word in enumerate(passage)]
+    cases = [
+        (1, wrapped(passage, 20), []),
+        (2, f"{long}\n{wrapped(copy, 7)}", [[60, 180]]),
+        (3, short, []),
+        (4, short, alone),
+        (5, wrapped(words(rng, 200), 1), []),
+    ]
+    documents = spark.createDataFrame([case[:2] for case in cases], DOCUMENTS).coalesce(1)
+    cleaned = remove_repeated_passages(documents, **options).select("doc_id", "removed_spans")
+    assert_rows(cleaned, [(doc_id, spans) for doc_id, _, spans in cases])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], DOCUMENTS)).isEmpty()

@@ -44,12 +44,22 @@ class Banding(NamedTuple):
         return bands.T
 
 
-def paragraph_spans(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the length of each line of at least `min_words` words."""
+def paragraph_spans(
+    words: Words, paragraph_words: int, run_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word and the length of each paragraph, and whether it is a run of lines.
+
+    That is a line of at least `paragraph_words` words, or a text's whole run of consecutive
+    shorter lines if these have at least `run_words` together. Paragraphs never overlap.
+    """
     line_feeds = np.flatnonzero(np.frombuffer(words.joined, np.uint8) == ord("\n"))
-    bounds = np.searchsorted(words.starts, line_feeds)
-    lengths = np.diff(bounds)
-    return bounds[:-1][lengths >= min_words], lengths[lengths >= min_words]
+    lines = np.searchsorted(words.starts, line_feeds)
+    long = np.flatnonzero(np.diff(lines) >= paragraph_words)
+    bounds = np.unique(np.concatenate([words.offsets, lines[long], lines[long + 1]]))
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    is_run = ~np.isin(starts, lines[long])
+    kept = ~is_run | (lengths >= run_words)
+    return starts[kept], lengths[kept], is_run[kept]
 
 
 def window_anchors(

@@ -2,7 +2,7 @@
 
 Paragraphs that collide in a band are verified by their exact Jaccard similarity and clustered by
 connected components, and all but the first of a cluster go. That cannot see a passage which is
-pasted into the middle of a paragraph or spread over short ones, so a paragraph-sized window also
+pasted into the middle of a paragraph or across the end of one, so a paragraph-sized window also
 slides over each text. Windows that collide in their minimum hash must agree in all their words.
 """
 
@@ -40,7 +40,7 @@ from tonegrove.llm.texts import (
 
 _SPAN = "start: bigint, length: bigint"
 _SKETCH = f"""segments array<struct<{_SPAN}, anchor: bigint, content: bigint>>,
-    paragraphs array<struct<{_SPAN}, digest: binary, tokens: array<bigint>>>"""
+    paragraphs array<struct<{_SPAN}, digest: binary, tokens: array<bigint>, is_run: boolean>>"""
 _CUT = pa.struct({"text": pa.string(), "spans": pa.list_(pa.list_(pa.int64())), "n": pa.int64()})
 
 
@@ -50,6 +50,7 @@ def remove_repeated_passages(
     text_column: str = "text",
     *,
     min_words: int = 50,
+    paragraph_words: int | None = None,
     threshold: float = 0.8,
     shingle_words: int = 5,
     recall: float = 0.999,
@@ -57,11 +58,13 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut repeated passages out of the text, and add `removed_spans` and `n_removed_words`.
 
-    A paragraph is a line of at least `min_words` words, with A-Z lower-cased. It goes if a chain
+    A paragraph is a line of at least `paragraph_words` words, by default `min_words`, or a whole
+    run of shorter lines that has `min_words` together. A-Z are lower-cased. It goes if a chain
     of similar paragraphs links it to an earlier one; a pair at `threshold` is found with the
     probability `recall`, and closer pairs more surely. Any `min_words` consecutive words also go
     if a document with a lower id has them. Spans are pairs of a first and a past-the-end word
-    number in the old text. What is not cut keeps its case and white space.
+    number in the old text. What is not cut keeps its case and white space. A run of lines may hold
+    more than the copied passage, so it keeps the words at its ends that are new to its cluster.
 
     Null and empty texts are unchanged, and texts of any length are read whole. Null ids come last,
     and texts with one id are ordered by a hash. Rows that are equal in id and text are one
@@ -70,7 +73,9 @@ def remove_repeated_passages(
     """
     spark, key = documents.sparkSession, row_key(id_column, text_column)
     texts = documents.select(*key, F.col(text_column).alias("text"))
-    sketch = _sketch(min_words, shingle_words, Banding.tuned(threshold, recall, max_hashes))
+    paragraph_words = paragraph_words or min_words
+    banding = Banding.tuned(threshold, recall, max_hashes)
+    sketch = _sketch(min_words, paragraph_words, shingle_words, banding)
 
     with Scratch(spark) as scratch:
         sketches = texts.select(*ROW_KEY, sketch.alias("sketch")).select(*ROW_KEY, "sketch.*")
@@ -81,7 +86,7 @@ def remove_repeated_passages(
             paragraphs = scratch.table(paragraphs)
         copied = segments.where("is_copy").select(*paragraphs.columns)
         windows = _later_windows(texts, segments.where("NOT is_copy"), min_words, scratch)
-        spans = _thinned(paragraphs.union(copied).union(windows), min_words)
+        spans = _thinned(copied.union(windows), min_words).drop("cell").unionByName(paragraphs)
         spans = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         joined, found = attach(documents, key, spans)
 
@@ -132,11 +137,42 @@ def _later_paragraphs(
     size = F.size("shingles").cast("bigint")
     sets = scratch.table(sets.dropDuplicates(["set_id"]).withColumn("size", size))
 
-    firsts = distinct.join(group_similar(sets, postings, jaccard, scratch), "set_id", "left")
+    groups = scratch.table(group_similar(sets, postings, jaccard, scratch))
+    firsts = distinct.join(groups, "set_id", "left")
     firsts = firsts.where("n_copies > 1 OR first IS NOT NULL")
     firsts = firsts.select("digest", F.coalesce("first", "place").alias("first"))
     later = paragraphs.join(firsts, "digest").where("place > first")
-    return later.selectExpr(*ROW_KEY, "start", "start + length AS end")
+    members = sets.join(groups, "set_id").withColumn("shingle", F.explode("shingles"))
+    new = members.groupBy("first", "shingle").agg(F.min("place").alias("place"))
+    new = new.where("place > first").groupBy("place").agg(F.collect_list("shingle").alias("new"))
+    later = later.join(new, "place", "left")
+    later = scratch.table(later.selectExpr("place.*", "if(is_run, new, NULL) AS new"))
+    whole = later.where("new IS NULL").selectExpr(*ROW_KEY, "start", "start + length AS end")
+    return whole.union(_trimmed(texts, later.where("new IS NOT NULL"), shingle_words))
+
+
+def _trimmed(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """The spans of `runs` of lines, from the first to the last shingle that is not `new`."""
+
+    def spans_of(words: Words, wanted: pa.ListArray) -> pa.Array:
+        shingles = window_hashes(words.hashes(), width).view(np.int64)
+
+        def span(offset: int, start: int, length: int, new: list[int]) -> list[int]:
+            own = shingles[offset + start :][: max(length - width + 1, 0)]
+            old = start + np.flatnonzero(~np.isin(own, new))
+            return [old[0], old[-1] + width] if len(old) else [start, start + length]
+
+        rows = zip(words.offsets, wanted.to_pylist())
+        spans = [[span(offset, **run) for run in own] for offset, own in rows]
+        return pa.array(spans, _CUT.field("spans").type)
+
+    @F.arrow_udf("array<array<bigint>>")
+    def trim(column: pa.Array, wanted: pa.Array) -> pa.Array:
+        return _with_words(column, wanted, spans_of)
+
+    wanted = _texts_with(texts, runs, F.struct("start", "length", "new"))
+    spans = wanted.select(*ROW_KEY, F.explode(trim("text", "wanted")).alias("span"))
+    return spans.selectExpr(*ROW_KEY, "span[0] AS start", "span[1] AS end")
 
 
 def _colliding_segments(sketches: DataFrame, scratch: Scratch) -> DataFrame:
@@ -207,7 +243,7 @@ def _with_words(
     return pa.concat_arrays([compute(Words(texts[rows]), other[rows]) for rows in batches])
 
 
-def _sketch(min_words: int, shingle_words: int, banding: Banding) -> Column:
+def _sketch(min_words: int, paragraph_words: int, shingle_words: int, banding: Banding) -> Column:
     """A text's segments with anchor and content, and its paragraphs with digest and bands."""
 
     def sketches(texts: pa.Array) -> pa.Array:
@@ -221,14 +257,14 @@ def _sketch(min_words: int, shingle_words: int, banding: Banding) -> Column:
         details = {"anchor": anchors[firsts].view(np.int64), "content": contents.view(np.int64)}
         segments = _spans_by_text(words, starts[firsts], lengths, details)
 
-        starts, lengths = paragraph_spans(words, min_words)
+        starts, lengths, is_run = paragraph_spans(words, paragraph_words, min_words)
         shingles, bounds = shingle_sets(
             hashes[ranges(starts, lengths)], offsets_of(lengths), shingle_words
         )
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)]
         bands = banding.bands(shingles, bounds).ravel()
         bands = to_lists(bands, np.arange(len(starts) + 1) * banding.n_bands)
-        details = {"digest": pa.array(digests, pa.binary()), "tokens": bands}
+        details = {"digest": pa.array(digests, pa.binary()), "tokens": bands, "is_run": is_run}
         paragraphs = _spans_by_text(words, starts, lengths, details)
         return pa.StructArray.from_arrays([segments, paragraphs], ["segments", "paragraphs"])
 
