@@ -80,6 +80,21 @@ def test_templates_go_by_differencing_with_the_nearest_path(spark, nothing_small
     assert_rows(extracted.select("page_id", "text", "n_shared_lines"), expected)
 
 
+def test_pages_among_copies_find_a_partner_further_away(spark, nothing_small):
+    story = " ".join(words(random.Random(0), 100))
+    bodies = {f"http://equal.example/a?{n}": story for n in range(70)}
+    bodies |= {f"http://near.example/a?{n}": f"{story}\n{n}" for n in range(7)}
+    bodies |= {f"http://{host}.example/b": "another story" for host in ("equal", "near")}
+    alone = {f"http://only.example/a?{n}": f"{story}\n{n}" for n in range(4)}
+    rows = [
+        (n, url, boxes("Home", *body.split("\n"), "Contact"))
+        for n, (url, body) in enumerate((bodies | alone).items())
+    ]
+    expected = [*bodies.items(), *((url, f"Home\n{body}\nContact") for url, body in alone.items())]
+    extracted = extract_main_text(spark.createDataFrame(rows, PAGES))
+    assert_rows(extracted.select("url", "text"), expected)
+
+
 def test_copies_articles_lone_pages_and_odd_rows(spark):
     story = "<article><p>{}<p>A line of both<div>Print this</div></article>".format
     many = [str(n) for n in range(30_000)]

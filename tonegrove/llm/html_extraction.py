@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tonegrove.llm.html_lines import text_lines
 from tonegrove.llm.rows import ROW_KEY, attach, row_key
+from tonegrove.llm.scratch import Scratch
 from tonegrove.llm.url_filter import url_host, url_path
 from tonegrove.skew import number_rows
 
@@ -37,7 +38,9 @@ def extract_main_text(
 
     A page's partner is the one before or after it in its host's order of paths, whichever shares
     the longer start of the path; a tie goes to the earlier. A neighbour that shares more than
-    `max_shared` of the page's characters is a copy, not a partner. A page without a partner, or
+    `max_shared` of the page's characters is a copy, not a partner; if both are, the two pages one
+    step further away are tried, and so on through the host. A host's pages with equal lines stand
+    at the first of their paths as one page, and all get its result. A page without a partner, or
     without a host, is cleaned by its markup alone.
 
     Lines are joined by line feeds. Null or empty HTML gives an empty text, and pages of any length
@@ -51,9 +54,15 @@ def extract_main_text(
             "lines"
         )
     )
-    paired = _with_neighbours(outlines.dropDuplicates(ROW_KEY))
-    shared = paired.select(*ROW_KEY, _shared_lines(max_shared).alias("lines"))
-    joined, found = attach(pages, key, shared.where(F.size("lines") > 0))
+    with Scratch(pages.sparkSession) as scratch:
+        outlines = scratch.table(outlines).withColumn("digest", F.xxhash64("lines"))
+        first = F.min(F.struct("path", *ROW_KEY, "lines")).alias("first")
+        distinct = outlines.groupBy("host", "digest").agg(first)
+        distinct = distinct.select("host", "digest", "first.*")
+        placed = scratch.table(number_rows(distinct, [], ["host", "path", *ROW_KEY], "place"))
+        shared = _template_lines(placed, max_shared, scratch).where(F.size("shared") > 0)
+        shared = outlines.join(shared, ["host", "digest"]).selectExpr(*ROW_KEY, "shared AS lines")
+        joined, found = attach(pages, key, shared.dropDuplicates(ROW_KEY))
 
     @F.arrow_udf("string")
     def without_lines(htmls: pa.Array, deleted: pa.Array) -> pa.Array:
@@ -86,9 +95,38 @@ def _outline(page: Column) -> Column:
     return outlines(page)
 
 
-def _with_neighbours(outlines: DataFrame) -> DataFrame:
+def _template_lines(placed: DataFrame, max_shared: float, scratch: Scratch) -> DataFrame:
+    """The `host` and `digest` of pages, and as `shared` what they lose; null without a partner.
+
+    A page among copies doubles the distance that it searches until it has a partner or has seen
+    its whole host. One whose lines are all certain has nothing to lose, and need not search.
+    """
+    shared, columns = _shared_lines(max_shared).alias("shared"), ["host", "digest", "place"]
+    paired = _with_neighbours(placed).where(F.size("neighbours") > 0)
+    results = tried = scratch.table(paired.select(*columns, shared))
+    uncertain = placed.where(F.array_contains("lines.certain", False))
+    others = placed.selectExpr(
+        "host", "place AS other", "struct(place, path, lines.hash AS hashes) AS page"
+    )
+    searched = 1
+    while True:
+        waiting = uncertain.join(tried.where("shared IS NULL"), "place", "left_semi")
+        waiting = scratch.table(waiting.select("host", "place"))
+        if waiting.isEmpty():
+            return results
+        distances = F.sequence(F.lit(searched + 1), F.lit(2 * searched))
+        steps = waiting.withColumn("distance", F.explode(distances))
+        steps = steps.selectExpr("*", "explode(array(place - distance, place + distance)) AS other")
+        paired = steps.join(others, ["host", "other"]).groupBy("place", "distance")
+        paired = paired.agg(F.sort_array(F.collect_list("page")).alias("neighbours"))
+        aligned = paired.join(placed, "place").select(*columns, "distance", shared)
+        nearest = F.min_by("shared", F.when(F.isnotnull("shared"), F.col("distance")))
+        tried = scratch.table(aligned.groupBy(*columns).agg(nearest.alias("shared")))
+        results, searched = results.union(tried), 2 * searched
+
+
+def _with_neighbours(placed: DataFrame) -> DataFrame:
     """Add `neighbours`: path and line hashes of the host's page before and of its page after."""
-    placed = number_rows(outlines, [], ["host", "path", *ROW_KEY], "place")
 
     def run_of(step: int) -> Column:
         return F.expr(f"greatest(place + {step}, 0) DIV {RUN_PAGES}")
@@ -103,16 +141,16 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
 
 
 def _shared_lines(max_shared: float) -> Column:
-    """The numbers of the lines that a page loses to its partner."""
+    """The numbers of the lines that a page loses to its partner; null if it has only copies."""
 
-    def shared(path: str, lines: pa.StructArray, neighbours: list[dict]) -> list[int]:
+    def shared(path: str, lines: pa.StructArray, neighbours: list[dict]) -> list[int] | None:
         hashes, sizes, certain = (part.to_numpy(zero_copy_only=False) for part in lines.flatten())
         neighbours.sort(key=lambda other: -len(os.path.commonprefix([path, other["path"]])))
         for other in neighbours:
             aligned = np.fromiter(common_subsequence(hashes, np.array(other["hashes"], int)), int)
             if sizes[aligned].sum() <= max_shared * sizes.sum():
                 return aligned[~certain[aligned]].tolist()
-        return []
+        return None
 
     @F.arrow_udf("array<int>")
     def difference(paths: pa.Array, lines: pa.Array, neighbours: pa.Array) -> pa.Array:
