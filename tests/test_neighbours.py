@@ -139,6 +139,35 @@ def test_the_owners_of_a_hit_track_are_spread_over_tiles(spark, monkeypatch):
     assert max(largest) < 1500
 
 
+def test_a_query_travels_per_region_and_finds_what_it_would_per_cell(spark, monkeypatch):
+    shuffled, per_tile = [], neighbours._per_tile
+
+    def measured(tiles, *rest):
+        shuffled.append(tiles.count())
+        return per_tile(tiles, *rest)
+
+    monkeypatch.setattr(neighbours, "_per_tile", measured)
+    monkeypatch.setattr(cell_index, "CELL_TRACKS", 16)
+    monkeypatch.setattr(cell_index, "DRAWS_PER_CELL", 16)
+    points = np.random.default_rng(0).integers(0, 4, (2048, 10)).astype(float)
+    tracks = spark.createDataFrame(enumerate(points.tolist()), ["track_id", "scaled"])
+    queries = tracks.toDF("query_id", "scaled")
+    barred = spark.range(len(points)).selectExpr("id AS query_id", "id AS track_id")
+    pairs = direct.distances(points, points) + np.diag([np.inf] * len(points))
+    expected = [
+        (query, rank, track, row[track])
+        for query, row in enumerate(pairs)
+        for rank, track in enumerate(row.argsort(kind="stable")[:10], 1)
+    ]
+    assert_rows(neighbours.nearest_tracks(queries, tracks, 10, barred), expected)
+    # Ties make the cuts uneven, so there are up to twice the sixteen regions that are aimed at.
+    assert max(shuffled) <= 32 * len(points)
+
+    by_region = neighbours.similar_tracks(tracks, tracks, 10, 0.3).collect()
+    monkeypatch.setattr(cell_index, "REGION_CELLS", 1)
+    assert_rows(neighbours.similar_tracks(tracks, tracks, 10, 0.3), by_region)
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(arrays(float, (40, 3), elements=st.floats(-4, 4, width=16)), st.floats(0, 9))
 def test_a_radius_reaches_the_cell_of_every_point_inside_it(points, sq_radius):

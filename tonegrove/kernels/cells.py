@@ -77,6 +77,48 @@ def cells_within(
     return rows[order], cells[order].astype(np.int32)
 
 
+class Regions(NamedTuple):
+    """Groups of up to `n_cells` neighbouring cells, each named by the node that is above just them.
+
+    `of_node` has the region of every node of the `tree`, and -1 for the nodes above the regions.
+    """
+
+    tree: CellTree
+    of_node: np.ndarray
+    n_cells: int
+
+    def opened(self, region: int = -1) -> CellTree:
+        """The tree in which every region but the given one is a single cell."""
+        is_open = np.isin(self.of_node, [-1, region])
+        return self.tree._replace(child=np.where(is_open, self.tree.child, -1))
+
+
+def group_cells(tree: CellTree, n_cells: int) -> Regions:
+    """The largest subtrees of at most `n_cells` cells."""
+    inner, sizes = np.flatnonzero(tree.child >= 0), np.ones(len(tree.child), int)
+    for node in inner[::-1]:
+        sizes[node] = sizes[tree.child[node]] + sizes[tree.child[node] + 1]
+    of_node = np.where(sizes <= n_cells, np.arange(len(sizes)), -1)
+    for node in inner[sizes[inner] <= n_cells]:
+        of_node[tree.child[node] : tree.child[node] + 2] = of_node[node]
+    return Regions(tree, of_node, n_cells)
+
+
+def meetings(
+    rows: np.ndarray, cells: np.ndarray, homes: np.ndarray, barred: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per cell: the queries that visit it, its points, and the barred pairs by position in these.
+
+    The visits are pairs of `rows` and `cells`, by row. `homes` has the cell of each point.
+    """
+    for cell in np.intersect1d(homes, cells):
+        visitors, members = rows[cells == cell], np.flatnonzero(homes == cell)
+        pairs = barred[homes[barred[:, 1]] == cell]
+        queries, points = pairs[np.isin(pairs[:, 0], visitors)].T
+        pairs = np.column_stack([visitors.searchsorted(queries), members.searchsorted(points)])
+        yield visitors, members, pairs
+
+
 class _Screen:
     """Quick squared distances from queries to points by a 32-bit matrix product, with error bounds.
 
@@ -141,3 +183,28 @@ def closest_points(
         kept = np.lexsort((distances, rows))[np.arange(len(rows)) - rows.searchsorted(rows) < n]
         found.append((rows[kept], columns[kept], distances[kept]))
     return tuple(map(np.concatenate, zip(*found)))
+
+
+def closest_in_cells(
+    queries: np.ndarray,
+    sq_radii: np.ndarray,
+    points: np.ndarray,
+    cells: Iterator[tuple[np.ndarray, ...]],
+    n: int,
+) -> tuple[np.ndarray, ...]:
+    """`closest_points` over the `meetings` of several cells, holding `n` points per query."""
+    best = np.full((len(queries), n), len(points))
+    distances = np.full(best.shape, np.nan)
+    for visitors, members, barred in cells:
+        radii = np.fmin(sq_radii[visitors], distances[visitors, -1])
+        rows, hits, measured = closest_points(queries[visitors], radii, points[members], barred, n)
+        served, starts, row = np.unique(visitors[rows], return_index=True, return_inverse=True)
+        both = np.pad(best[served], [(0, 0), (0, n)], constant_values=len(points))
+        apart = np.pad(distances[served], [(0, 0), (0, n)], constant_values=np.nan)
+        column = n + np.arange(len(rows)) - starts[row]
+        both[row, column], apart[row, column] = members[hits], measured
+        kept = np.lexsort((both, apart))[:, :n]
+        best[served] = np.take_along_axis(both, kept, 1)
+        distances[served] = np.take_along_axis(apart, kept, 1)
+    is_found = best < len(points)
+    return is_found.nonzero()[0], best[is_found], distances[is_found]

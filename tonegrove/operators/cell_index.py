@@ -6,6 +6,7 @@ each of them is cut again on the executors from a sample of its own, level by le
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonegrove.kernels.arrays import to_matrix
-from tonegrove.kernels.cells import CellTree, cells_within, grow_tree
+from tonegrove.kernels.cells import CellTree, Regions, cells_within, group_cells, grow_tree
 from tonegrove.runtime import materialize
 from tonegrove.skew import join_materialized
 
@@ -24,6 +25,10 @@ CELL_TRACKS = 2048
 DRAWS_PER_CELL = 32
 CELLS_PER_TREE = 32_768
 
+# Cells are grouped into about N_REGIONS regions, or more if one would exceed REGION_CELLS cells.
+N_REGIONS = 16
+REGION_CELLS = 128
+
 # The rows of a cell go through its tree in lanes of about this many.
 LANE_ROWS = 100_000
 
@@ -57,6 +62,11 @@ class CellIndex:
             index.levels.append(materialize(_trees(index.locate(drawn()))))
         return index
 
+    def regions(self) -> Regions:
+        """Groups of cells that a task can hold together. Cells of further levels stay apart."""
+        n_cells = math.ceil(np.count_nonzero(self.top.child < 0) / N_REGIONS)
+        return group_cells(self.top, 1 if self.levels else min(n_cells, REGION_CELLS))
+
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the `cell` that holds each row's `scaled` vector in its `zone`."""
         return self.reach(rows.withColumn("sq_reach", F.lit(-np.inf)))

@@ -1,14 +1,16 @@
 """A nearest-neighbour join that never pairs every query with every track.
 
-Vector space is cut into cells of about equally many tracks, and the cell is the shuffle key. A
-first pass meets each query with its own cell only, which yields a radius that is sure to hold
-enough tracks. A second pass meets it with just the cells that this radius touches. Radii shrink as
-the catalog grows, so a query visits an ever smaller share of it.
+Vector space is cut into cells of about equally many tracks. A first pass meets each query with its
+own cell only, which yields a radius that is sure to hold enough tracks. A second pass meets it with
+just the cells that this radius touches. These are an ever smaller share of a growing catalog, but
+ever more in number. So the shuffle key is a region of neighbouring cells: a query travels once to
+each region that it touches, and the task takes it to the cells there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonegrove.kernels.arrays import to_matrix
-from tonegrove.kernels.cells import closest_points, enclosing_radii
+from tonegrove.kernels.cells import (
+    Regions,
+    cells_within,
+    closest_in_cells,
+    enclosing_radii,
+    meetings,
+)
 from tonegrove.operators.cell_index import CellIndex
 from tonegrove.runtime import materialize
 from tonegrove.skew import join_lookup, top_per_group
 
-# The most tracks, and the most queries and barred pairs, that meet in one task. A fuller cell is
-# split into several tiles.
+# The most tracks that meet in one task for every four cells of a region, and the most queries and
+# barred pairs for every eight. A fuller region is split into several tiles.
 TILE_TRACKS = 16_384
 TILE_QUERIES = 16_384
 
@@ -85,6 +93,8 @@ def _contenders(
     points = tracks.select("track_id", "scaled", zone)
     points = materialize(_without_spare_copies(points, n, barred))
     index = CellIndex.grow(points, n_zones)
+    regions = index.regions()
+    index = CellIndex(regions.opened(), index.levels)
     asking = queries.select("query_id", "scaled", zone)
     placed = materialize(index.locate(points.unionByName(asking, allowMissingColumns=True)))
     if barred is not None:
@@ -96,7 +106,9 @@ def _contenders(
         vectors = to_matrix(asked["scaled"])
         radii = np.full(len(vectors), np.inf)
         if len(stored):
-            radii = enclosing_radii(vectors, to_matrix(stored["scaled"]), pairs, n)
+            candidates, own_cell = to_matrix(stored["scaled"]), np.full(len(vectors), -np.inf)
+            for rows, members, bars in _meetings(regions, asked, own_cell, stored, pairs):
+                radii[rows] = enclosing_radii(vectors[rows], candidates[members], bars, n)
         return [asked["query_id"], asked["scaled"], asked["zone"], radii]
 
     def search(asked: pa.Table, stored: pa.Table, pairs: np.ndarray) -> list:
@@ -104,15 +116,33 @@ def _contenders(
             return [[], [], []]
         vectors, radii = to_matrix(asked["scaled"]), asked["sq_radius"].to_numpy()
         candidates = to_matrix(stored["scaled"])
-        rows, hits, distances = closest_points(vectors, radii, candidates, pairs, n)
+        met = _meetings(regions, asked, radii * reach**2, stored, pairs)
+        rows, hits, distances = closest_in_cells(vectors, radii, candidates, met, n)
         return [asked["query_id"].take(rows), stored["track_id"].take(hits), distances]
 
     # Any subset of a cell gives a safe radius, so one shard of it is enough for the first pass.
     routes_schema = f"{id_field}, scaled array<double>, zone int, sq_radius double"
-    routes = _per_tile(_tiles(placed).where("shard = 0"), route, routes_schema)
-    visits = materialize(index.reach(routes.withColumn("sq_reach", F.col("sq_radius") * reach**2)))
-    meeting = placed.where("track_id IS NOT NULL").unionByName(visits, True).drop("zone")
-    return _per_tile(_tiles(meeting), search, f"{id_field}, track_id bigint, sq_distance double")
+    routes = _per_tile(_tiles(placed, regions.n_cells).where("shard = 0"), route, routes_schema)
+    routes = routes.withColumn("sq_reach", F.col("sq_radius") * reach**2)
+    # Visits outnumber routes, so they are stored only where working them out takes a shuffle.
+    visits = materialize(index.reach(routes)) if index.levels else index.reach(materialize(routes))
+    tiles = _tiles(placed.where("track_id IS NOT NULL").unionByName(visits, True), regions.n_cells)
+    return _per_tile(tiles, search, f"{id_field}, track_id bigint, sq_distance double")
+
+
+def _meetings(
+    regions: Regions, asked: pa.Table, sq_reach: np.ndarray, stored: pa.Table, pairs: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Deal the queries, tracks and barred pairs of a tile to the cells of its region."""
+    if regions.n_cells == 1:
+        return iter([(np.arange(len(asked)), np.arange(len(stored)), pairs)])
+    tree = regions.opened(stored["cell"][0].as_py())
+
+    def visits(rows: pa.Table, sq_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return cells_within(tree, to_matrix(rows["scaled"]), rows["zone"].to_numpy(), sq_radii)
+
+    _, homes = visits(stored, np.full(len(stored), -np.inf))
+    return meetings(*visits(asked, sq_reach), homes, pairs)
 
 
 def _without_spare_copies(points: DataFrame, n: int, barred: DataFrame | None) -> DataFrame:
@@ -129,16 +159,18 @@ def _without_spare_copies(points: DataFrame, n: int, barred: DataFrame | None) -
     return top_per_group(points, ["zone", "scaled"], ["track_id"], needed).drop("rank")
 
 
-def _tiles(rows: DataFrame) -> DataFrame:
-    """Split each cell's tracks into shards and its queries into lanes.
+def _tiles(rows: DataFrame, n_cells: int) -> DataFrame:
+    """Split each `cell`, a region of up to `n_cells`, into shards of tracks and lanes of queries.
 
     A track has no `query_id` and joins every lane, a query has no `track_id` and joins every
     shard, and a barred pair goes to the one tile where the two meet. Barred pairs count like
     queries, so the owners of a hit track are spread over lanes too.
     """
+    n_tracks = TILE_TRACKS * math.ceil(n_cells / 4)
+    n_queries = TILE_QUERIES * math.ceil(n_cells / 8)
     loads = rows.groupBy("cell").agg(
-        F.expr(f"int(count_if(query_id IS NULL) DIV {TILE_TRACKS}) + 1 AS shards"),
-        F.expr(f"int(count(query_id) DIV {TILE_QUERIES}) + 1 AS lanes"),
+        F.expr(f"int(count_if(query_id IS NULL) DIV {n_tracks}) + 1 AS shards"),
+        F.expr(f"int(count(query_id) DIV {n_queries}) + 1 AS lanes"),
     )
 
     def share(member: str, parts: str) -> Column:
