@@ -97,6 +97,24 @@ def test_a_lone_fan_is_served_from_the_overall_chart(spark):
     assert_rows(history.recommend_to_fans(fans, charts, heard, 3), expected)
 
 
+def test_only_those_who_know_the_head_of_their_chart_are_searched_further(spark, monkeypatch):
+    searched, search = set(), history._first_unheard
+
+    def noting_the_emails(readers, charts, heard, n):
+        searched.update(row.email for row in heard.collect())
+        return search(readers, charts, heard, n)
+
+    monkeypatch.setattr(history, "_first_unheard", noting_the_emails)
+    pairs = [("avid", track, 0) for track in range(200)] + [("new", 1, 0), ("rare", 300, 0)]
+    heard = spark.createDataFrame(pairs, "email string, track_id bigint, cluster_id int")
+    fans = history.favourite_clusters(heard)
+    charts = history.build_charts(heard, fans, spark.range(400).toDF("track_id"))
+    lists = {"avid": [300, 200, 201], "new": [0, 2, 3], "rare": [1, 0, 2]}
+    expected = [(email, *entry) for email in lists for entry in enumerate(lists[email], 1)]
+    assert_rows(history.recommend_to_fans(fans, charts, heard, 3), expected)
+    assert searched == {"avid"}
+
+
 def test_later_plays_do_not_reach_the_model(spark, odd_dir, tmp_path):
     tables = odd_tables()
     tables["library_actions"] = [row for row in tables["library_actions"] if row[1] < CUTOFF]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tonegrove.defaults import LIST_LENGTH
 from tonegrove.operators.libraries import usable_actions
 from tonegrove.operators.recommend import as_lists, cluster_lists, named_tracks, with_clusters
-from tonegrove.runtime import shuffle_partitions, small_frame
-from tonegrove.skew import join_lookup, number_rows, top_per_group
+from tonegrove.runtime import materialize, shuffle_partitions, small_frame
+from tonegrove.skew import join_lookup, join_materialized, number_rows, top_per_group
 
 # An audience sketch has 2 ** 12 registers: exact for small audiences, else within about 1.6%.
 SKETCH_BITS = 12
@@ -20,6 +20,9 @@ SKETCH_BITS = 12
 # The chart that ranks all tracks, beside the charts of the single clusters.
 OVERALL_CHART = -1
 
+# The head of a chart is this much longer than a list, to make up for tracks already heard.
+SPARE_POSITIONS = 64
+
 # Chart positions that one row expands into, so that a huge history spreads over many tasks.
 POSITIONS_PER_ROW = 4096
 
@@ -45,12 +48,18 @@ def estimated_audiences(plays: DataFrame) -> DataFrame:
 
 
 def split_history(plays: DataFrame, cutoff: str) -> DataFrame:
-    """Each pair of `email` and `track_id`, and whether it was first played before `cutoff`.
+    """Each pair of `email` and `track_id`, and whether its `first_played_at` is before `cutoff`.
 
     Those pairs are `in_history`. The others are the targets that a recommender should foresee.
     """
-    in_history = F.min("acted_at") < F.lit(cutoff).cast("timestamp_ntz")
-    return plays.groupBy("email", "track_id").agg(in_history.alias("in_history"))
+    pairs = plays.groupBy("email", "track_id").agg(F.min("acted_at").alias("first_played_at"))
+    return split_pairs(pairs, cutoff)
+
+
+def split_pairs(pairs: DataFrame, cutoff: str) -> DataFrame:
+    """Set `in_history` of the pairs of `split_history` by another `cutoff`."""
+    is_earlier = F.col("first_played_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return pairs.withColumn("in_history", is_earlier)
 
 
 def with_popularity(clustered: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -95,20 +104,51 @@ def build_charts(history: DataFrame, fans: DataFrame, catalog: DataFrame) -> Dat
 def recommend_to_fans(
     fans: DataFrame, charts: DataFrame, history: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each email's first `n` unheard tracks of its chart, and then of the overall one."""
+    """Each email's first `n` unheard tracks of its chart, and then of the overall one.
+
+    Most find them in the head of their chart. Only the others' whole histories are shuffled.
+    """
+    history = history.select("email", "track_id")
+    offers = materialize(_unheard_in_heads(fans, charts, history, n))
+    served = offers.where(f"size(unheard) = {n}").selectExpr("email", "posexplode(unheard)")
+    served = served.selectExpr("email", "pos + 1 AS rank", "col AS track_id")
+    others = offers.where(f"size(unheard) < {n}").drop("unheard")
+    most_heard = others.agg(F.max("n_heard")).first()[0]
+    if most_heard is None:
+        return served
+
     # A chart holds the whole history of each of its fans, so its length tells if it suffices.
     lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
-    too_short = f"length < n_heard + {n}"
+    too_short = f"length < n_heard + {n} AND chart <> {OVERALL_CHART}"
     needed = F.expr(f"explode(IF({too_short}, array(chart, {OVERALL_CHART}), array(chart)))")
-    readers = fans.join(F.broadcast(lengths), "chart").withColumn("chart", needed)
-    return _first_unheard(readers.drop("length"), charts, history, n)
+    readers = others.join(F.broadcast(lengths), "chart").withColumn("chart", needed)
+    in_reach = charts.where(F.col("pos") < most_heard + n)
+    theirs = join_materialized(history, others.select("email"), ["email"], "left_semi")
+    return served.union(_first_unheard(readers.drop("length"), in_reach, theirs, n))
 
 
 def recommend_most_heard(
     fans: DataFrame, charts: DataFrame, history: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
     """Each email's first `n` unheard tracks of the overall chart: the result to beat."""
-    return _first_unheard(fans.withColumn("chart", F.lit(OVERALL_CHART)), charts, history, n)
+    return recommend_to_fans(fans.withColumn("chart", F.lit(OVERALL_CHART)), charts, history, n)
+
+
+def _unheard_in_heads(fans: DataFrame, charts: DataFrame, history: DataFrame, n: int) -> DataFrame:
+    """Add up to `n` tracks of the head of each fan's chart as `unheard`, in their order.
+
+    The heads are short whatever the catalog's size, and so is what any email has heard of them.
+    """
+    in_order = F.expr("sort_array(collect_list(struct(pos, track_id))).track_id AS head")
+    leading = charts.where(F.col("pos") < n + SPARE_POSITIONS)
+    heard = history.join(F.broadcast(leading.select("track_id")), "track_id", "left_semi")
+    heard = heard.groupBy("email").agg(F.collect_set("track_id").alias("heard"))
+    unheard = F.expr(f"slice(array_except(head, coalesce(heard, array())), 1, {n}) AS unheard")
+    return (
+        fans.join(heard, "email", "left")
+        .join(F.broadcast(leading.groupBy("chart").agg(in_order)), "chart")
+        .select(*fans.columns, unheard)
+    )
 
 
 def _first_unheard(readers: DataFrame, charts: DataFrame, history: DataFrame, n: int) -> DataFrame:

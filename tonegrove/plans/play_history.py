@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from tonegrove.defaults import LIST_LENGTH
 from tonegrove.models import ClusterModel
 from tonegrove.operators import clustering, history
-from tonegrove.operators.recommend import with_clusters
 from tonegrove.plans import inputs
 from tonegrove.plans.training import save_model
 from tonegrove.runtime import materialize, small_frame, together
-from tonegrove.skew import top_per_group
+from tonegrove.skew import join_materialized, top_per_group
 from tonegrove.sources.workspace import Workspace
 
 # The first day of the held-out period.
@@ -51,7 +50,7 @@ def popular_in_cluster(spark: SparkSession, data_dir: str, *, n: int = LIST_LENG
 
 def _played_pairs(workspace: Workspace, cutoff: str) -> DataFrame:
     plays = history.track_plays(workspace.read("library_actions"))
-    return materialize(history.split_history(plays, cutoff))
+    return materialize(history.split_history(plays, cutoff).drop("first_played_at"))
 
 
 def recommendation_hit_rate(
@@ -84,17 +83,16 @@ def learn_from_play_history(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     catalog = inputs.training_catalog(workspace)
-    model, pairs = together(
-        spark,
-        lambda: _choose_sound_model(workspace, catalog, cutoff, ks, n),
-        lambda: _played_pairs(workspace, cutoff),
-    )
-    save_model(workspace, model, "sound_model")
-    clustered = _track_kinds(catalog, model)
-    pairs = materialize(with_clusters(pairs, clustered))
-    heard = pairs.where("in_history")
+    models = _sound_models(catalog, ks)
+    kinds = _track_kinds(catalog, models)
+    plays = history.track_plays(workspace.read("library_actions"))
+    pairs = history.split_history(plays, cutoff)
+    pairs = materialize(join_materialized(pairs, kinds, ["track_id"], source=plays))
+    chosen = _choose_sound_model(workspace, pairs.where("in_history"), kinds, cutoff, ks, n)
+    save_model(workspace, models[chosen], "sound_model")
+    heard = _heard(pairs, chosen)
     fans = workspace.save("favourite_sounds", history.favourite_clusters(heard))
-    charts = workspace.save("track_charts", history.build_charts(heard, fans, clustered))
+    charts = workspace.save("track_charts", history.build_charts(heard, fans, kinds))
     recommended = history.recommend_to_fans(fans, charts, heard, n)
     personal, most_heard = together(
         spark,
@@ -106,34 +104,43 @@ def learn_from_play_history(
     return personal
 
 
-def _track_kinds(catalog: DataFrame, model: ClusterModel) -> DataFrame:
-    return materialize(clustering.apply_model(catalog, model).select("track_id", "cluster_id"))
-
-
-def _choose_sound_model(
-    workspace: Workspace, catalog: DataFrame, cutoff: str, ks: Sequence[int], n: int
-) -> ClusterModel:
-    """The first of the fits that foresee the most plays of the last days before `cutoff`."""
-    plays = history.track_plays(workspace.read("library_actions"))
-    known = plays.where(F.col("acted_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    split = datetime.fromisoformat(cutoff) - timedelta(days=VALIDATION_DAYS)
-    pairs = materialize(history.split_history(known, str(split)))
-
+def _sound_models(catalog: DataFrame, ks: Sequence[int]) -> list[ClusterModel]:
     scaler = clustering.fit_scaler(catalog)
     scaled = clustering.scale(catalog, scaler)
     lowest = clustering.lowest_id_vectors(scaled, max(ks))
     fits = clustering.refine_centers(scaled, [lowest[:k] for k in ks])
-    models = [ClusterModel(scaler, centers, "sound_kinds") for centers in fits]
+    return [ClusterModel(scaler, centers, "sound_kinds") for centers in fits]
+
+
+def _track_kinds(catalog: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    """Each track's cluster under every model, so that one join with the plays serves them all."""
+    kinds, names = catalog, [f"kind_{number}" for number in range(len(models))]
+    for name, model in zip(names, models):
+        assigned = clustering.apply_model(kinds, model)
+        kinds = assigned.select(*kinds.columns, F.col("cluster_id").alias(name))
+    return materialize(kinds.select("track_id", *names))
+
+
+def _heard(pairs: DataFrame, model_number: int) -> DataFrame:
+    kind = F.col(f"kind_{model_number}").alias("cluster_id")
+    return pairs.where("in_history").select("email", "track_id", kind)
+
+
+def _choose_sound_model(
+    workspace: Workspace, known: DataFrame, kinds: DataFrame, cutoff: str, ks: Sequence[int], n: int
+) -> int:
+    """The number of the first fit that foresees the most plays of the last days before `cutoff`."""
+    split = datetime.fromisoformat(cutoff) - timedelta(days=VALIDATION_DAYS)
+    pairs = history.split_pairs(known, str(split))
 
-    def targets_found(model: ClusterModel) -> int:
-        clustered = _track_kinds(catalog, model)
-        heard = materialize(with_clusters(pairs.where("in_history"), clustered))
+    def targets_found(model_number: int) -> int:
+        heard = _heard(pairs, model_number)
         fans = materialize(history.favourite_clusters(heard))
-        charts = materialize(history.build_charts(heard, fans, clustered))
+        charts = materialize(history.build_charts(heard, fans, kinds))
         recommended = history.recommend_to_fans(fans, charts, heard, n)
         return recommended.join(pairs.where("NOT in_history"), ["email", "track_id"]).count()
 
-    found = together(workspace.spark, *(partial(targets_found, model) for model in models))
+    found = together(workspace.spark, *(partial(targets_found, at) for at in range(len(ks))))
     scores = small_frame(workspace.spark, list(zip(ks, found)), "k int, n_targets_found bigint")
     workspace.report("model_selection", scores)
-    return models[found.index(max(found))]
+    return found.index(max(found))
