@@ -89,6 +89,20 @@ def test_a_lookup_reads_about_as_much_of_a_table_ten_times_as_large(spark, tmp_p
     assert lookup_cost(1_000_000) < 2 * lookup_cost(100_000)
 
 
+@pytest.mark.parametrize(("n_rows", "is_broadcast"), [(30_000, False), (600_000, True)])
+def test_many_keys_are_broadcast_only_to_a_much_larger_table(spark, tmp_path, n_rows, is_broadcast):
+    table = Table(spark, str(tmp_path), key=["id"])
+    table.replace_sorted(spark.range(n_rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        found = table.read_matching(spark.range(-2, 22_000, 2))
+        assert sorted(row.id for row in found.collect()) == list(range(0, 22_000, 2))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("Broadcast" in plan) == is_broadcast
+
+
 def test_a_job_that_only_reads_needs_no_shared_folder():
     assert not Workspace(None, "anywhere").in_place
 

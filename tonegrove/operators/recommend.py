@@ -6,6 +6,8 @@ cut down to one short list per cluster, and those lists are broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,12 +132,19 @@ def recommend_from_libraries(
     return unowned(seeded_lists(owned, clustered, cluster_lists(clustered, n)))
 
 
-def library_summaries(songs: DataFrame, clustered: DataFrame, lists: DataFrame) -> DataFrame:
+def library_summaries(
+    songs: DataFrame,
+    clustered: DataFrame,
+    lists: DataFrame,
+    join: Callable[..., DataFrame] = join_lookup,
+) -> DataFrame:
     """All that decides an email's recommendations, in one short row however many `songs` it has.
 
-    These are the `cluster_ids` in which it owns tracks, and the `listed_ids` that it owns.
+    These are the `cluster_ids` in which it owns tracks, and the `listed_ids` that it owns. `join`
+    is the join of `skew` by which the songs meet the catalog.
     """
-    owned = with_clusters(named_tracks(songs).select("email", "track_id"), clustered)
+    named = named_tracks(songs).select("email", "track_id")
+    owned = join(named, clustered.select("track_id", "cluster_id"), ["track_id"])
     on_list = "IF(array_contains(track_ids, track_id), track_id, NULL)"
     figures = "collect_set(cluster_id) AS cluster_ids", f"collect_set({on_list}) AS listed_ids"
     return owned.join(F.broadcast(lists), "cluster_id").groupBy("email").agg(*map(F.expr, figures))
