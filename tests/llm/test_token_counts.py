@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENTS, with_clashes, words
 from tests.support.compare import assert_rows
+from tonegrove.llm import token_counts
 from tonegrove.llm.queries import VOCABULARY, read_table, token_lengths
 from tonegrove.llm.token_counts import count_tokens
 
@@ -53,3 +54,20 @@ def test_nulls_repeated_rows_clashing_columns_and_empty_tables(spark):
     )
     assert_rows(counted, [(None, 0, 0), (1, 2, 1), (1, 2, 1), (2, 1, 1)])
     assert count_tokens(documents.limit(0), vocabulary(VOCABULARY)).isEmpty()
+
+
+def load_and_note_the_process(log_file):
+    with open(log_file, "a") as log:
+        print(os.getpid(), file=log)
+    return token_counts._Encoder(lambda texts: list(map(len, texts)), b"", "")
+
+
+def test_a_worker_loads_the_vocabulary_once_for_all_its_tasks(spark, tmp_path, monkeypatch):
+    # A vocabulary made up for the test: it holds only the path at which its loads are noted.
+    made_up, log = tmp_path / "made_up.json", tmp_path / "loads"
+    made_up.write_text(str(log))
+    monkeypatch.setattr(token_counts, "_load_tokenizers", load_and_note_the_process)
+    documents = spark.range(100, numPartitions=100).selectExpr("string(id) AS text")
+    assert sum(row.n_tokens for row in count_tokens(documents, str(made_up)).collect()) == 190
+    processes = log.read_text().split()
+    assert len(processes) == len(set(processes))
