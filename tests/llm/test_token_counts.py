@@ -1,9 +1,17 @@
 import os
 import random
+import string
+import subprocess
+import sys
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE, WordLevel
 
 from tests.llm.support import DOCUMENTS, with_clashes, words
 from tests.support.compare import assert_rows
@@ -71,3 +79,51 @@ def test_a_worker_loads_the_vocabulary_once_for_all_its_tasks(spark, tmp_path, m
     assert sum(row.n_tokens for row in count_tokens(documents, str(made_up)).collect()) == 190
     processes = log.read_text().split()
     assert len(processes) == len(set(processes))
+
+
+def test_a_worker_loads_once_though_each_task_has_its_own_loader(spark, tmp_path, monkeypatch):
+    # A vocabulary made up for the test, new to every worker: any text is its one unknown word.
+    made_up, log = str(tmp_path / "made_up.json"), tmp_path / "loads"
+    Tokenizer(WordLevel({made_up: 0}, unk_token=made_up)).save(made_up)
+
+    def from_buffer(content):
+        with log.open("a") as loads:
+            print(os.getpid(), file=loads)
+        return Tokenizer.from_buffer(content)
+
+    monkeypatch.setattr(token_counts, "Tokenizer", SimpleNamespace(from_buffer=from_buffer))
+    documents = spark.range(100, numPartitions=100).selectExpr("string(id) AS text")
+    assert sum(row.n_tokens for row in count_tokens(documents, made_up).collect()) == 100
+    processes = log.read_text().split()
+    assert len(processes) == len(set(processes))
+
+
+def resident_bytes():
+    return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+
+def test_a_dropped_vocabulary_leaves_no_memory_behind():
+    # A vocabulary of single letters and a text, both made up for the test.
+    letters = BPE({letter: n for n, letter in enumerate(string.ascii_lowercase)}, [])
+    content, pieces = Tokenizer(letters).to_str().encode(), words(random.Random(0), 10_000)
+    sizes = []
+    for _ in range(50):
+        assert token_counts._load_tokenizers(content).lengths(pieces) == list(map(len, pieces))
+        sizes.append(resident_bytes())
+    assert sizes[-1] - sizes[9] < 40 << 20
+
+
+RUN_WITHOUT_THE_PACKAGE = """
+import pickle, sys, pyarrow
+sys.modules["tonegrove"] = None
+task = pickle.load(sys.stdin.buffer)
+print(*next(task([pyarrow.array(["a b", None])])))
+"""
+
+
+def test_a_task_needs_no_installed_copy_of_the_package(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda task: tasks.append(task) or F.length)
+    count_tokens(spark.createDataFrame([], DOCUMENTS), vocabulary(VOCABULARY))
+    worker = [sys.executable, "-c", RUN_WITHOUT_THE_PACKAGE]
+    assert subprocess.check_output(worker, input=cloudpickle.dumps(*tasks)) == b"2 0\n"
